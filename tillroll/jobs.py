@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.operators import reports, sales
+from tillroll.operators import approx, baskets, changes, customers, quality, reports, sales, stores
 from tillroll.sources.landed import Landed
 
 
@@ -103,3 +103,141 @@ def supply_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
     shop = Landed(spark, data_dir)
     lines = _lines(shop)
     return reports.supply_utilization(sales.supply_demand(shop.supplies(), lines), lines)
+
+
+# --- stores and chain over time --------------------------------------------
+
+def store_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per store, idle ones included: orders, customers, revenue, AOV."""
+    shop = Landed(spark, data_dir)
+    return stores.store_performance(shop.orders(), shop.stores())
+
+
+def store_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per store and UTC day: orders, revenue and units."""
+    shop = Landed(spark, data_dir)
+    return stores.store_daily_sales(shop.orders(), shop.items())
+
+
+def monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per UTC month: orders, customers, revenue, units and AOV."""
+    shop = Landed(spark, data_dir)
+    return stores.monthly_revenue(shop.orders(), shop.items())
+
+
+def category_store_units(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units and orders per store and category."""
+    return stores.category_store_units(_lines(Landed(spark, data_dir)))
+
+
+def order_size_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many orders have one, two, three or more lines."""
+    return stores.order_size_distribution(_lines(Landed(spark, data_dir)))
+
+
+# --- customers ---------------------------------------------------------------
+
+def customer_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per customer: orders, spend, AOV, first/last order, days between."""
+    shop = Landed(spark, data_dir)
+    return customers.customer_patterns(shop.orders(), shop.customers())
+
+
+def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every customer in one segment."""
+    shop = Landed(spark, data_dir)
+    return customers.customer_segments(
+        customers.customer_patterns(shop.orders(), shop.customers()))
+
+
+def top_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 customers who spent most."""
+    shop = Landed(spark, data_dir)
+    cur = shop.customers()
+    return customers.top_customers(customers.customer_patterns(shop.orders(), cur), cur)
+
+
+def customer_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly retention per first-order cohort."""
+    return customers.customer_cohorts(Landed(spark, data_dir).orders())
+
+
+def new_vs_returning(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month: new and returning customers."""
+    return customers.new_vs_returning(Landed(spark, data_dir).orders())
+
+
+# --- baskets and approximate reports ---------------------------------------------
+
+def basket_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 100 SKU pairs bought together in the most orders."""
+    return baskets.basket_pairs(_lines(Landed(spark, data_dir)))
+
+
+def sku_repeat_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per SKU: buyers who bought it in more than one order."""
+    return baskets.sku_repeat_buyers(_lines(Landed(spark, data_dir)))
+
+
+def approx_sku_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per SKU: approximate distinct customers reached."""
+    return approx.approx_sku_reach(_lines(Landed(spark, data_dir)))
+
+
+def approx_store_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per store: approximate distinct customers."""
+    return approx.approx_store_customers(Landed(spark, data_dir).orders())
+
+
+def order_total_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per store: approximate median, p90 and p99 of order value."""
+    return approx.order_total_quantiles(Landed(spark, data_dir).orders())
+
+
+# --- data quality and history ----------------------------------------------------
+
+def itemless_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders without order lines."""
+    shop = Landed(spark, data_dir)
+    return quality.itemless_orders(shop.orders(), shop.items())
+
+
+def orphan_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order lines that point to no known order."""
+    shop = Landed(spark, data_dir)
+    return quality.orphan_items(shop.items(), shop.orders())
+
+
+def orphan_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders whose customer or store is unknown."""
+    shop = Landed(spark, data_dir)
+    return quality.orphan_orders(shop.orders(), shop.customers(), shop.stores())
+
+
+def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders that first landed more than a week after they were placed."""
+    return quality.late_arrivals(Landed(spark, data_dir).raw("orders"))
+
+
+def duplicate_landings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows landed twice and keys with several versions, per table."""
+    shop = Landed(spark, data_dir)
+    return quality.duplicate_landings({n: shop.raw(n) for n in
+                                       ("orders", "items", "customers", "supplies", "stores")})
+
+
+def load_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loads seen, first and last load and rows of the last load, per table."""
+    shop = Landed(spark, data_dir)
+    return quality.load_freshness({n: shop.raw(n) for n in
+                                   ("orders", "items", "customers", "supplies", "stores")})
+
+
+def order_total_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Corrections of order totals across loads."""
+    return changes.order_total_changes(Landed(spark, data_dir).raw("orders"))
+
+
+def supply_cost_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unit cost changes of supplies across loads."""
+    return changes.supply_cost_changes(Landed(spark, data_dir).raw("supplies"))
