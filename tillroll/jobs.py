@@ -11,16 +11,54 @@ wrote, read back.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tillroll.functions.lineage import LINEAGE, dedup_by_key
 from tillroll.operators import approx, baskets, changes, customers, quality, reports, sales, stores
-from tillroll.sources.landed import Landed
+from tillroll.plans import analysis, loading
+from tillroll.plans.dataset import Dataset, shared_root
+from tillroll.sources import pages as page_ops
+from tillroll.sources import records as record_ops
+from tillroll.sources.landed import ENDPOINTS, Landed
+
+log = logging.getLogger(__name__)
+
+# The dataset the jobs write to, under the session's shared folder.
+SHOP_DATASET = "shop"
 
 
 def _lines(shop: Landed) -> DataFrame:
     return sales.sales_lines(shop.items(), shop.orders())
 
 
+# --- current tables --------------------------------------------------------------
+
+def dedup_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current orders: latest landed record per order id."""
+    return Landed(spark, data_dir).orders()
+
+
+def dedup_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current order lines: latest landed record per line id."""
+    return Landed(spark, data_dir).items()
+
+
+def dedup_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current customers: latest landed record per customer id."""
+    return Landed(spark, data_dir).customers()
+
+
+def clean_money(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current order totals converted from money text to exact decimals."""
+    from tillroll.functions.money import parse_money
+
+    orders = Landed(spark, data_dir).orders()
+    return orders.select("id", "order_total", parse_money("order_total").alias("amount"))
+
+
 # --- sales and product reports -------------------------------------------
 
 def sales_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -241,3 +279,207 @@ def order_total_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def supply_cost_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unit cost changes of supplies across loads."""
     return changes.supply_cost_changes(Landed(spark, data_dir).raw("supplies"))
+
+
+# --- API pages ------------------------------------------------------------------
+
+def page_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fetched page bodies as one row per record, latest fetch per page."""
+    return page_ops.page_records(Landed(spark, data_dir).pages())
+
+
+def page_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ok, empty and failed pages and records fetched, per endpoint and run."""
+    return page_ops.page_audit(Landed(spark, data_dir).pages())
+
+
+def page_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The end-of-data rule per endpoint: last page, pages and records kept."""
+    return page_ops.page_cutoff(Landed(spark, data_dir).pages())
+
+
+def lost_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pages whose latest fetch failed or was unreadable."""
+    return page_ops.lost_pages(Landed(spark, data_dir).pages())
+
+
+def page_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Record ids served on more than one page of a fetch."""
+    return page_ops.page_overlap(page_ops.page_records(Landed(spark, data_dir).pages()))
+
+
+def quarantine_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every rejected page or record with its reason, written as ``quarantine``."""
+    rejected = record_ops.quarantine_records(Landed(spark, data_dir).pages())
+    return Dataset.open(spark, SHOP_DATASET).write(rejected, "quarantine")
+
+
+def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Undocumented fields in fetched records."""
+    return record_ops.schema_drift(Landed(spark, data_dir).pages())
+
+
+def infer_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each endpoint's column types, inferred from every fetched record."""
+    return record_ops.infer_types(Landed(spark, data_dir).pages())
+
+
+def normalize_nested(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Array-valued record fields as child rows of the latest record per id."""
+    return record_ops.normalize_nested(Landed(spark, data_dir).pages())
+
+
+# --- loads and merges ----------------------------------------------------------------
+
+def _load_one(spark: SparkSession, data_dir: str, endpoint: str) -> DataFrame:
+    shop = Landed(spark, data_dir)
+    fetch = loading.FetchDecode.from_pages(shop.pages())
+    ds = Dataset.open(spark, SHOP_DATASET)
+    merged = loading.load_endpoint(shop.raw(endpoint), fetch, endpoint)
+    written = ds.write_all({endpoint: merged,
+                            f"quarantine_{endpoint}": fetch.quarantine(endpoint)})
+    return written[endpoint]
+
+
+def load_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the newest fetch's orders into the landed orders."""
+    return _load_one(spark, data_dir, "orders")
+
+
+def load_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the newest fetch's order lines into the landed lines."""
+    return _load_one(spark, data_dir, "items")
+
+
+def load_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the newest fetch's customers into the landed customers."""
+    return _load_one(spark, data_dir, "customers")
+
+
+def load_supplies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the newest fetch's supplies (with tags) into the landed supplies."""
+    return _load_one(spark, data_dir, "supplies")
+
+
+def load_stores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the newest fetch's stores (address flattened) into the landed stores."""
+    return _load_one(spark, data_dir, "stores")
+
+
+def _landed_tables(shop: Landed) -> dict[str, DataFrame]:
+    return {ep: shop.raw(ep) for ep in ENDPOINTS}
+
+
+def load_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply the newest fetch to all five tables; records per table and total."""
+    shop = Landed(spark, data_dir)
+    ds = Dataset.open(spark, SHOP_DATASET)
+    written = loading.load_dataset(_landed_tables(shop), shop.pages(), ds)
+    return loading.load_stats({ep: written[ep] for ep in ENDPOINTS})
+
+
+def full_refresh_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild the orders table from the newest fetch alone."""
+    fetch = loading.FetchDecode.from_pages(Landed(spark, data_dir).pages())
+    return Dataset.open(spark, SHOP_DATASET).write(loading.full_refresh(fetch, "orders"),
+                                                   "orders")
+
+
+def merge_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upsert the newest landed load of orders into the state of all earlier loads."""
+    raw = Landed(spark, data_dir).raw("orders")
+    newest = raw.select(F.max("_load_id")).scalar()
+    target = dedup_by_key(raw.where(F.col("_load_id") < newest), "id")
+    incoming = raw.where(F.col("_load_id") == newest)
+    merged = loading.merge_upsert(target, incoming).select(*raw.columns)
+    return Dataset.open(spark, SHOP_DATASET).write(merged, "orders")
+
+
+def write_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Persist the current order lines as ``items`` and read them back by name."""
+    Dataset.open(spark, SHOP_DATASET).write(Landed(spark, data_dir).items(), "items")
+    return Dataset.open(spark, SHOP_DATASET).table("items")
+
+
+def merge_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keys inserted, updated, unchanged and kept by the newest fetch, per table."""
+    shop = Landed(spark, data_dir)
+    return loading.merge_changes(_landed_tables(shop),
+                                 loading.FetchDecode.from_pages(shop.pages()))
+
+
+def sku_sales_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The per-SKU aggregate over the merged orders and lines, stored as ``sku_sales``."""
+    shop = Landed(spark, data_dir)
+    fetch = loading.FetchDecode.from_pages(shop.pages())
+    ds = Dataset.open(spark, SHOP_DATASET)
+    merged = ds.write_all({ep: loading.load_endpoint(shop.raw(ep), fetch, ep)
+                           for ep in ("orders", "items")})
+    per_sku = sales.sku_sales(sales.sales_lines(merged["items"], merged["orders"]))
+    return ds.write(per_sku, "sku_sales")
+
+
+def load_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current records per shop table and in total."""
+    shop = Landed(spark, data_dir)
+    tables = loading.readable_tables({ep: (lambda ep=ep: shop.raw(ep)) for ep in ENDPOINTS})
+    return loading.load_stats({ep: dedup_by_key(df, "id") for ep, df in tables.items()})
+
+
+# --- analysis jobs -------------------------------------------------------------------
+
+def _snapshot(spark: SparkSession, data_dir: str, endpoints: tuple[str, ...]) -> Dataset:
+    """Write the current landed tables into the shop dataset and reopen it by name."""
+    shop = Landed(spark, data_dir)
+    Dataset.open(spark, SHOP_DATASET).write_all({ep: shop.current(ep) for ep in endpoints})
+    return Dataset.open(spark, SHOP_DATASET)
+
+
+def product_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The product job: top products, best seller and categories, or the SKU count."""
+    ds = _snapshot(spark, data_dir, ("orders", "items", "supplies"))
+    out = analysis.product_analysis(ds)
+    for name, err in out.errors.items():
+        log.error("%s failed: %s", name, err)
+    if "top_products" in out.tables:
+        return out.tables["top_products"]
+    empty = reports.top_products(sales.product_margins(
+        sales.sku_sales(sales.sales_lines(ds.table("items"), ds.table("orders"))),
+        ds.table("supplies")))
+    return empty.limit(0)
+
+
+def supply_chain_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The supply chain job: the 15 supplies whose SKUs sell most."""
+    ds = _snapshot(spark, data_dir, ("orders", "items", "supplies"))
+    out = analysis.supply_chain_analysis(ds)
+    if "supply_chain" in out.tables:
+        return out.tables["supply_chain"]
+    raise RuntimeError(out.errors.get("supply_chain", "supply chain analysis failed"))
+
+
+def full_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the newest fetch, report statistics, build every report; rows written."""
+    shop = Landed(spark, data_dir)
+    ds = Dataset.open(spark, SHOP_DATASET)
+    result = analysis.run_pipeline(_landed_tables(shop), shop.pages(), ds)
+    return spark.createDataFrame(list(result.written.items()),
+                                 "table_name string, rows bigint")
+
+
+# A question a user might ask of the loaded tables in plain SQL.
+ADHOC_EXAMPLE_SQL = """
+SELECT s.name AS store, count(DISTINCT o.id) AS orders, count(i.id) AS units
+FROM stores s
+LEFT JOIN orders o ON o.store_id = s.id
+LEFT JOIN items i ON i.order_id = o.id
+GROUP BY s.name
+"""
+
+
+def adhoc_sql(spark: SparkSession, data_dir: str, query: str = ADHOC_EXAMPLE_SQL) -> DataFrame:
+    """Run any Spark SQL over the current shop tables by their plain names."""
+    from tillroll.plans.sql import run_sql
+
+    shop = Landed(spark, data_dir)
+    return run_sql(spark, {ep: shop.current(ep) for ep in ENDPOINTS}, query)
