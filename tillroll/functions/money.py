@@ -67,3 +67,11 @@ def parse_money(c: Column | str, strict: bool = True) -> Column:
         .when(digits.rlike(MONEY_PATTERN), digits.cast(MONEY))
         .otherwise(F.raise_error(F.concat(F.lit("not money text: "), col)).cast(MONEY))
     )
+
+
+# Reference SQL (DuckDB): current order totals as exact amounts.
+CLEAN_MONEY_SQL = """
+SELECT id, order_total,
+       CAST(trim(replace(replace(order_total, '$', ''), ',', '')) AS DECIMAL(10,2)) AS amount
+FROM raw_orders QUALIFY row_number() OVER (
+    PARTITION BY id ORDER BY _load_id DESC, _page DESC, _pos DESC) = 1"""

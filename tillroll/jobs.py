@@ -23,6 +23,7 @@ from tillroll.plans.dataset import Dataset, shared_root
 from tillroll.sources import pages as page_ops
 from tillroll.sources import records as record_ops
 from tillroll.sources.landed import ENDPOINTS, Landed
+from tillroll.streaming import incremental
 
 log = logging.getLogger(__name__)
 
@@ -426,6 +427,39 @@ def load_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return loading.load_stats({ep: dedup_by_key(df, "id") for ep, df in tables.items()})
 
 
+# --- streams -------------------------------------------------------------------------
+
+def _stream_state(spark: SparkSession, data_dir: str, prefix: str) -> tuple[Dataset, str]:
+    """The dataset and checkpoint folder of one stream over ``data_dir``'s pages."""
+    root = shared_root(spark)
+    name = incremental.state_name(prefix, data_dir.rstrip("/"))
+    return Dataset(spark, root, name), f"{root}/{name}/_checkpoint"
+
+
+def _incremental(spark: SparkSession, data_dir: str, endpoint: str) -> DataFrame:
+    ds, checkpoint = _stream_state(spark, data_dir, f"incremental_{endpoint}")
+    stream = incremental.page_stream(spark, data_dir, "api_pages.parquet")
+    return incremental.incremental_load(spark, stream, ds, endpoint,
+                                        Landed(spark, data_dir).raw(endpoint), checkpoint)
+
+
+def incremental_load_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order pages as a stream of micro-batches merged into the orders table."""
+    return _incremental(spark, data_dir, "orders")
+
+
+def incremental_load_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Item pages as a stream of micro-batches merged into the items table."""
+    return _incremental(spark, data_dir, "items")
+
+
+def stream_sku_units(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running units per SKU over item records arriving as a page stream."""
+    ds, checkpoint = _stream_state(spark, data_dir, "sku_units")
+    stream = incremental.page_stream(spark, data_dir, "api_pages.parquet")
+    return incremental.running_sku_units(spark, stream, ds, checkpoint)
+
+
 # --- analysis jobs -------------------------------------------------------------------
 
 def _snapshot(spark: SparkSession, data_dir: str, endpoints: tuple[str, ...]) -> Dataset:

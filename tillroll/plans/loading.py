@@ -182,3 +182,26 @@ def merge_changes(landed: dict[str, DataFrame], fetch: FetchDecode) -> DataFrame
             F.count_if(F.col("_has_cur") & F.col("_has_in").isNull()).alias("kept"),
         ).select(F.lit(ep).alias("endpoint"), "inserted", "updated", "unchanged", "kept"))
     return reduce(DataFrame.unionByName, parts)
+
+
+# Reference SQL (DuckDB): distinct ids per landed table, then the total.
+LOAD_STATS_SQL = """
+WITH c AS (
+  SELECT 0 AS i, 'orders' AS table_name, count(DISTINCT id) AS records FROM raw_orders
+  UNION ALL SELECT 1, 'customers', count(DISTINCT id) FROM raw_customers
+  UNION ALL SELECT 2, 'items', count(DISTINCT id) FROM raw_items
+  UNION ALL SELECT 3, 'supplies', count(DISTINCT id) FROM raw_supplies
+  UNION ALL SELECT 4, 'stores', count(DISTINCT id) FROM raw_stores)
+SELECT table_name, records FROM c
+UNION ALL SELECT 'total', CAST(sum(records) AS BIGINT) FROM c"""
+
+# Reference SQL (DuckDB): the newest landed load upserted into the earlier state.
+MERGE_UPSERT_SQL = """
+WITH l AS (SELECT max(_load_id) AS l FROM raw_orders),
+target AS (SELECT r.* FROM raw_orders r, l WHERE r._load_id < l.l
+           QUALIFY row_number() OVER (PARTITION BY id
+                                      ORDER BY _load_id DESC, _page DESC, _pos DESC) = 1),
+incoming AS (SELECT r.* FROM raw_orders r, l WHERE r._load_id = l.l
+             QUALIFY row_number() OVER (PARTITION BY id ORDER BY _page DESC, _pos DESC) = 1)
+SELECT * FROM incoming
+UNION ALL SELECT * FROM target WHERE id NOT IN (SELECT id FROM incoming)"""

@@ -118,3 +118,14 @@ class Landed:
 
     def stores(self) -> DataFrame:
         return self.current("stores")
+
+
+def _current_sql(endpoint: str) -> str:
+    return (f"SELECT * FROM raw_{endpoint} QUALIFY row_number() OVER (PARTITION BY id "
+            f"ORDER BY _load_id DESC, _page DESC, _pos DESC) = 1")
+
+
+# Reference SQL (DuckDB) for the current tables.
+DEDUP_ORDERS_SQL = _current_sql("orders")
+DEDUP_ITEMS_SQL = _current_sql("items")
+DEDUP_CUSTOMERS_SQL = _current_sql("customers")

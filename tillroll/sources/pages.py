@@ -184,3 +184,43 @@ def page_overlap(records: DataFrame) -> DataFrame:
         F.min("_page").alias("first_page"),
         F.max("_page").alias("last_page"),
     ).where(F.col("occurrences") > 1)
+
+
+_LATEST_PAGES_SQL = """
+latest AS (SELECT * FROM api_pages QUALIFY row_number() OVER (
+    PARTITION BY endpoint, _load_id, page ORDER BY fetched_at DESC) = 1),
+kinds AS (SELECT *,
+    CASE WHEN body IS NOT NULL AND json_valid(body) AND json_type(body) = 'ARRAY'
+         THEN json_array_length(body) END AS n
+    FROM latest)"""
+
+# Reference SQL (DuckDB) for the page audit.
+PAGE_AUDIT_SQL = "WITH " + _LATEST_PAGES_SQL + """
+SELECT endpoint, _load_id,
+  count(*) FILTER (WHERE status <> 'failed' AND n > 0) AS pages_ok,
+  count(*) FILTER (WHERE status <> 'failed' AND (body IS NULL OR trim(body) = '' OR n = 0))
+    AS pages_empty,
+  count(*) FILTER (WHERE status = 'failed' OR (body IS NOT NULL AND trim(body) <> ''
+                                               AND n IS NULL)) AS pages_failed,
+  CAST(COALESCE(sum(n) FILTER (WHERE status <> 'failed' AND n > 0), 0) AS BIGINT) AS records
+FROM kinds GROUP BY endpoint, _load_id"""
+
+# Reference SQL (DuckDB) for pages whose data never arrived.
+LOST_PAGES_SQL = "WITH " + _LATEST_PAGES_SQL + """,
+f AS (SELECT endpoint, _load_id, page, count(DISTINCT fetched_at) AS fetches
+      FROM api_pages GROUP BY ALL)
+SELECT k.endpoint, k._load_id, k.page, f.fetches,
+       CASE WHEN k.status = 'failed' THEN k.error END AS last_error,
+       CASE WHEN k.status = 'failed' THEN 'failed' ELSE 'unreadable' END AS reason
+FROM kinds k JOIN f USING (endpoint, _load_id, page)
+WHERE k.status = 'failed' OR (k.body IS NOT NULL AND trim(k.body) <> '' AND k.n IS NULL)"""
+
+# Reference SQL (DuckDB): ids served more than once within one fetch.
+PAGE_OVERLAP_SQL = "WITH " + _LATEST_PAGES_SQL + """,
+e AS (SELECT endpoint, _load_id, page, unnest(CAST(json(body) AS JSON[])) AS r
+      FROM kinds WHERE n > 0),
+ids AS (SELECT endpoint, _load_id, page,
+               CASE WHEN json_type(r, '$.id') = 'VARCHAR' THEN r ->> '$.id' END AS id FROM e)
+SELECT endpoint, _load_id, id, count(*) AS occurrences, count(DISTINCT page) AS pages,
+       min(page) AS first_page, max(page) AS last_page
+FROM ids WHERE id IS NOT NULL GROUP BY ALL HAVING count(*) > 1"""
