@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.lineage import LINEAGE, dedup_by_key
-from tillroll.operators import approx, baskets, changes, customers, quality, reports, sales, stores
+from tillroll.operators import (approx, baskets, changes, customers, models, quality, reports,
+                                sales, stores)
 from tillroll.plans import analysis, loading
 from tillroll.plans.dataset import Dataset, shared_root
 from tillroll.sources import pages as page_ops
@@ -517,3 +518,20 @@ def adhoc_sql(spark: SparkSession, data_dir: str, query: str = ADHOC_EXAMPLE_SQL
 
     shop = Landed(spark, data_dir)
     return run_sql(spark, {ep: shop.current(ep) for ep in ENDPOINTS}, query)
+
+
+# --- models ----------------------------------------------------------------------------
+
+def customer_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Buyers clustered by recency, frequency and spend (k-means, k=4)."""
+    shop = Landed(spark, data_dir)
+    orders = shop.orders()
+    patterns = customers.customer_patterns(orders, shop.customers())
+    return models.customer_clusters(models.rfm_features(patterns, orders))
+
+
+def sku_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Next week's units per SKU from its weekly sales history."""
+    lines = _lines(Landed(spark, data_dir))
+    return models.demand_forecast(models.weekly_units(lines),
+                                  as_of=models.last_complete_week(lines))
