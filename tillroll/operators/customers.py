@@ -17,7 +17,8 @@ from tillroll.functions.times import month_index_text, utc_date, utc_month_index
 from tillroll.operators.sales import CURRENT_TABLES_SQL
 from tillroll.operators.stores import _MONEY_SQL, _duck_money_over_count
 
-_ZERO = F.lit(0).cast(DecimalType(20, 2))
+def _zero() -> F.Column:
+    return F.lit(0).cast(DecimalType(20, 2))
 
 
 def customer_patterns(orders: DataFrame, customers: DataFrame) -> DataFrame:
@@ -35,7 +36,7 @@ def customer_patterns(orders: DataFrame, customers: DataFrame) -> DataFrame:
     c = customers.select(F.col("id").alias("customer_id"))
     joined = c.join(per_customer, "customer_id", "left")
     n = F.coalesce(F.col("_n"), F.lit(0).cast("long"))
-    spent = F.coalesce(F.col("_spent"), _ZERO).cast(DecimalType(20, 2))
+    spent = F.coalesce(F.col("_spent"), _zero()).cast(DecimalType(20, 2))
     span = F.datediff(utc_date("last_order_at"), utc_date("first_order_at"))
     return joined.select(
         "customer_id",

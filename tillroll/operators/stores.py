@@ -16,11 +16,13 @@ from tillroll.functions.numbers import money_over_count
 from tillroll.functions.times import utc_date, utc_month
 from tillroll.operators.sales import CURRENT_TABLES_SQL
 
-_ZERO = F.lit(0).cast(DecimalType(20, 2))
+
+def _zero() -> F.Column:
+    return F.lit(0).cast(DecimalType(20, 2))
 
 
 def _revenue() -> F.Column:
-    return F.coalesce(F.sum(parse_money("order_total")), _ZERO).cast(DecimalType(20, 2))
+    return F.coalesce(F.sum(parse_money("order_total")), _zero()).cast(DecimalType(20, 2))
 
 
 def _units_per_order(items: DataFrame) -> DataFrame:
@@ -46,7 +48,7 @@ def store_performance(orders: DataFrame, stores: DataFrame) -> DataFrame:
     s = stores.select(F.col("id").alias("store_id"), F.col("name").alias("store_name"))
     joined = s.join(per_store, "store_id", "left")
     count = F.coalesce(F.col("order_count"), F.lit(0).cast("long"))
-    revenue = F.coalesce(F.col("_revenue"), _ZERO).cast(DecimalType(20, 2))
+    revenue = F.coalesce(F.col("_revenue"), _zero()).cast(DecimalType(20, 2))
     return joined.select(
         "store_id", "store_name", count.alias("order_count"),
         F.coalesce(F.col("unique_customers"), F.lit(0).cast("long")).alias("unique_customers"),
