@@ -1,4 +1,4 @@
-"""Each report against its reference SQL, run by DuckDB over the same tables."""
+"""Each report against its check SQL, run by DuckDB over the same tables."""
 
 from __future__ import annotations
 
@@ -66,7 +66,7 @@ def folder(request, data_root):
 
 
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, folder, name, job, sql):
+def test_matches_check_sql(spark, folder, name, job, sql):
     got = norm_rows(job(spark, folder).collect())
     expected = norm_rows(duck_for(folder).sql(sql).fetchall())
     assert len(got) == len(expected)

@@ -69,7 +69,7 @@ def parse_money(c: Column | str, strict: bool = True) -> Column:
     )
 
 
-# Reference SQL (DuckDB): current order totals as exact amounts.
+# Check SQL (DuckDB): current order totals as exact amounts.
 CLEAN_MONEY_SQL = """
 SELECT id, order_total,
        CAST(trim(replace(replace(order_total, '$', ''), ',', '')) AS DECIMAL(10,2)) AS amount

@@ -16,7 +16,7 @@ from tillroll.functions.money import parse_money
 from tillroll.functions.numbers import money_over_count, percent_of_money
 
 # DuckDB views of the current tables (latest landed row per id), shared by
-# the reference SQL of the reports.
+# the check SQL of the reports.
 CURRENT_TABLES_SQL = """
 cur_orders AS (SELECT * FROM raw_orders QUALIFY row_number() OVER (
     PARTITION BY id ORDER BY _load_id DESC, _page DESC, _pos DESC) = 1),
@@ -49,8 +49,9 @@ sku_sales AS (SELECT sku, count(*) AS total_sales,
 SKU_SALES_SQL = "WITH " + CURRENT_TABLES_SQL + "," + SKU_SALES_CTE + """
 SELECT * FROM sku_sales"""
 
-# Exact half-away-from-zero rounding in DuckDB of num/den for integers.
+
 def _duck_round_ratio(num: str, den: str) -> str:
+    """Exact half-away-from-zero rounding of num/den (integers) to cents, in DuckDB."""
     return (f"CAST(CAST(sign({num}) * sign({den}) * ((200 * abs(CAST({num} AS HUGEINT)) "
             f"+ abs(CAST({den} AS HUGEINT))) // (2 * abs(CAST({den} AS HUGEINT)))) "
             f"AS DECIMAL(38,0)) * 0.01 AS DECIMAL(20,2))")

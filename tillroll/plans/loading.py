@@ -184,7 +184,7 @@ def merge_changes(landed: dict[str, DataFrame], fetch: FetchDecode) -> DataFrame
     return reduce(DataFrame.unionByName, parts)
 
 
-# Reference SQL (DuckDB): distinct ids per landed table, then the total.
+# Check SQL (DuckDB): distinct ids per landed table, then the total.
 LOAD_STATS_SQL = """
 WITH c AS (
   SELECT 0 AS i, 'orders' AS table_name, count(DISTINCT id) AS records FROM raw_orders
@@ -195,7 +195,7 @@ WITH c AS (
 SELECT table_name, records FROM c
 UNION ALL SELECT 'total', CAST(sum(records) AS BIGINT) FROM c"""
 
-# Reference SQL (DuckDB): the newest landed load upserted into the earlier state.
+# Check SQL (DuckDB): the newest landed load upserted into the earlier state.
 MERGE_UPSERT_SQL = """
 WITH l AS (SELECT max(_load_id) AS l FROM raw_orders),
 target AS (SELECT r.* FROM raw_orders r, l WHERE r._load_id < l.l

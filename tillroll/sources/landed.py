@@ -125,7 +125,7 @@ def _current_sql(endpoint: str) -> str:
             f"ORDER BY _load_id DESC, _page DESC, _pos DESC) = 1")
 
 
-# Reference SQL (DuckDB) for the current tables.
+# Check SQL (DuckDB) for the current tables.
 DEDUP_ORDERS_SQL = _current_sql("orders")
 DEDUP_ITEMS_SQL = _current_sql("items")
 DEDUP_CUSTOMERS_SQL = _current_sql("customers")

@@ -194,7 +194,7 @@ kinds AS (SELECT *,
          THEN json_array_length(body) END AS n
     FROM latest)"""
 
-# Reference SQL (DuckDB) for the page audit.
+# Check SQL (DuckDB) for the page audit.
 PAGE_AUDIT_SQL = "WITH " + _LATEST_PAGES_SQL + """
 SELECT endpoint, _load_id,
   count(*) FILTER (WHERE status <> 'failed' AND n > 0) AS pages_ok,
@@ -205,7 +205,7 @@ SELECT endpoint, _load_id,
   CAST(COALESCE(sum(n) FILTER (WHERE status <> 'failed' AND n > 0), 0) AS BIGINT) AS records
 FROM kinds GROUP BY endpoint, _load_id"""
 
-# Reference SQL (DuckDB) for pages whose data never arrived.
+# Check SQL (DuckDB) for pages whose data never arrived.
 LOST_PAGES_SQL = "WITH " + _LATEST_PAGES_SQL + """,
 f AS (SELECT endpoint, _load_id, page, count(DISTINCT fetched_at) AS fetches
       FROM api_pages GROUP BY ALL)
@@ -215,7 +215,7 @@ SELECT k.endpoint, k._load_id, k.page, f.fetches,
 FROM kinds k JOIN f USING (endpoint, _load_id, page)
 WHERE k.status = 'failed' OR (k.body IS NOT NULL AND trim(k.body) <> '' AND k.n IS NULL)"""
 
-# Reference SQL (DuckDB): ids served more than once within one fetch.
+# Check SQL (DuckDB): ids served more than once within one fetch.
 PAGE_OVERLAP_SQL = "WITH " + _LATEST_PAGES_SQL + """,
 e AS (SELECT endpoint, _load_id, page, unnest(CAST(json(body) AS JSON[])) AS r
       FROM kinds WHERE n > 0),
