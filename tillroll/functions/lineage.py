@@ -5,18 +5,19 @@ and ``_pos`` (where it sat in that load). A key's current state is its row
 with the greatest ``(_load_id, _page, _pos)``; rows that share a lineage are
 copies of one record.
 
-Selecting the latest row per key is written as a ``max`` over a struct that
-leads with the ordering columns. Spark plans this as a sort-based aggregate
-with a partial (map-side) step, so copies and superseded versions collapse
-before the shuffle and a key with many versions never gathers its rows in
-one task.
+Selecting the latest row per key is a ``row_number() == 1`` over a window
+partitioned by the key and ordered by lineage. Spark plans it as a
+group limit with a partial step before the shuffle, so copies and
+superseded versions collapse map-side and a key with many versions never
+gathers its rows in one task; and columns a report does not use are pruned
+from the scan through the window.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 LINEAGE = ("_load_id", "_page", "_pos")
@@ -31,6 +32,12 @@ def require_not_null(c: str, what: str) -> Column:
     return F.when(F.col(c).isNull(), F.raise_error(F.lit(what))).otherwise(F.col(c)).alias(c)
 
 
+def _top_per_key(df: DataFrame, keys: list[str], order: list[Column]) -> DataFrame:
+    w = Window.partitionBy(*keys).orderBy(*order)
+    return df.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1) \
+        .drop("_rank")
+
+
 def latest_per_key(df: DataFrame, key: str | Sequence[str],
                    order_by: Sequence[str] = LINEAGE) -> DataFrame:
     """One row per key: the row with the greatest ``order_by`` values.
@@ -38,13 +45,7 @@ def latest_per_key(df: DataFrame, key: str | Sequence[str],
     Column order of ``df`` is kept. Ties between rows with equal
     ``order_by`` values must be copies (any one of them is returned).
     """
-    keys = _names(key)
-    order = list(order_by)
-    rest = [c for c in df.columns if c not in keys and c not in order]
-    packed = F.struct(*[F.col(c) for c in order + rest]).alias("_latest")
-    out = df.groupBy(*keys).agg(F.max(packed).alias("_latest"))
-    return out.select(*keys, *[F.col("_latest." + c).alias(c) for c in order + rest]) \
-        .select(*df.columns)
+    return _top_per_key(df, _names(key), [F.col(c).desc() for c in order_by])
 
 
 def dedup_by_key(df: DataFrame, key: str | Sequence[str] = "id",
@@ -61,10 +62,4 @@ def dedup_by_key(df: DataFrame, key: str | Sequence[str] = "id",
 def first_per_key(df: DataFrame, key: str | Sequence[str],
                   order_by: Sequence[str] = LINEAGE) -> DataFrame:
     """One row per key: the row with the smallest ``order_by`` values."""
-    keys = _names(key)
-    order = list(order_by)
-    rest = [c for c in df.columns if c not in keys and c not in order]
-    packed = F.struct(*[F.col(c) for c in order + rest])
-    out = df.groupBy(*keys).agg(F.min(packed).alias("_first"))
-    return out.select(*keys, *[F.col("_first." + c).alias(c) for c in order + rest]) \
-        .select(*df.columns)
+    return _top_per_key(df, _names(key), [F.col(c).asc() for c in order_by])

@@ -170,6 +170,11 @@ def category_store_units(spark: SparkSession, data_dir: str) -> DataFrame:
     return stores.category_store_units(_lines(Landed(spark, data_dir)))
 
 
+def store_best_sellers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each store's best-selling SKU by units."""
+    return stores.store_best_sellers(_lines(Landed(spark, data_dir)))
+
+
 def order_size_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many orders have one, two, three or more lines."""
     return stores.order_size_distribution(_lines(Landed(spark, data_dir)))
@@ -335,8 +340,8 @@ def normalize_nested(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _load_one(spark: SparkSession, data_dir: str, endpoint: str) -> DataFrame:
     shop = Landed(spark, data_dir)
-    fetch = loading.FetchDecode.from_pages(shop.pages())
     ds = Dataset.open(spark, SHOP_DATASET)
+    fetch = loading.FetchDecode.from_pages(shop.pages(), staging=ds)
     merged = loading.load_endpoint(shop.raw(endpoint), fetch, endpoint)
     written = ds.write_all({endpoint: merged,
                             f"quarantine_{endpoint}": fetch.quarantine(endpoint)})
@@ -406,15 +411,16 @@ def write_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keys inserted, updated, unchanged and kept by the newest fetch, per table."""
     shop = Landed(spark, data_dir)
-    return loading.merge_changes(_landed_tables(shop),
-                                 loading.FetchDecode.from_pages(shop.pages()))
+    fetch = loading.FetchDecode.from_pages(shop.pages(),
+                                           staging=Dataset.open(spark, SHOP_DATASET))
+    return loading.merge_changes(_landed_tables(shop), fetch)
 
 
 def sku_sales_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The per-SKU aggregate over the merged orders and lines, stored as ``sku_sales``."""
     shop = Landed(spark, data_dir)
-    fetch = loading.FetchDecode.from_pages(shop.pages())
     ds = Dataset.open(spark, SHOP_DATASET)
+    fetch = loading.FetchDecode.from_pages(shop.pages(), staging=ds)
     merged = ds.write_all({ep: loading.load_endpoint(shop.raw(ep), fetch, ep)
                            for ep in ("orders", "items")})
     per_sku = sales.sku_sales(sales.sales_lines(merged["items"], merged["orders"]))

@@ -7,12 +7,12 @@ orders in each group.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from tillroll.functions.money import parse_money
-from tillroll.functions.numbers import money_over_count
+from tillroll.functions.numbers import money_over_count, percent_of_counts
 from tillroll.functions.times import utc_date, utc_month
 from tillroll.operators.sales import CURRENT_TABLES_SQL
 
@@ -85,6 +85,24 @@ def category_store_units(lines: DataFrame, prefix_len: int = 3) -> DataFrame:
         F.count(F.lit(1)).alias("units"), F.countDistinct("order_id").alias("orders"))
 
 
+def store_best_sellers(lines: DataFrame) -> DataFrame:
+    """Each store's best-selling SKU by units, with its share of the store's units.
+
+    Units are first counted per (store, SKU), so the per-store window only
+    sees one row per SKU the store sold, however busy the store is.
+    """
+    l = lines.where(F.col("store_id").isNotNull() & F.col("sku").isNotNull())
+    per_sku = l.groupBy("store_id", "sku").agg(F.count(F.lit(1)).alias("units"))
+    store = Window.partitionBy("store_id")
+    ranked = store.orderBy(F.col("units").desc(), F.col("sku").asc())
+    return per_sku.select(
+        "store_id", "sku", "units", F.sum("units").over(store).alias("store_units"),
+        F.row_number().over(ranked).alias("_rank"),
+    ).where(F.col("_rank") == 1).select(
+        "store_id", "sku", "units", "store_units",
+        percent_of_counts("units", "store_units").alias("share_pct"))
+
+
 def order_size_distribution(lines: DataFrame) -> DataFrame:
     """How many orders have one, two, three or more lines."""
     sizes = lines.groupBy("order_id").agg(F.count(F.lit(1)).alias("items_per_order"))
@@ -142,3 +160,14 @@ ORDER_SIZE_DISTRIBUTION_SQL = "WITH " + CURRENT_TABLES_SQL + """,
 sizes AS (SELECT i.order_id, count(*) AS n FROM cur_items i JOIN cur_orders o
           ON i.order_id = o.id GROUP BY i.order_id)
 SELECT n AS items_per_order, count(*) AS orders FROM sizes GROUP BY n"""
+
+STORE_BEST_SELLERS_SQL = "WITH " + CURRENT_TABLES_SQL + """,
+u AS (SELECT o.store_id, i.sku, count(*) AS units
+      FROM cur_items i JOIN cur_orders o ON i.order_id = o.id
+      WHERE o.store_id IS NOT NULL AND i.sku IS NOT NULL GROUP BY 1, 2),
+r AS (SELECT *, sum(units) OVER (PARTITION BY store_id) AS store_units,
+             row_number() OVER (PARTITION BY store_id ORDER BY units DESC, sku) AS rn FROM u)
+SELECT store_id, sku, units, CAST(store_units AS BIGINT) AS store_units,
+       CAST(CAST((200 * 100 * CAST(units AS HUGEINT) + store_units) // (2 * store_units)
+            AS DECIMAL(38,0)) * 0.01 AS DECIMAL(10,2)) AS share_pct
+FROM r WHERE rn = 1"""

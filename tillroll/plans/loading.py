@@ -25,7 +25,7 @@ from pyspark.sql.types import StringType
 from tillroll.functions.lineage import LINEAGE, dedup_by_key
 from tillroll.plans.dataset import Dataset
 from tillroll.sources.landed import ENDPOINTS, RECORD_FIELDS, TAGS_TYPE
-from tillroll.sources.pages import kept_pages
+from tillroll.sources.pages import decode_pages, kept_pages, latest_fetches
 from tillroll.sources.records import QUARANTINE_COLUMNS, checked_records, typed_records
 
 log = logging.getLogger(__name__)
@@ -76,17 +76,24 @@ class FetchDecode:
     bad_pages: DataFrame  # ok pages whose body is not a JSON array
 
     @classmethod
-    def from_pages(cls, pages: DataFrame, cutoff: bool = True) -> "FetchDecode":
-        if cutoff:
-            decoded = kept_pages(pages)
-        else:
-            from tillroll.sources.pages import decode_pages, latest_fetches
-            decoded = decode_pages(latest_fetches(pages))
+    def from_pages(cls, pages: DataFrame, cutoff: bool = True,
+                   staging: Dataset | None = None) -> "FetchDecode":
+        """Decode the pages' latest fetches (up to the cutoff by default).
+
+        With ``staging``, the decoded records are written once to that
+        dataset and read back, so the five endpoints and the quarantine do
+        not each parse every page body again.
+        """
+        decoded = kept_pages(pages) if cutoff else decode_pages(latest_fetches(pages))
         bad = decoded.where((F.col("status") == "ok") & F.col("elements").isNull()).select(
             "endpoint", "_load_id", F.col("page").alias("_page"),
             F.lit(None).cast("int").alias("_pos"), F.lit(None).cast("string").alias("id"),
             F.lit("bad_page").alias("reason"))
-        return cls(checked_records(decoded), bad)
+        checked = checked_records(decoded)
+        if staging is not None:
+            checked = staging.read_version(staging.stage(checked, "_decoded_records"))
+            bad = staging.read_version(staging.stage(bad, "_bad_pages"))
+        return cls(checked, bad)
 
     def incoming(self, endpoint: str) -> DataFrame:
         """Valid typed records of one endpoint, with lineage."""
@@ -151,7 +158,7 @@ def load_dataset(landed: dict[str, DataFrame], pages: DataFrame, dataset: Datase
     the fetch alone) and the quarantine table, then commits them in one
     catalog append: a failure in any endpoint leaves every table as it was.
     """
-    fetch = FetchDecode.from_pages(pages)
+    fetch = FetchDecode.from_pages(pages, staging=dataset)
     tables = {}
     for ep in ENDPOINTS:
         tables[ep] = full_refresh(fetch, ep) if refresh else load_endpoint(landed[ep], fetch, ep)
