@@ -77,13 +77,13 @@ def test_reports_stay_in_the_jvm_and_prune_columns(spark, sf001, name):
     assert "ReadSchema" in plan or "FileScan" in plan
 
 
-def test_dedup_and_join_plan_uses_partial_aggregation(spark, sf001):
+def test_dedup_limits_each_key_before_the_shuffle_and_prunes(spark, sf001):
     shop = Landed(spark, sf001)
-    plan = jobs.sku_sales(spark, sf001)._jdf.queryExecution().executedPlan().toString()
-    assert "partial_max" in plan or "partial" in plan
-    assert "Window" not in plan
-    scan = shop.raw("items").select("id", "sku")._jdf.queryExecution().executedPlan().toString()
-    assert "order_id" not in scan
+    current = shop.items().select("id", "sku")
+    plan = current._jdf.queryExecution().executedPlan().toString()
+    assert "Partial" in plan and "WindowGroupLimit" in plan
+    scan = [line for line in plan.splitlines() if "FileScan" in line or "Scan parquet" in line]
+    assert scan and all("order_id" not in line for line in scan)
 
 
 def test_paged_scan_from_page_files(spark, scratch):
