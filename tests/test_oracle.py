@@ -58,6 +58,14 @@ CASES = [
     ("load_stats", jobs.load_stats, loading.LOAD_STATS_SQL),
     ("merge_upsert", jobs.merge_upsert, loading.MERGE_UPSERT_SQL),
     ("write_table", jobs.write_table, landed.DEDUP_ITEMS_SQL),
+    ("page_cutoff", jobs.page_cutoff, pages.PAGE_CUTOFF_SQL),
+    ("load_orders", jobs.load_orders, loading.LOAD_ORDERS_SQL),
+    ("load_items", jobs.load_items, loading.LOAD_ITEMS_SQL),
+    ("load_customers", jobs.load_customers, loading.LOAD_CUSTOMERS_SQL),
+    ("load_supplies", jobs.load_supplies, loading.LOAD_SUPPLIES_SQL),
+    ("load_stores", jobs.load_stores, loading.LOAD_STORES_SQL),
+    ("full_refresh_orders", jobs.full_refresh_orders, loading.FULL_REFRESH_ORDERS_SQL),
+    ("load_dataset", jobs.load_dataset, loading.LOAD_DATASET_SQL),
 ]
 
 

@@ -212,3 +212,98 @@ incoming AS (SELECT r.* FROM raw_orders r, l WHERE r._load_id = l.l
              QUALIFY row_number() OVER (PARTITION BY id ORDER BY _page DESC, _pos DESC) = 1)
 SELECT * FROM incoming
 UNION ALL SELECT * FROM target WHERE id NOT IN (SELECT id FROM incoming)"""
+
+
+# Check SQL (DuckDB) for the loads: records of the latest fetch of each page
+# up to the cutoff, validated per endpoint, merged with the landed rows.
+_ISO = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})?$"
+_MONEY_TEXT = r"^-?[0-9]+(\.[0-9]+)?$"
+
+
+def _duck_time_ok(field: str) -> str:
+    return (f"(json_type(rec, '$.{field}') IS NULL OR json_type(rec, '$.{field}') = 'NULL' "
+            f"OR (json_type(rec, '$.{field}') = 'VARCHAR' "
+            f"AND regexp_full_match(rec ->> '$.{field}', '{_ISO}') "
+            f"AND try_cast(replace(rec ->> '$.{field}', ' ', 'T') AS TIMESTAMPTZ) IS NOT NULL))")
+
+
+def _duck_money_ok(field: str) -> str:
+    digits = f"trim(replace(replace(rec ->> '$.{field}', '$', ''), ',', ''))"
+    return (f"(json_type(rec, '$.{field}') IS NULL OR json_type(rec, '$.{field}') = 'NULL' "
+            f"OR (json_type(rec, '$.{field}') = 'VARCHAR' "
+            f"AND regexp_full_match({digits}, '{_MONEY_TEXT}') "
+            f"AND try_cast({digits} AS DECIMAL(10,2)) IS NOT NULL))")
+
+
+def _duck_time(field: str) -> str:
+    return f"CAST(replace(rec ->> '$.{field}', ' ', 'T') AS TIMESTAMPTZ)"
+
+
+_DUCK_RECORDS_CTE = """
+recs AS (SELECT endpoint, _load_id, page AS _page,
+                CAST(generate_subscripts(l, 1) - 1 AS INTEGER) AS _pos, unnest(l) AS rec
+         FROM (SELECT a.*, CAST(json_extract(a.body, '$[*]') AS JSON[]) AS l
+               FROM arr a JOIN cut c USING (endpoint, _load_id)
+               WHERE a.n > 0 AND a.page <= c.last_page)),
+objs AS (SELECT * FROM recs WHERE json_type(rec) = 'OBJECT'
+                                AND json_type(rec, '$.id') = 'VARCHAR')"""
+
+_DUCK_INCOMING = {
+    "orders": ("rec ->> '$.id' AS id, rec ->> '$.customer_id' AS customer_id, "
+               "rec ->> '$.store_id' AS store_id, " + _duck_time("ordered_at")
+               + " AS ordered_at, rec ->> '$.order_total' AS order_total, "
+               "rec ->> '$.tax_paid' AS tax_paid",
+               _duck_time_ok("ordered_at") + " AND " + _duck_money_ok("order_total")),
+    "items": ("rec ->> '$.id' AS id, rec ->> '$.order_id' AS order_id, rec ->> '$.sku' AS sku",
+              "true"),
+    "customers": ("rec ->> '$.id' AS id, rec ->> '$.name' AS name", "true"),
+    "supplies": ("rec ->> '$.id' AS id, rec ->> '$.name' AS name, rec ->> '$.sku' AS sku, "
+                 "rec ->> '$.cost' AS cost, CAST(rec -> '$.perishable' AS BOOLEAN) AS perishable, "
+                 "CASE WHEN json_type(rec, '$.tags') = 'ARRAY' "
+                 "THEN json_extract_string(rec, '$.tags[*]') END AS tags",
+                 _duck_money_ok("cost")),
+    "stores": ("rec ->> '$.id' AS id, rec ->> '$.name' AS name, " + _duck_time("opened_at")
+               + " AS opened_at, rec ->> '$.tax_rate' AS tax_rate, "
+               "rec ->> '$.address.city' AS address__city, "
+               "rec ->> '$.address.postcode' AS address__postcode",
+               _duck_time_ok("opened_at")),
+}
+
+_DUCK_LANDED_EXTRA = {
+    "orders": "NULL::VARCHAR AS tax_paid",
+    "items": None,
+    "customers": None,
+    "supplies": "NULL::VARCHAR[] AS tags",
+    "stores": "NULL::VARCHAR AS address__city, NULL::VARCHAR AS address__postcode",
+}
+
+
+def _duck_load_sql(endpoint: str, refresh: bool = False) -> str:
+    cols = merged_columns(endpoint)
+    fields, valid = _DUCK_INCOMING[endpoint]
+    landed_cols = [c for c in cols if c not in dict(EXTRA_COLUMNS.get(endpoint, []))]
+    extra = _DUCK_LANDED_EXTRA[endpoint]
+    landed = (f"SELECT {', '.join(landed_cols)}{', ' + extra if extra else ''} "
+              f"FROM raw_{endpoint}")
+    incoming = (f"SELECT {fields}, _load_id, _page, _pos FROM objs "
+                f"WHERE endpoint = '{endpoint}' AND {valid}")
+    body = incoming if refresh else f"{landed} UNION ALL BY NAME {incoming}"
+    from tillroll.sources.pages import PAGE_WINDOWS_CTE
+    return ("WITH " + PAGE_WINDOWS_CTE + "," + _DUCK_RECORDS_CTE + f""",
+merged AS ({body})
+SELECT {', '.join(cols)} FROM merged QUALIFY row_number() OVER (
+    PARTITION BY id ORDER BY _load_id DESC, _page DESC, _pos DESC) = 1""")
+
+
+LOAD_ORDERS_SQL = _duck_load_sql("orders")
+LOAD_ITEMS_SQL = _duck_load_sql("items")
+LOAD_CUSTOMERS_SQL = _duck_load_sql("customers")
+LOAD_SUPPLIES_SQL = _duck_load_sql("supplies")
+LOAD_STORES_SQL = _duck_load_sql("stores")
+FULL_REFRESH_ORDERS_SQL = _duck_load_sql("orders", refresh=True)
+
+LOAD_DATASET_SQL = " UNION ALL ".join(
+    [f"SELECT '{ep}' AS table_name, (SELECT count(*) FROM ({_duck_load_sql(ep)})) AS records"
+     for ep in ENDPOINTS]
+    + ["SELECT 'total', " + " + ".join(f"(SELECT count(*) FROM ({_duck_load_sql(ep)}))"
+                                       for ep in ENDPOINTS)])

@@ -224,3 +224,38 @@ ids AS (SELECT endpoint, _load_id, page,
 SELECT endpoint, _load_id, id, count(*) AS occurrences, count(DISTINCT page) AS pages,
        min(page) AS first_page, max(page) AS last_page
 FROM ids WHERE id IS NOT NULL GROUP BY ALL HAVING count(*) > 1"""
+
+# Check SQL (DuckDB): the end-of-data rule as a sliding count over every
+# window from the first to the highest present.
+PAGE_WINDOWS_CTE = """
+latest AS (SELECT * FROM api_pages QUALIFY row_number() OVER (
+    PARTITION BY endpoint, _load_id, page ORDER BY fetched_at DESC) = 1),
+arr AS (SELECT *, CASE WHEN body IS NOT NULL AND json_valid(body)
+                            AND json_type(body) = 'ARRAY' THEN json_array_length(body) END AS n
+        FROM latest),
+wins AS (SELECT endpoint, _load_id, (page - 1) // 20 AS w, bool_or(COALESCE(n, 0) > 0) AS has
+         FROM arr GROUP BY ALL),
+bounds AS (SELECT endpoint, _load_id, max(w) AS max_w FROM wins GROUP BY ALL),
+grid AS (SELECT b.endpoint, b._load_id, g.w
+         FROM bounds b, LATERAL (SELECT unnest(range(0, b.max_w + 1)) AS w) g),
+gw AS (SELECT grid.*, COALESCE(wins.has, false) AS has
+       FROM grid LEFT JOIN wins USING (endpoint, _load_id, w)),
+runs AS (SELECT *,
+           sum(CASE WHEN has THEN 0 ELSE 1 END) OVER (PARTITION BY endpoint, _load_id ORDER BY w
+               ROWS BETWEEN 2 PRECEDING AND CURRENT ROW) AS empties,
+           count(*) OVER (PARTITION BY endpoint, _load_id ORDER BY w
+               ROWS BETWEEN 2 PRECEDING AND CURRENT ROW) AS span
+         FROM gw),
+stops AS (SELECT endpoint, _load_id, min(w) AS stop_w FROM runs
+          WHERE empties = 3 AND span = 3 GROUP BY ALL),
+cut AS (SELECT b.endpoint, b._load_id,
+               CAST((least(b.max_w, COALESCE(s.stop_w, b.max_w)) + 1) * 20 AS INTEGER) AS last_page
+        FROM bounds b LEFT JOIN stops s USING (endpoint, _load_id))"""
+
+PAGE_CUTOFF_SQL = "WITH " + PAGE_WINDOWS_CTE + """
+SELECT a.endpoint, a._load_id, c.last_page,
+       count(*) FILTER (WHERE a.page <= c.last_page) AS pages_kept,
+       CAST(COALESCE(sum(a.n) FILTER (WHERE a.page <= c.last_page), 0) AS BIGINT) AS records_kept,
+       CAST(COALESCE(sum(a.n) FILTER (WHERE a.page > c.last_page), 0) AS BIGINT)
+         AS records_dropped
+FROM arr a JOIN cut c USING (endpoint, _load_id) GROUP BY a.endpoint, a._load_id, c.last_page"""
