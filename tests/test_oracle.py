@@ -9,7 +9,7 @@ from tillroll import jobs
 from tillroll.functions import money
 from tillroll.operators import baskets, changes, customers, quality, reports, sales, stores
 from tillroll.plans import loading
-from tillroll.sources import landed, pages
+from tillroll.sources import landed, pages, records
 
 CASES = [
     ("dedup_orders", jobs.dedup_orders, landed.DEDUP_ORDERS_SQL),
@@ -66,6 +66,10 @@ CASES = [
     ("load_stores", jobs.load_stores, loading.LOAD_STORES_SQL),
     ("full_refresh_orders", jobs.full_refresh_orders, loading.FULL_REFRESH_ORDERS_SQL),
     ("load_dataset", jobs.load_dataset, loading.LOAD_DATASET_SQL),
+    ("quarantine_records", jobs.quarantine_records, records.QUARANTINE_RECORDS_SQL),
+    ("schema_drift", jobs.schema_drift, records.SCHEMA_DRIFT_SQL),
+    ("merge_changes", jobs.merge_changes, loading.MERGE_CHANGES_SQL),
+    ("sku_sales_refresh", jobs.sku_sales_refresh, loading.SKU_SALES_REFRESH_SQL),
 ]
 
 

@@ -26,7 +26,14 @@ from tillroll.functions.lineage import LINEAGE, dedup_by_key
 from tillroll.plans.dataset import Dataset
 from tillroll.sources.landed import ENDPOINTS, RECORD_FIELDS, TAGS_TYPE
 from tillroll.sources.pages import decode_pages, kept_pages, latest_fetches
-from tillroll.sources.records import QUARANTINE_COLUMNS, checked_records, typed_records
+from tillroll.sources.records import (
+    QUARANTINE_COLUMNS,
+    duck_money_ok,
+    duck_time,
+    duck_time_ok,
+    checked_records,
+    typed_records,
+)
 
 log = logging.getLogger(__name__)
 
@@ -216,29 +223,6 @@ UNION ALL SELECT * FROM target WHERE id NOT IN (SELECT id FROM incoming)"""
 
 # Check SQL (DuckDB) for the loads: records of the latest fetch of each page
 # up to the cutoff, validated per endpoint, merged with the landed rows.
-_ISO = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})?$"
-_MONEY_TEXT = r"^-?[0-9]+(\.[0-9]+)?$"
-
-
-def _duck_time_ok(field: str) -> str:
-    return (f"(json_type(rec, '$.{field}') IS NULL OR json_type(rec, '$.{field}') = 'NULL' "
-            f"OR (json_type(rec, '$.{field}') = 'VARCHAR' "
-            f"AND regexp_full_match(rec ->> '$.{field}', '{_ISO}') "
-            f"AND try_cast(replace(rec ->> '$.{field}', ' ', 'T') AS TIMESTAMPTZ) IS NOT NULL))")
-
-
-def _duck_money_ok(field: str) -> str:
-    digits = f"trim(replace(replace(rec ->> '$.{field}', '$', ''), ',', ''))"
-    return (f"(json_type(rec, '$.{field}') IS NULL OR json_type(rec, '$.{field}') = 'NULL' "
-            f"OR (json_type(rec, '$.{field}') = 'VARCHAR' "
-            f"AND regexp_full_match({digits}, '{_MONEY_TEXT}') "
-            f"AND try_cast({digits} AS DECIMAL(10,2)) IS NOT NULL))")
-
-
-def _duck_time(field: str) -> str:
-    return f"CAST(replace(rec ->> '$.{field}', ' ', 'T') AS TIMESTAMPTZ)"
-
-
 _DUCK_RECORDS_CTE = """
 recs AS (SELECT endpoint, _load_id, page AS _page,
                 CAST(generate_subscripts(l, 1) - 1 AS INTEGER) AS _pos, unnest(l) AS rec
@@ -250,10 +234,10 @@ objs AS (SELECT * FROM recs WHERE json_type(rec) = 'OBJECT'
 
 _DUCK_INCOMING = {
     "orders": ("rec ->> '$.id' AS id, rec ->> '$.customer_id' AS customer_id, "
-               "rec ->> '$.store_id' AS store_id, " + _duck_time("ordered_at")
+               "rec ->> '$.store_id' AS store_id, " + duck_time("ordered_at")
                + " AS ordered_at, rec ->> '$.order_total' AS order_total, "
                "rec ->> '$.tax_paid' AS tax_paid",
-               _duck_time_ok("ordered_at") + " AND " + _duck_money_ok("order_total")),
+               duck_time_ok("ordered_at") + " AND " + duck_money_ok("order_total")),
     "items": ("rec ->> '$.id' AS id, rec ->> '$.order_id' AS order_id, rec ->> '$.sku' AS sku",
               "true"),
     "customers": ("rec ->> '$.id' AS id, rec ->> '$.name' AS name", "true"),
@@ -261,12 +245,12 @@ _DUCK_INCOMING = {
                  "rec ->> '$.cost' AS cost, CAST(rec -> '$.perishable' AS BOOLEAN) AS perishable, "
                  "CASE WHEN json_type(rec, '$.tags') = 'ARRAY' "
                  "THEN json_extract_string(rec, '$.tags[*]') END AS tags",
-                 _duck_money_ok("cost")),
-    "stores": ("rec ->> '$.id' AS id, rec ->> '$.name' AS name, " + _duck_time("opened_at")
+                 duck_money_ok("cost")),
+    "stores": ("rec ->> '$.id' AS id, rec ->> '$.name' AS name, " + duck_time("opened_at")
                + " AS opened_at, rec ->> '$.tax_rate' AS tax_rate, "
                "rec ->> '$.address.city' AS address__city, "
                "rec ->> '$.address.postcode' AS address__postcode",
-               _duck_time_ok("opened_at")),
+               duck_time_ok("opened_at")),
 }
 
 _DUCK_LANDED_EXTRA = {
@@ -307,3 +291,38 @@ LOAD_DATASET_SQL = " UNION ALL ".join(
      for ep in ENDPOINTS]
     + ["SELECT 'total', " + " + ".join(f"(SELECT count(*) FROM ({_duck_load_sql(ep)}))"
                                        for ep in ENDPOINTS)])
+
+
+def _duck_merge_changes_sql() -> str:
+    parts = []
+    for ep in ENDPOINTS:
+        fields = [n for n, _ in RECORD_FIELDS[ep] if n != "id"]
+        same = " AND ".join(f"i.{f} IS NOT DISTINCT FROM c.{f}" for f in fields)
+        incoming = _duck_load_sql(ep, refresh=True)
+        parts.append(f"""
+SELECT '{ep}' AS endpoint,
+       count(*) FILTER (WHERE c.id IS NULL) AS inserted,
+       count(*) FILTER (WHERE c.id IS NOT NULL AND NOT ({same})) AS updated,
+       count(*) FILTER (WHERE c.id IS NOT NULL AND ({same})) AS unchanged,
+       (SELECT count(DISTINCT id) FROM raw_{ep}) - count(*) FILTER (WHERE c.id IS NOT NULL)
+         AS kept
+FROM ({incoming}) i
+LEFT JOIN (SELECT * FROM raw_{ep} QUALIFY row_number() OVER (
+    PARTITION BY id ORDER BY _load_id DESC, _page DESC, _pos DESC) = 1) c ON i.id = c.id""")
+    return " UNION ALL ".join(parts)
+
+
+# Check SQL (DuckDB): what the newest fetch does to each table.
+MERGE_CHANGES_SQL = _duck_merge_changes_sql()
+
+# Check SQL (DuckDB): the per-SKU aggregate over the merged orders and lines.
+SKU_SALES_REFRESH_SQL = f"""
+WITH o AS ({LOAD_ORDERS_SQL}), i AS ({LOAD_ITEMS_SQL}),
+lines AS (SELECT i.sku, o.customer_id, o.store_id,
+                 CAST(trim(replace(replace(o.order_total, '$', ''), ',', '')) AS DECIMAL(10,2))
+                   AS amount
+          FROM i JOIN o ON i.order_id = o.id)
+SELECT sku, count(*) AS total_sales, count(DISTINCT customer_id) AS unique_customers,
+       count(DISTINCT store_id) AS stores_sold_in,
+       CAST(sum(amount) AS DECIMAL(20,2)) AS total_revenue
+FROM lines GROUP BY sku"""

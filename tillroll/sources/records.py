@@ -228,3 +228,67 @@ def normalize_nested(pages: DataFrame) -> DataFrame:
                    F.try_variant_get("e", "$", "string")).otherwise(F.to_json("e"))
     return children.select("endpoint", "parent_id", "field",
                            F.col("_pos").cast("int").alias("_pos"), value.alias("value"))
+
+
+# DuckDB predicates for the check SQL of the loads and the quarantine.
+_ISO = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})?$"
+_MONEY_TEXT = r"^-?[0-9]+(\.[0-9]+)?$"
+
+
+def duck_time_ok(field: str) -> str:
+    return (f"(json_type(rec, '$.{field}') IS NULL OR json_type(rec, '$.{field}') = 'NULL' "
+            f"OR (json_type(rec, '$.{field}') = 'VARCHAR' "
+            f"AND regexp_full_match(rec ->> '$.{field}', '{_ISO}') "
+            f"AND try_cast(replace(rec ->> '$.{field}', ' ', 'T') AS TIMESTAMPTZ) IS NOT NULL))")
+
+
+def duck_money_ok(field: str) -> str:
+    digits = f"trim(replace(replace(rec ->> '$.{field}', '$', ''), ',', ''))"
+    return (f"(json_type(rec, '$.{field}') IS NULL OR json_type(rec, '$.{field}') = 'NULL' "
+            f"OR (json_type(rec, '$.{field}') = 'VARCHAR' "
+            f"AND regexp_full_match({digits}, '{_MONEY_TEXT}') "
+            f"AND try_cast({digits} AS DECIMAL(10,2)) IS NOT NULL))")
+
+
+def duck_time(field: str) -> str:
+    return f"CAST(replace(rec ->> '$.{field}', ' ', 'T') AS TIMESTAMPTZ)"
+
+
+def _duck_sql():
+    from tillroll.sources.pages import PAGE_WINDOWS_CTE
+    elements = """
+recs AS (SELECT endpoint, _load_id, page AS _page,
+                CAST(generate_subscripts(l, 1) - 1 AS INTEGER) AS _pos, unnest(l) AS rec
+         FROM (SELECT *, CAST(json_extract(body, '$[*]') AS JSON[]) AS l FROM arr WHERE n > 0))"""
+    reason = (
+        "CASE WHEN json_type(rec) <> 'OBJECT' THEN 'not_object' "
+        "WHEN COALESCE(json_type(rec, '$.id'), '') <> 'VARCHAR' THEN 'missing_id' "
+        f"WHEN (endpoint = 'orders' AND NOT {duck_time_ok('ordered_at')}) "
+        f"  OR (endpoint = 'stores' AND NOT {duck_time_ok('opened_at')}) THEN 'bad_timestamp' "
+        f"WHEN (endpoint = 'orders' AND NOT {duck_money_ok('order_total')}) "
+        f"  OR (endpoint = 'supplies' AND NOT {duck_money_ok('cost')}) THEN 'bad_money' END")
+    quarantine = "WITH " + PAGE_WINDOWS_CTE + "," + elements + f""",
+checked AS (SELECT endpoint, _load_id, _page, _pos,
+                   CASE WHEN json_type(rec) = 'OBJECT' AND json_type(rec, '$.id') = 'VARCHAR'
+                        THEN rec ->> '$.id' END AS id,
+                   {reason} AS reason FROM recs)
+SELECT * FROM checked WHERE reason IS NOT NULL
+UNION ALL
+SELECT endpoint, _load_id, page, NULL, NULL, 'bad_page' FROM arr
+WHERE status = 'ok' AND n IS NULL"""
+    documented = " UNION ALL ".join(
+        f"SELECT '{ep}' AS endpoint, '{name}' AS field"
+        for ep, fields in RECORD_FIELDS.items() for name, _ in fields)
+    drift = "WITH " + PAGE_WINDOWS_CTE + "," + elements + f""",
+doc AS ({documented}),
+keys AS (SELECT endpoint, unnest(json_keys(rec)) AS field FROM recs
+         WHERE json_type(rec) = 'OBJECT')
+SELECT endpoint, field, count(*) AS records FROM keys
+WHERE NOT EXISTS (SELECT 1 FROM doc WHERE doc.endpoint = keys.endpoint
+                                      AND doc.field = keys.field)
+GROUP BY endpoint, field"""
+    return quarantine, drift
+
+
+# Check SQL (DuckDB) for the quarantine and for undocumented fields.
+QUARANTINE_RECORDS_SQL, SCHEMA_DRIFT_SQL = _duck_sql()
