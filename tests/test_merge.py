@@ -99,3 +99,14 @@ def test_money(spark):
         with pytest.raises(PySparkException):
             one.select(parse_money("t")).collect()
         assert one.select(parse_money("t", strict=False)).collect()[0][0] is None
+
+
+def test_adhoc_sql_sees_plain_names_and_restores_views(spark):
+    from tillroll.plans.sql import run_sql
+
+    spark.range(3).createOrReplaceTempView("orders")
+    t = spark.createDataFrame([("a", 1), ("b", 2)], "id string, v int")
+    out = run_sql(spark, {"orders": t}, "SELECT sum(v) AS s FROM orders")
+    assert spark.table("orders").count() == 3
+    assert out.collect()[0]["s"] == 3
+    spark.catalog.dropTempView("orders")

@@ -8,16 +8,34 @@ from tillroll.plans.dataset import Dataset
 
 
 def run_sql(spark: SparkSession, tables: dict[str, DataFrame], query: str) -> DataFrame:
-    """Register ``tables`` as temporary views under their names and run ``query``.
+    """Run Spark SQL in which ``tables`` are visible under their names.
 
-    The query is Spark SQL; the views live as long as the session.
+    The names are registered as temporary views only while the query is
+    analysed; the returned DataFrame keeps its own reference to the data.
+    Views of the same names that existed before are put back afterwards.
     """
-    for name, df in tables.items():
-        df.createOrReplaceTempView(name)
-    return spark.sql(query)
+    shadowed = {}
+    for name in tables:
+        if spark.catalog.tableExists(name) and any(
+                t.name == name and t.isTemporary for t in spark.catalog.listTables()):
+            shadowed[name] = spark.table(name)
+    try:
+        for name, df in tables.items():
+            df.createOrReplaceTempView(name)
+        result = spark.sql(query)
+        result.schema  # analysed now, while the views exist
+        return result
+    finally:
+        for name in tables:
+            if name in shadowed:
+                shadowed[name].createOrReplaceTempView(name)
+            else:
+                spark.catalog.dropTempView(name)
 
 
 def dataset_sql(dataset: Dataset, query: str) -> DataFrame:
     """Run Spark SQL over the current tables of a reopened dataset."""
-    dataset.register_views()
-    return dataset.spark.sql(query)
+    versions = dataset.current_versions()
+    tables = {name: dataset.read_version(v) for name, (v, _) in versions.items()
+              if not name.startswith("_")}
+    return run_sql(dataset.spark, tables, query)
