@@ -68,6 +68,7 @@ CASES = [
     ("load_dataset", jobs.load_dataset, loading.LOAD_DATASET_SQL),
     ("quarantine_records", jobs.quarantine_records, records.QUARANTINE_RECORDS_SQL),
     ("schema_drift", jobs.schema_drift, records.SCHEMA_DRIFT_SQL),
+    ("infer_types", jobs.infer_types, records.INFER_TYPES_SQL),
     ("merge_changes", jobs.merge_changes, loading.MERGE_CHANGES_SQL),
     ("sku_sales_refresh", jobs.sku_sales_refresh, loading.SKU_SALES_REFRESH_SQL),
 ]

@@ -287,8 +287,31 @@ SELECT endpoint, field, count(*) AS records FROM keys
 WHERE NOT EXISTS (SELECT 1 FROM doc WHERE doc.endpoint = keys.endpoint
                                       AND doc.field = keys.field)
 GROUP BY endpoint, field"""
-    return quarantine, drift
-
-
-# Check SQL (DuckDB) for the quarantine and for undocumented fields.
-QUARANTINE_RECORDS_SQL, SCHEMA_DRIFT_SQL = _duck_sql()
+    types = "WITH " + PAGE_WINDOWS_CTE + "," + elements + f""",
+objs AS (SELECT endpoint, rec FROM recs WHERE json_type(rec) = 'OBJECT'),
+totals AS (SELECT endpoint, count(*) AS n FROM objs GROUP BY endpoint),
+vals AS (SELECT endpoint, field,
+                json_type(rec, '$."' || field || '"') AS k,
+                rec ->> ('$."' || field || '"') AS txt
+         FROM (SELECT endpoint, rec, unnest(json_keys(rec)) AS field FROM objs)),
+f AS (SELECT endpoint, field,
+             count(*) FILTER (WHERE k <> 'NULL') AS nonnull,
+             bool_and(k IN ('BOOLEAN', 'NULL')) AS b,
+             bool_and(k IN ('BIGINT', 'UBIGINT', 'NULL')) AS i,
+             bool_and(k IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'NULL')) AS d,
+             bool_and(k = 'NULL' OR (k = 'VARCHAR' AND regexp_full_match(txt, '{_ISO}')
+                      AND try_cast(replace(txt, ' ', 'T') AS TIMESTAMPTZ) IS NOT NULL)) AS t,
+             bool_and(k IN ('OBJECT', 'NULL')) AS o,
+             bool_and(k IN ('ARRAY', 'NULL')) AS a
+      FROM vals GROUP BY endpoint, field)
+SELECT f.endpoint, f.field,
+       CASE WHEN nonnull = 0 THEN 'string' WHEN b THEN 'boolean' WHEN i THEN 'bigint'
+            WHEN d THEN 'double' WHEN t THEN 'timestamp' WHEN o THEN 'struct'
+            WHEN a THEN 'array' ELSE 'string' END AS type,
+       nonnull < totals.n AS nullable
+FROM f JOIN totals USING (endpoint)"""
+    return quarantine, drift, types
+
+
+# Check SQL (DuckDB) for the quarantine, undocumented fields and inferred types.
+QUARANTINE_RECORDS_SQL, SCHEMA_DRIFT_SQL, INFER_TYPES_SQL = _duck_sql()
