@@ -19,31 +19,50 @@ WEEK_SECONDS = 7 * 24 * 3600
 
 
 def itemless_orders(orders: DataFrame, items: DataFrame) -> DataFrame:
-    """Current orders that no current order line points to."""
-    referenced = items.select(F.col("order_id").alias("id")).where(F.col("id").isNotNull())
+    """Current orders that no current order line points to.
+
+    Lines are reduced to distinct order ids first, so an order with very
+    many lines does not put them all in one task of the anti-join.
+    """
+    referenced = items.where(F.col("order_id").isNotNull()) \
+        .select(F.col("order_id").alias("id")).distinct()
     return orders.join(referenced, "id", "left_anti").select(
         F.col("id").alias("order_id"), "ordered_at", "order_total")
 
 
 def orphan_items(items: DataFrame, orders: DataFrame) -> DataFrame:
-    """Current order lines whose order is null or not a current order."""
+    """Current order lines whose order is null or not a current order.
+
+    Lines without an order id cannot match and skip the join, so a large
+    share of them never gathers in one join partition.
+    """
     known = orders.select(F.col("id").alias("order_id"))
-    return items.join(known, "order_id", "left_anti").select(
-        F.col("id").alias("item_id"), "order_id", "sku", "_load_id")
+    cols = [F.col("id").alias("item_id"), "order_id", "sku", "_load_id"]
+    unmatched = items.where(F.col("order_id").isNotNull()).join(known, "order_id", "left_anti")
+    return unmatched.select(*cols).unionByName(
+        items.where(F.col("order_id").isNull()).select(*cols))
+
+
+def _missing(orders: DataFrame, ref: str, known: DataFrame, flag: str) -> DataFrame:
+    """Orders whose non-null ``ref`` is not among ``known`` ids, flagged."""
+    ids = known.select(F.col("id").alias(ref))
+    return orders.where(F.col(ref).isNotNull()).join(ids, ref, "left_anti") \
+        .select(F.col("id").alias("order_id"), "customer_id", "store_id",
+                F.lit(True).alias(flag))
 
 
 def orphan_orders(orders: DataFrame, customers: DataFrame, stores: DataFrame) -> DataFrame:
-    """Current orders whose customer or store is not a current one."""
-    c = customers.select(F.col("id").alias("customer_id"), F.lit(True).alias("_has_customer"))
-    s = stores.select(F.col("id").alias("store_id"), F.lit(True).alias("_has_store"))
-    o = orders.select(F.col("id").alias("order_id"), "customer_id", "store_id") \
-        .join(c, "customer_id", "left").join(s, "store_id", "left")
-    missing_customer = F.col("customer_id").isNotNull() & F.col("_has_customer").isNull()
-    missing_store = F.col("store_id").isNotNull() & F.col("_has_store").isNull()
-    return o.select("order_id", "customer_id", "store_id",
-                    missing_customer.alias("missing_customer"),
-                    missing_store.alias("missing_store")) \
-        .where(F.col("missing_customer") | F.col("missing_store"))
+    """Current orders whose customer or store is not a current one.
+
+    Null references are not orphans and skip the joins. The two orphan
+    sets are small and are combined by order id.
+    """
+    mc = _missing(orders, "customer_id", customers, "missing_customer")
+    ms = _missing(orders, "store_id", stores, "missing_store")
+    both = mc.join(ms, ["order_id", "customer_id", "store_id"], "full_outer")
+    return both.select("order_id", "customer_id", "store_id",
+                       F.coalesce("missing_customer", F.lit(False)).alias("missing_customer"),
+                       F.coalesce("missing_store", F.lit(False)).alias("missing_store"))
 
 
 def late_arrivals(raw_orders: DataFrame, threshold_seconds: int = WEEK_SECONDS) -> DataFrame:
