@@ -16,13 +16,13 @@ MB = 1024 * 1024
 
 
 def shuffle_partitions(input_bytes: int, target_bytes: int = 256 * MB,
-                       minimum: int = 8) -> int:
+                       minimum: int = 8, maximum: int = 100_000) -> int:
     """A starting shuffle partition count for ``input_bytes`` of input.
 
     Adaptive execution coalesces partitions that turn out small, so this
-    errs on the large side.
+    errs on the large side; the cap keeps map-output bookkeeping bounded.
     """
-    return max(minimum, -(-input_bytes // target_bytes))
+    return min(maximum, max(minimum, -(-input_bytes // target_bytes)))
 
 
 def settings(input_bytes: int | None = None) -> dict[str, str]:
