@@ -37,10 +37,14 @@ _CATALOG_SCHEMA = ("table_name string, version string, committed_at timestamp, "
 def shared_root(spark: SparkSession) -> str:
     """The shared folder for written tables: the session's checkpoint folder.
 
-    Reads ``spark.checkpoint.dir`` from the session. A cluster names a
-    folder every executor can reach; tests set their own.
+    Reads ``spark.checkpoint.dir`` from the session (or the folder the
+    context checkpoints into). A cluster names a folder every executor can
+    reach; tests set their own.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
+    if not root:
+        context_dir = spark.sparkContext.getCheckpointDir()
+        root = context_dir.rsplit("/", 1)[0] if context_dir else None
     if not root:
         raise ValueError("spark.checkpoint.dir is not set: name a shared folder for "
                          "checkpoints and written tables")
