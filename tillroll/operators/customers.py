@@ -56,8 +56,9 @@ def customer_segments(patterns: DataFrame) -> DataFrame:
     buyers' total ``S`` and count ``K`` (scalar subqueries, no rounding).
     """
     buyers = patterns.where(F.col("order_count") > 0)
-    total = buyers.select(F.sum("total_spent")).scalar()
-    count = buyers.select(F.count(F.lit(1))).scalar()
+    spend = buyers.select(F.struct(F.sum("total_spent").alias("s"),
+                                   F.count(F.lit(1)).alias("k"))).scalar()
+    total, count = spend.getField("s"), spend.getField("k")
     n = F.col("order_count")
     segment = (F.when(n == 0, "inactive").when(n == 1, "one_time")
                .when(F.col("total_spent") * count >= total, "high_value")

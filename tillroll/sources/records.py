@@ -142,7 +142,8 @@ def schema_drift(pages: DataFrame) -> DataFrame:
         [(ep, name) for ep, fields in RECORD_FIELDS.items() for name, _ in fields],
         "endpoint string, field string")
     f = _fields(object_records(pages))
-    return f.join(documented, ["endpoint", "field"], "left_anti") \
+    # The documented list is a fixed constant of a few rows.
+    return f.join(F.broadcast(documented), ["endpoint", "field"], "left_anti") \
         .groupBy("endpoint", "field").agg(F.count(F.lit(1)).alias("records"))
 
 
