@@ -130,3 +130,20 @@ def test_normalize_nested_keeps_latest_record_only(spark):
     pt = page_table(spark, [("orders", 1, "ok", older), ("orders", 2, "ok", newer)])
     got = sorted(tuple(r) for r in R.normalize_nested(pt).collect())
     assert got == [("orders", "O1", "lines", 0, '{"sku":"A"}'), ("orders", "O1", "lines", 1, "B")]
+
+
+def test_normalize_typed_records(spark):
+    from tillroll.functions.nesting import normalize_nested as split
+    # A made-up order with a nested ship-to and two lines.
+    df = spark.createDataFrame(
+        [("O1", ("X", ("1", "2")), [("A", 1), ("B", 2)]), ("O2", None, [])],
+        "id string, ship struct<city:string, geo:struct<lat:string, lon:string>>, "
+        "lines array<struct<sku:string, qty:int>>")
+    tables = split(df, "orders")
+    assert sorted(tables) == ["orders", "orders__lines"]
+    assert tables["orders"].columns == ["id", "ship__city", "ship__geo__lat", "ship__geo__lon"]
+    assert sorted(tuple(r) for r in tables["orders"].collect()) == [
+        ("O1", "X", "1", "2"), ("O2", None, None, None)]
+    assert sorted(tuple(r) for r in tables["orders__lines"].collect()) == [
+        ("O1", 0, "A", 1), ("O1", 1, "B", 2)]
+    assert tables["orders__lines"].columns == ["orders_id", "_pos", "value__sku", "value__qty"]
