@@ -1,7 +1,9 @@
 """Parallel scan of a paginated JSON endpoint into a page table.
 
-``spark.read.format("shop_api")`` fetches an inclusive page range of one
-endpoint. The driver only plans page ranges; each input partition fetches
+``spark.read.format("shop_api")`` fetches inclusive page ranges of one or
+more endpoints (option ``ranges``: JSON ``{"orders": [1, 60], ...}``, or
+``endpoint``, ``start_page`` and ``end_page`` for one). The driver only
+plans page ranges; each input partition fetches
 its pages on an executor and yields page rows
 (``endpoint, page, status, body, error, _load_id, fetched_at``). The number
 of partitions caps the concurrency against the API.
@@ -22,6 +24,7 @@ by value, so executors need no copy of the package.
 from __future__ import annotations
 
 import datetime as _dt
+import json
 import os
 import sys
 import urllib.error
@@ -38,7 +41,8 @@ PAGE_TABLE_DDL = ("endpoint string, page int, status string, body string, error
 class PageRange(InputPartition):
     """Pages ``first`` to ``last`` (inclusive) of one endpoint."""
 
-    def __init__(self, first: int, last: int):
+    def __init__(self, endpoint: str, first: int, last: int):
+        self.endpoint = endpoint
         self.first = first
         self.last = last
 
@@ -71,10 +75,13 @@ def fetch_page(base_url: str, path: str, endpoint: str, page: int, page_size: in
 class ShopApiReader(DataSourceReader):
     def __init__(self, options: dict[str, str]):
         self.base_url = options["base_url"]
-        self.endpoint = options["endpoint"]
-        self.path = options.get("path", "/" + self.endpoint)
-        self.first = int(options.get("start_page", "1"))
-        self.last = int(options["end_page"])
+        if "ranges" in options:
+            self.ranges = {ep: (int(a), int(b))
+                           for ep, (a, b) in json.loads(options["ranges"]).items()}
+        else:
+            self.ranges = {options["endpoint"]: (int(options.get("start_page", "1")),
+                                                 int(options["end_page"]))}
+        self.paths = json.loads(options.get("paths", "{}"))
         self.page_size = int(options.get("page_size", "100"))
         self.timeout = float(options.get("timeout", "10"))
         self.per_partition = int(options.get("pages_per_partition", "4"))
@@ -82,15 +89,18 @@ class ShopApiReader(DataSourceReader):
 
     def partitions(self):
         step = max(1, self.per_partition)
-        return [PageRange(p, min(p + step - 1, self.last))
-                for p in range(self.first, self.last + 1, step)]
+        return [PageRange(ep, p, min(p + step - 1, last))
+                for ep, (first, last) in sorted(self.ranges.items())
+                for p in range(first, last + 1, step)]
 
     def read(self, partition: PageRange):
+        ep = partition.endpoint
+        path = self.paths.get(ep, "/" + ep)
         for page in range(partition.first, partition.last + 1):
-            status, body, error = fetch_page(self.base_url, self.path, self.endpoint, page,
-                                             self.page_size, self.timeout)
+            status, body, error = fetch_page(self.base_url, path, ep, page, self.page_size,
+                                             self.timeout)
             fetched = _dt.datetime.now(_dt.timezone.utc)
-            yield (self.endpoint, page, status, body, error, self.load_id, fetched)
+            yield (ep, page, status, body, error, self.load_id, fetched)
 
 
 class ShopApiDataSource(DataSource):

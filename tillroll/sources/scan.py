@@ -1,15 +1,17 @@
-"""Scanning a paginated endpoint in waves, with the end-of-data rule.
+"""Scanning paginated endpoints in waves, with the end-of-data rule.
 
 Spark plans input partitions up front, but the number of pages is unknown.
-The scan therefore fetches waves of pages, lands each wave in the dataset
-before looking at it (recomputing a wave would call the API again and could
-see different data), and applies the end-of-data rule to everything landed
-so far: it stops once three consecutive 20-page windows came back without
-records, or at the page cap.
+The scan therefore fetches waves of pages, for every endpoint still open in
+one read, lands each wave in the dataset before looking at it (recomputing
+a wave would call the API again and could see different data), and applies
+the end-of-data rule to everything landed so far: an endpoint stops once
+three consecutive 20-page windows came back without records, or at its page
+cap. Waves double in size, so a long endpoint needs few rounds.
 """
 
 from __future__ import annotations
 
+import json
 import time
 from functools import reduce
 
@@ -18,8 +20,7 @@ from pyspark.sql import functions as F
 
 from tillroll.plans.dataset import Dataset
 from tillroll.sources.http import ShopApiDataSource
-from tillroll.sources.pages import PATIENCE, WINDOW_PAGES, cutoff_pages, decode_pages, \
-    latest_fetches
+from tillroll.sources.pages import PATIENCE, WINDOW_PAGES, cutoff_pages
 
 DEFAULT_MAX_PAGES = 100
 MAX_WAVE_WINDOWS = 50
@@ -30,47 +31,84 @@ def register(spark: SparkSession) -> None:
     spark.dataSource.register(ShopApiDataSource)
 
 
-def _shifted_cutoff(pages: DataFrame, start_page: int, window: int, patience: int) -> int:
-    """The last page the rule scans, for pages counted from ``start_page``."""
-    shifted = pages.withColumn("page", F.col("page") - start_page + 1)
-    cut = cutoff_pages(decode_pages(latest_fetches(shifted)), window, patience)
-    row = cut.select(F.max("last_page")).first()
-    return int(row[0]) + start_page - 1
+def _page_sizes(wave: DataFrame) -> DataFrame:
+    """Per fetched page, the number of records when its body is a JSON array."""
+    return wave.select("endpoint", "_load_id", "page",
+                       F.json_array_length("body").alias("n"))
 
 
-def paged_scan(spark: SparkSession, base_url: str, endpoint: str, landing: Dataset,
-               start_page: int = 1, max_pages: int | None = None, page_size: int = 100,
-               timeout: float = 10, load_id: int | None = None,
-               pages_per_partition: int = 4, window: int = WINDOW_PAGES,
-               patience: int = PATIENCE) -> DataFrame:
-    """Fetch the pages of one endpoint in parallel into a page table.
+def _last_pages(sizes: DataFrame, starts: dict[str, int], window: int,
+                patience: int) -> dict[str, int]:
+    """The last page the rule scans per endpoint, pages counted from each start."""
+    start = F.create_map(*[x for ep, p in starts.items() for x in (F.lit(ep), F.lit(p))])
+    offset = start[F.col("endpoint")] - 1
+    shifted = sizes.withColumn("page", F.col("page") - offset)
+    cut = cutoff_pages(shifted, window, patience)
+    # One row per endpoint of this scan.
+    return {r["endpoint"]: int(r["last_page"]) + starts[r["endpoint"]] - 1
+            for r in cut.collect()}
 
-    Pages run from ``start_page`` to the end-of-data cutoff or to
-    ``max_pages`` (the last page number; 0 or None means 100). Every fetched
-    page is kept in the returned table, which is written to ``landing`` as
-    ``pages_<endpoint>``; pages past the cutoff are dropped.
+
+def paged_scan_all(spark: SparkSession, base_url: str, endpoints: dict[str, int | None],
+                   landing: Dataset, start_page: int = 1, page_size: int = 100,
+                   timeout: float = 10, load_id: int | None = None,
+                   pages_per_partition: int = 10, window: int = WINDOW_PAGES,
+                   patience: int = PATIENCE, paths: dict[str, str] | None = None
+                   ) -> DataFrame:
+    """Fetch several paginated endpoints in parallel into one page table.
+
+    ``endpoints`` maps each endpoint to its page cap (the last page number;
+    0 or None means 100). Pages past each endpoint's cutoff are dropped;
+    the result is written to ``landing`` as ``pages`` and returned.
     """
     register(spark)
-    cap = max_pages or DEFAULT_MAX_PAGES
+    caps = {ep: (cap or DEFAULT_MAX_PAGES) for ep, cap in endpoints.items()}
+    starts = {ep: start_page for ep in caps}
     load_id = load_id if load_id is not None else int(time.time())
+    next_page = dict(starts)
+    last_page = dict(caps)
+    open_eps = {ep for ep in caps if start_page <= caps[ep]}
     wave_windows = patience
-    first = start_page
     landed: list[DataFrame] = []
-    last_page = cap
-    while first <= cap:
-        end = min(first + wave_windows * window - 1, cap)
-        wave = (spark.read.format("shop_api")
-                .option("base_url", base_url).option("endpoint", endpoint)
-                .option("start_page", first).option("end_page", end)
+    sizes: list[DataFrame] = []
+    while open_eps:
+        ranges = {ep: [next_page[ep], min(next_page[ep] + wave_windows * window - 1, caps[ep])]
+                  for ep in sorted(open_eps)}
+        wave = (spark.read.format("shop_api").option("base_url", base_url)
+                .option("ranges", json.dumps(ranges)).option("paths", json.dumps(paths or {}))
                 .option("page_size", page_size).option("timeout", timeout)
                 .option("pages_per_partition", pages_per_partition)
                 .option("load_id", load_id).load())
-        landed.append(landing.read_version(landing.stage(wave, f"_wave_{endpoint}")))
-        so_far = reduce(DataFrame.unionByName, landed)
-        last_page = min(_shifted_cutoff(so_far, start_page, window, patience), cap)
-        if last_page < end or end >= cap:
-            break
-        first = end + 1
+        landed.append(landing.read_version(landing.stage(wave, "_wave")))
+        # The rule only needs each page's record count: a small summary per wave.
+        sizes.append(landing.read_version(
+            landing.stage(_page_sizes(landed[-1]).coalesce(1), "_wave_sizes")))
+        so_far = reduce(DataFrame.unionByName, sizes).where(F.col("endpoint").isin(*open_eps))
+        cut = _last_pages(so_far, {ep: starts[ep] for ep in open_eps}, window, patience)
+        for ep in list(open_eps):
+            end = ranges[ep][1]
+            last_page[ep] = min(cut.get(ep, end), caps[ep])
+            if last_page[ep] < end or end >= caps[ep]:
+                open_eps.discard(ep)
+            else:
+                next_page[ep] = end + 1
         wave_windows = min(wave_windows * 2, MAX_WAVE_WINDOWS)
-    pages = reduce(DataFrame.unionByName, landed).where(F.col("page") <= last_page)
-    return landing.write(pages, f"pages_{endpoint}")
+    bound = F.create_map(*[x for ep, p in last_page.items() for x in (F.lit(ep), F.lit(p))])
+    pages = reduce(DataFrame.unionByName, landed).where(F.col("page") <= bound[F.col("endpoint")])
+    return landing.write(pages, "pages")
+
+
+def paged_scan(spark: SparkSession, base_url: str, endpoint: str, landing: Dataset,
+               start_page: int = 1, max_pages: int | None = None, page_size: int = 100,
+               timeout: float = 10, load_id: int | None = None,
+               pages_per_partition: int = 10, window: int = WINDOW_PAGES,
+               patience: int = PATIENCE) -> DataFrame:
+    """Fetch the pages of one endpoint in parallel into a page table.
+
+    Pages run from ``start_page`` to the end-of-data cutoff or to
+    ``max_pages`` (the last page number; 0 or None means 100).
+    """
+    return paged_scan_all(spark, base_url, {endpoint: max_pages}, landing,
+                          start_page=start_page, page_size=page_size, timeout=timeout,
+                          load_id=load_id, pages_per_partition=pages_per_partition,
+                          window=window, patience=patience)
