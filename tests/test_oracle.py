@@ -69,6 +69,10 @@ CASES = [
     ("quarantine_records", jobs.quarantine_records, records.QUARANTINE_RECORDS_SQL),
     ("schema_drift", jobs.schema_drift, records.SCHEMA_DRIFT_SQL),
     ("infer_types", jobs.infer_types, records.INFER_TYPES_SQL),
+    ("incremental_load_orders", jobs.incremental_load_orders,
+     loading.INCREMENTAL_LOAD_ORDERS_SQL),
+    ("incremental_load_items", jobs.incremental_load_items, loading.INCREMENTAL_LOAD_ITEMS_SQL),
+    ("stream_sku_units", jobs.stream_sku_units, loading.STREAM_SKU_UNITS_SQL),
     ("merge_changes", jobs.merge_changes, loading.MERGE_CHANGES_SQL),
     ("sku_sales_refresh", jobs.sku_sales_refresh, loading.SKU_SALES_REFRESH_SQL),
 ]

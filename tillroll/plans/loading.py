@@ -228,7 +228,7 @@ recs AS (SELECT endpoint, _load_id, page AS _page,
                 CAST(generate_subscripts(l, 1) - 1 AS INTEGER) AS _pos, unnest(l) AS rec
          FROM (SELECT a.*, CAST(json_extract(a.body, '$[*]') AS JSON[]) AS l
                FROM arr a JOIN cut c USING (endpoint, _load_id)
-               WHERE a.n > 0 AND a.page <= c.last_page)),
+               WHERE a.n > 0 AND (a.page <= c.last_page OR NOT {cutoff}))),
 objs AS (SELECT * FROM recs WHERE json_type(rec) = 'OBJECT'
                                 AND json_type(rec, '$.id') = 'VARCHAR')"""
 
@@ -262,7 +262,7 @@ _DUCK_LANDED_EXTRA = {
 }
 
 
-def _duck_load_sql(endpoint: str, refresh: bool = False) -> str:
+def _duck_load_sql(endpoint: str, refresh: bool = False, cutoff: bool = True) -> str:
     cols = merged_columns(endpoint)
     fields, valid = _DUCK_INCOMING[endpoint]
     landed_cols = [c for c in cols if c not in dict(EXTRA_COLUMNS.get(endpoint, []))]
@@ -273,7 +273,8 @@ def _duck_load_sql(endpoint: str, refresh: bool = False) -> str:
                 f"WHERE endpoint = '{endpoint}' AND {valid}")
     body = incoming if refresh else f"{landed} UNION ALL BY NAME {incoming}"
     from tillroll.sources.pages import PAGE_WINDOWS_CTE
-    return ("WITH " + PAGE_WINDOWS_CTE + "," + _DUCK_RECORDS_CTE + f""",
+    records = _DUCK_RECORDS_CTE.replace("{cutoff}", "true" if cutoff else "false")
+    return ("WITH " + PAGE_WINDOWS_CTE + "," + records + f""",
 merged AS ({body})
 SELECT {', '.join(cols)} FROM merged QUALIFY row_number() OVER (
     PARTITION BY id ORDER BY _load_id DESC, _page DESC, _pos DESC) = 1""")
@@ -326,3 +327,11 @@ SELECT sku, count(*) AS total_sales, count(DISTINCT customer_id) AS unique_custo
        count(DISTINCT store_id) AS stores_sold_in,
        CAST(sum(amount) AS DECIMAL(20,2)) AS total_revenue
 FROM lines GROUP BY sku"""
+
+
+# Check SQL (DuckDB) for the streamed loads: every page counts (no cutoff).
+INCREMENTAL_LOAD_ORDERS_SQL = _duck_load_sql("orders", cutoff=False)
+INCREMENTAL_LOAD_ITEMS_SQL = _duck_load_sql("items", cutoff=False)
+STREAM_SKU_UNITS_SQL = (
+    "SELECT sku, count(*) AS units FROM ("
+    + _duck_load_sql("items", refresh=True, cutoff=False) + ") GROUP BY sku")
