@@ -113,3 +113,17 @@ def test_failed_fetch_is_kept_as_failed(spark, scratch):
     pt = paged_scan(spark, "http://127.0.0.1:9", "orders", ds, max_pages=2, load_id=1,
                     timeout=1)
     assert {r["status"] for r in pt.collect()} == {"failed"}
+
+
+def test_reorder_plan_matches_brute_force(spark):
+    # Made-up forecast and supplies: a SKU with two supplies, one without a forecast,
+    # one supply without a cost.
+    forecast = spark.createDataFrame([("A", 3.5), ("B", 1.0)], "sku string, forecast_units double")
+    supplies = spark.createDataFrame(
+        [("s1", "flour", "A", "$0.50"), ("s2", "cup", "A", "$1,000.10"), ("s3", "lid", "C", "$0.05"),
+         ("s4", "napkin", "B", None)], "id string, name string, sku string, cost string")
+    week = F.lit("2026-07-06").cast("date")
+    got = {r["supply_id"]: (r["forecast_units"], r["planned_cost"])
+           for r in models.supply_reorder_plan(forecast, supplies, week).collect()}
+    assert got == {"s1": (3.5, 1.75), "s2": (3.5, round(3.5 * 1000.10, 2)), "s3": (0.0, 0.0),
+                   "s4": (1.0, None)}

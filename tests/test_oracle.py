@@ -37,6 +37,7 @@ CASES = [
     ("order_size_distribution", jobs.order_size_distribution,
      stores.ORDER_SIZE_DISTRIBUTION_SQL),
     ("store_best_sellers", jobs.store_best_sellers, stores.STORE_BEST_SELLERS_SQL),
+    ("refunds_by_store", jobs.refunds_by_store, stores.REFUNDS_BY_STORE_SQL),
     ("customer_patterns", jobs.customer_patterns, customers.CUSTOMER_PATTERNS_SQL),
     ("customer_segments", jobs.customer_segments, customers.CUSTOMER_SEGMENTS_SQL),
     ("top_customers", jobs.top_customers, customers.TOP_CUSTOMERS_SQL),

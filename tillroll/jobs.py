@@ -175,6 +175,11 @@ def store_best_sellers(spark: SparkSession, data_dir: str) -> DataFrame:
     return stores.store_best_sellers(_lines(Landed(spark, data_dir)))
 
 
+def refunds_by_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per store and month: orders, refunds and the amount refunded."""
+    return stores.refunds_by_store(Landed(spark, data_dir).orders())
+
+
 def order_size_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many orders have one, two, three or more lines."""
     return stores.order_size_distribution(_lines(Landed(spark, data_dir)))
@@ -541,3 +546,12 @@ def sku_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = _lines(Landed(spark, data_dir))
     return models.demand_forecast(models.weekly_units(lines),
                                   as_of=models.last_complete_week(lines))
+
+
+def supply_reorder_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per supply: next week's forecast units of its SKU and their planned cost."""
+    shop = Landed(spark, data_dir)
+    lines = _lines(shop)
+    last = models.last_complete_week(lines)
+    forecast = models.demand_forecast(models.weekly_units(lines), as_of=last)
+    return models.supply_reorder_plan(forecast, shop.supplies(), F.date_add(last, 7))

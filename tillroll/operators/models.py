@@ -108,3 +108,24 @@ def demand_forecast(weekly: DataFrame, weeks: int = 8, decay: float = 0.5,
         F.coalesce(F.col("_last"), F.lit(0)).cast("long").alias("last_week_units"),
         (F.coalesce(F.col("_recent"), F.lit(0)) / weeks).cast("double")
         .alias("avg_weekly_units"))
+
+
+def supply_reorder_plan(forecast: DataFrame, supplies: DataFrame, week) -> DataFrame:
+    """Per current supply: next week's forecast units of its SKU and their cost.
+
+    Each unit of a SKU uses each of its supplies, so every supply of a SKU
+    gets the SKU's whole forecast (as in the supply report). Supplies of
+    SKUs without sales history get 0 units; ``planned_cost`` is null when
+    the cost is unknown. ``week`` is the forecast week (a date column).
+    """
+    from tillroll.functions.money import parse_money
+
+    f = forecast.select("sku", "forecast_units")
+    s = supplies.select(F.col("id").alias("supply_id"), F.col("name").alias("supply_name"),
+                        "sku", parse_money("cost").alias("unit_cost"))
+    j = s.join(f, "sku", "left")
+    units = F.coalesce(F.col("forecast_units"), F.lit(0.0))
+    return j.select(
+        "supply_id", "supply_name", "sku", week.alias("forecast_week"),
+        units.alias("forecast_units"), "unit_cost",
+        F.round(units * F.col("unit_cost").cast("double"), 2).alias("planned_cost"))

@@ -103,6 +103,25 @@ def store_best_sellers(lines: DataFrame) -> DataFrame:
         percent_of_counts("units", "store_units").alias("share_pct"))
 
 
+def refunds_by_store(orders: DataFrame) -> DataFrame:
+    """Per store and UTC month: orders, refunds (negative totals) and amount refunded.
+
+    Orders need a store, a time and a total. ``refunded`` is the sum of the
+    refunds' absolute amounts; ``refund_rate`` is refunds over orders.
+    """
+    o = orders.where(F.col("store_id").isNotNull() & F.col("ordered_at").isNotNull()
+                     & F.col("order_total").isNotNull()) \
+        .select("store_id", utc_month("ordered_at").alias("month"),
+                parse_money("order_total").alias("amount"))
+    refund = F.col("amount") < 0
+    agg = o.groupBy("store_id", "month").agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.count_if(refund).alias("refunds"),
+        F.coalesce(F.sum(F.when(refund, -F.col("amount"))), _zero())
+        .cast(DecimalType(20, 2)).alias("refunded"))
+    return agg.withColumn("refund_rate", (F.col("refunds") / F.col("orders")).cast("double"))
+
+
 def order_size_distribution(lines: DataFrame) -> DataFrame:
     """How many orders have one, two, three or more lines."""
     sizes = lines.groupBy("order_id").agg(F.count(F.lit(1)).alias("items_per_order"))
@@ -171,3 +190,13 @@ SELECT store_id, sku, units, CAST(store_units AS BIGINT) AS store_units,
        CAST(CAST((200 * 100 * CAST(units AS HUGEINT) + store_units) // (2 * store_units)
             AS DECIMAL(38,0)) * 0.01 AS DECIMAL(10,2)) AS share_pct
 FROM r WHERE rn = 1"""
+
+REFUNDS_BY_STORE_SQL = "WITH " + CURRENT_TABLES_SQL + """,
+o AS (SELECT store_id, strftime(timezone('UTC', ordered_at), '%Y-%m') AS month,
+             """ + _MONEY_SQL.format(c="order_total") + """ AS amount
+      FROM cur_orders
+      WHERE store_id IS NOT NULL AND ordered_at IS NOT NULL AND order_total IS NOT NULL)
+SELECT store_id, month, count(*) AS orders, count(*) FILTER (WHERE amount < 0) AS refunds,
+       CAST(COALESCE(sum(-amount) FILTER (WHERE amount < 0), 0) AS DECIMAL(20,2)) AS refunded,
+       count(*) FILTER (WHERE amount < 0) / count(*) AS refund_rate
+FROM o GROUP BY store_id, month"""
