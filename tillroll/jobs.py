@@ -441,18 +441,17 @@ def load_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- streams -------------------------------------------------------------------------
 
-def _stream_state(spark: SparkSession, data_dir: str, prefix: str) -> tuple[Dataset, str]:
-    """The dataset and checkpoint folder of one stream over ``data_dir``'s pages."""
-    root = shared_root(spark)
+def _stream_state(spark: SparkSession, data_dir: str, prefix: str) -> Dataset:
+    """The dataset holding one stream's state over ``data_dir``'s pages."""
     name = incremental.state_name(prefix, data_dir.rstrip("/"))
-    return Dataset(spark, root, name), f"{root}/{name}/_checkpoint"
+    return Dataset(spark, shared_root(spark), name)
 
 
 def _incremental(spark: SparkSession, data_dir: str, endpoint: str) -> DataFrame:
-    ds, checkpoint = _stream_state(spark, data_dir, f"incremental_{endpoint}")
+    ds = _stream_state(spark, data_dir, f"incremental_{endpoint}")
     stream = incremental.page_stream(spark, data_dir, "api_pages.parquet")
     return incremental.incremental_load(spark, stream, ds, endpoint,
-                                        Landed(spark, data_dir).raw(endpoint), checkpoint)
+                                        Landed(spark, data_dir).raw(endpoint))
 
 
 def incremental_load_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -467,9 +466,9 @@ def incremental_load_items(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_sku_units(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running units per SKU over item records arriving as a page stream."""
-    ds, checkpoint = _stream_state(spark, data_dir, "sku_units")
+    ds = _stream_state(spark, data_dir, "sku_units")
     stream = incremental.page_stream(spark, data_dir, "api_pages.parquet")
-    return incremental.running_sku_units(spark, stream, ds, checkpoint)
+    return incremental.running_sku_units(spark, stream, ds)
 
 
 # --- analysis jobs -------------------------------------------------------------------

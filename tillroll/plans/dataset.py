@@ -5,9 +5,10 @@ Layout under ``<root>/<name>/``:
 - ``<table>/v-<time>-<token>/``: one directory per written version of a
   table. A version is written once into a fresh directory and never
   modified, so readers of an older version are never disturbed.
-- ``_catalog/``: an append-only Parquet table with one row per committed
-  version: ``table_name, version, committed_at, batch_id``. The current
-  version of a table is its latest catalog row.
+- ``_versions/``: an append-only Parquet table with one row per committed
+  version: ``table_name, version, committed_us`` (commit time in
+  microseconds since the epoch, independent of any session time zone) and
+  ``batch_id``. The current version of a table is its latest row.
 
 Committing several tables appends all their catalog rows in one file, so a
 multi-table load switches every table at once or none. Spark's job commit
@@ -20,6 +21,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import logging
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,9 +30,9 @@ from pyspark.sql.utils import AnalysisException
 
 log = logging.getLogger(__name__)
 
-CATALOG = "_catalog"
+CATALOG = "_versions"
 MAX_RECORDS_PER_FILE = 10_000
-_CATALOG_SCHEMA = ("table_name string, version string, committed_at timestamp, "
+_CATALOG_SCHEMA = ("table_name string, version string, committed_us bigint, "
                    "batch_id bigint")
 
 
@@ -81,7 +83,7 @@ class Dataset:
 
     def commit(self, versions: dict[str, str], batch_id: int | None = None) -> None:
         """Make staged versions current, all in one catalog append."""
-        now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
+        now = time.time_ns() // 1000
         rows = [(t, v, now, batch_id) for t, v in versions.items()]
         self.spark.createDataFrame(rows, _CATALOG_SCHEMA).coalesce(1) \
             .write.mode("append").parquet(f"{self.path}/{CATALOG}")
@@ -121,7 +123,7 @@ class Dataset:
         """Table name to (current version, batch id); one small row per table."""
         cat = self.catalog()
         latest = cat.groupBy("table_name").agg(
-            F.max(F.struct("committed_at", "version", "batch_id")).alias("c"))
+            F.max(F.struct("committed_us", "version", "batch_id")).alias("c"))
         return {r["table_name"]: (r["c"]["version"], r["c"]["batch_id"])
                 for r in latest.collect()}
 
