@@ -96,22 +96,22 @@ def test_paged_scan_from_page_files(spark, scratch):
     with open(os.path.join(folder, "items", "5.json"), "w") as fh:
         fh.write("{cut off")
     ds = Dataset(spark, scratch, "landing")
-    pt = paged_scan(spark, "file://" + folder, "items", ds, load_id=7, max_pages=200)
+    pt = paged_scan(spark, "file://" + folder, "items", landing=ds, load_id=7, max_pages=200)
     assert pt.agg(F.max("page")).first()[0] == 140  # data on 61 moves the end to page 140
-    default_cap = paged_scan(spark, "file://" + folder, "items", ds, load_id=7)
+    default_cap = paged_scan(spark, "file://" + folder, "items", landing=ds, load_id=7)
     assert default_cap.agg(F.max("page")).first()[0] == 100
     audit = page_audit(pt).collect()[0]
     assert (audit["pages_ok"], audit["pages_failed"], audit["records"]) == (4, 1, 12)
-    capped = paged_scan(spark, "file://" + folder, "items", ds, start_page=2, max_pages=5,
-                        load_id=8)
+    capped = paged_scan(spark, "file://" + folder, "items", start_page=2, max_pages=5,
+                        landing=ds, load_id=8)
     assert sorted(r["page"] for r in capped.collect()) == [2, 3, 4, 5]
 
 
 def test_failed_fetch_is_kept_as_failed(spark, scratch):
     ds = Dataset(spark, scratch, "landing")
     # Nothing listens on this local port, so every fetch fails fast.
-    pt = paged_scan(spark, "http://127.0.0.1:9", "orders", ds, max_pages=2, load_id=1,
-                    timeout=1)
+    pt = paged_scan(spark, "http://127.0.0.1:9", "orders", max_pages=2, timeout=1, landing=ds,
+                    load_id=1)
     assert {r["status"] for r in pt.collect()} == {"failed"}
 
 

@@ -147,3 +147,25 @@ def test_normalize_typed_records(spark):
     assert sorted(tuple(r) for r in tables["orders__lines"].collect()) == [
         ("O1", 0, "A", 1), ("O1", 1, "B", 2)]
     assert tables["orders__lines"].columns == ["orders_id", "_pos", "value__sku", "value__qty"]
+
+
+def test_cutoff_from_a_later_start_page(spark):
+    pt = page_table(spark, data_pages({4, 5}, 100))
+    row = P.page_cutoff(pt, start_page=4).collect()[0]
+    assert (row["last_page"], row["records_kept"]) == (83, 2)
+
+
+def test_page_records_with_a_schema(spark):
+    body = json.dumps([{"id": "a", "qty": 2}, {"id": "b", "qty": "x"}])
+    recs = P.page_records(page_table(spark, [("items", 1, "ok", body)]), "id string, qty int")
+    got = sorted((r["record__id"], r["record__qty"]) for r in recs.collect())
+    assert got == [("a", 2), ("b", None)]
+
+
+def test_clean_money_columns(spark):
+    from decimal import Decimal
+
+    from tillroll.functions.money import clean_money
+    df = spark.createDataFrame([("$1,200.50", "-$5.00", "x")], "a string, b string, c string")
+    assert tuple(clean_money(df, ["a", "b"]).collect()[0]) == (
+        Decimal("1200.50"), Decimal("-5.00"), "x")

@@ -9,7 +9,7 @@ zero to two places as ``decimal(10,2)``.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
@@ -69,6 +69,12 @@ def parse_money(c: Column | str, strict: bool = True) -> Column:
     )
 
 
+def clean_money(df: DataFrame, columns: list[str], strict: bool = True) -> DataFrame:
+    """Convert money text columns of a table to ``decimal(10,2)`` in place."""
+    return df.select(*[parse_money(c, strict).alias(c) if c in columns else F.col(c)
+                       for c in df.columns])
+
+
 # Check SQL (DuckDB): current order totals as exact amounts.
 CLEAN_MONEY_SQL = """
 SELECT id, order_total,

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillroll.functions.lineage import latest_per_key
 
@@ -76,17 +77,31 @@ def exploded_records(decoded: DataFrame) -> DataFrame:
         F.posexplode("elements").alias("_pos", "value"))
 
 
-def page_records(pages: DataFrame) -> DataFrame:
+def page_records(pages: DataFrame, schema: StructType | str | None = None) -> DataFrame:
     """Fetched page bodies turned into one row per record, with lineage.
 
     Only each page's latest fetch counts; any JSON array body yields its
     elements, whatever the status. ``id`` is the element's id when it is a
-    JSON string, ``record`` the element as JSON text.
+    JSON string, ``record`` the element as JSON text. With a ``schema``,
+    the record's fields are added as typed columns (missing or mistyped
+    fields are null).
     """
     recs = exploded_records(decode_pages(latest_fetches(pages)))
-    return recs.select("endpoint", "_load_id", "_page", F.col("_pos").cast("int").alias("_pos"),
-                       text_field(F.col("value"), "id").alias("id"),
-                       F.to_json("value").alias("record"))
+    out = recs.select("endpoint", "_load_id", "_page", F.col("_pos").cast("int").alias("_pos"),
+                      text_field(F.col("value"), "id").alias("id"),
+                      F.to_json("value").alias("record"))
+    if schema is None:
+        return out
+    typed = F.from_json("record", schema, {"mode": "PERMISSIVE"}).alias("_typed")
+    return out.select("*", typed).select(
+        *out.columns, *[F.col(f"_typed.{f}").alias(f"record__{f}")
+                        for f in _field_names(schema)])
+
+
+def _field_names(schema: StructType | str) -> list[str]:
+    if isinstance(schema, str):
+        schema = StructType.fromDDL(schema)
+    return [f.name for f in schema.fields]
 
 
 def page_audit(pages: DataFrame) -> DataFrame:
@@ -139,8 +154,14 @@ def cutoff_pages(decoded: DataFrame, window: int = WINDOW_PAGES,
 
 
 def page_cutoff(pages: DataFrame, window: int = WINDOW_PAGES,
-                patience: int = PATIENCE) -> DataFrame:
-    """What the end-of-data rule keeps and drops per endpoint and run."""
+                patience: int = PATIENCE, start_page: int = 1) -> DataFrame:
+    """What the end-of-data rule keeps and drops per endpoint and run.
+
+    Windows are counted from ``start_page`` (pages before it are ignored).
+    """
+    if start_page != 1:
+        pages = pages.where(F.col("page") >= start_page) \
+            .withColumn("page", F.col("page") - (start_page - 1))
     d = decode_pages(latest_fetches(pages))
     cut = cutoff_pages(d, window, patience)
     j = d.join(cut, ["endpoint", "_load_id"])
@@ -150,8 +171,9 @@ def page_cutoff(pages: DataFrame, window: int = WINDOW_PAGES,
         F.count_if(kept).alias("pages_kept"),
         F.coalesce(F.sum(F.when(kept, n)), F.lit(0)).cast("long").alias("records_kept"),
         F.coalesce(F.sum(F.when(~kept, n)), F.lit(0)).cast("long").alias("records_dropped"),
-    ).select("endpoint", "_load_id", "last_page", "pages_kept", "records_kept",
-             "records_dropped")
+    ).select("endpoint", "_load_id",
+             (F.col("last_page") + (start_page - 1)).cast("int").alias("last_page"),
+             "pages_kept", "records_kept", "records_dropped")
 
 
 def kept_pages(pages: DataFrame, window: int = WINDOW_PAGES,

@@ -50,7 +50,7 @@ def _last_pages(sizes: DataFrame, starts: dict[str, int], window: int,
 
 
 def paged_scan_all(spark: SparkSession, base_url: str, endpoints: dict[str, int | None],
-                   landing: Dataset, start_page: int = 1, page_size: int = 100,
+                   landing: Dataset | None = None, start_page: int = 1, page_size: int = 100,
                    timeout: float = 10, load_id: int | None = None,
                    pages_per_partition: int = 10, window: int = WINDOW_PAGES,
                    patience: int = PATIENCE, paths: dict[str, str] | None = None
@@ -59,9 +59,11 @@ def paged_scan_all(spark: SparkSession, base_url: str, endpoints: dict[str, int
 
     ``endpoints`` maps each endpoint to its page cap (the last page number;
     0 or None means 100). Pages past each endpoint's cutoff are dropped;
-    the result is written to ``landing`` as ``pages`` and returned.
+    the result is written to ``landing`` (default: the ``landing`` dataset
+    under the shared folder) as ``pages`` and returned.
     """
     register(spark)
+    landing = landing or Dataset.open(spark, "landing")
     caps = {ep: (cap or DEFAULT_MAX_PAGES) for ep, cap in endpoints.items()}
     starts = {ep: start_page for ep in caps}
     load_id = load_id if load_id is not None else int(time.time())
@@ -98,9 +100,9 @@ def paged_scan_all(spark: SparkSession, base_url: str, endpoints: dict[str, int
     return landing.write(pages, "pages")
 
 
-def paged_scan(spark: SparkSession, base_url: str, endpoint: str, landing: Dataset,
-               start_page: int = 1, max_pages: int | None = None, page_size: int = 100,
-               timeout: float = 10, load_id: int | None = None,
+def paged_scan(spark: SparkSession, base_url: str, endpoint: str, start_page: int = 1,
+               max_pages: int | None = None, page_size: int = 100, timeout: float = 10,
+               landing: Dataset | None = None, load_id: int | None = None,
                pages_per_partition: int = 10, window: int = WINDOW_PAGES,
                patience: int = PATIENCE) -> DataFrame:
     """Fetch the pages of one endpoint in parallel into a page table.
