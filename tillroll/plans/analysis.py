@@ -45,8 +45,10 @@ def product_analysis(dataset: Dataset) -> Outcome:
     out = Outcome()
     items, orders = dataset.table("items"), dataset.table("orders")
     lines = sales.sales_lines(items, orders)
-    per_sku = sales.sku_sales(lines)
     try:
+        # Both the product and the category report start from the per-SKU
+        # aggregate: write it once rather than computing it twice.
+        per_sku = dataset.write(sales.sku_sales(lines), "sku_sales")
         margins = sales.product_margins(per_sku, dataset.table("supplies"))
         top = dataset.write(reports.top_products(margins), "top_products")
         out.tables["top_products"] = top
@@ -62,9 +64,8 @@ def product_analysis(dataset: Dataset) -> Outcome:
     except Exception as exc:  # the product report degrades to the SKU count
         log.error("product analysis failed, writing the SKU count instead: %s", exc)
         out.errors["top_products"] = str(exc)
-        out.tables.pop("top_products", None)
-        out.tables.pop("best_seller", None)
-        out.tables.pop("category_sales", None)
+        for name in ("sku_sales", "top_products", "best_seller", "category_sales"):
+            out.tables.pop(name, None)
         try:
             out.tables["top_skus"] = dataset.write(reports.top_skus(items), "top_skus")
         except Exception as fallback:  # reported alongside the first failure
@@ -120,6 +121,6 @@ def run_pipeline(landed: dict[str, DataFrame], pages, dataset: Dataset,
     written = {ep: counts[ep] for ep in ENDPOINTS}
     for outcome in (product, supply):
         for name, df in outcome.tables.items():
-            if name != "best_seller":
+            if name not in ("best_seller", "sku_sales"):
                 written[name] = df.count()
     return RunResult(written, stats, product, supply, time.monotonic() - start)
