@@ -110,3 +110,16 @@ def test_adhoc_sql_sees_plain_names_and_restores_views(spark):
     assert spark.table("orders").count() == 3
     assert out.collect()[0]["s"] == 3
     spark.catalog.dropTempView("orders")
+
+
+def test_scratch_versions_are_removed_after_use(spark, scratch, target):
+    import os
+
+    ds = Dataset(spark, scratch, "shop")
+    tmp = ds.stage(target, "_scratch_rows")
+    kept = ds.stage(target, "orders")
+    ds.commit({"orders": kept})
+    ds.discard_scratch()
+    assert not os.path.exists(f"{scratch}/shop/{tmp}")
+    assert os.path.exists(f"{scratch}/shop/{kept}")
+    assert _state(ds.table("orders")) == [("a", 1), ("b", 2)]

@@ -350,6 +350,7 @@ def _load_one(spark: SparkSession, data_dir: str, endpoint: str) -> DataFrame:
     merged = loading.load_endpoint(shop.raw(endpoint), fetch, endpoint)
     written = ds.write_all({endpoint: merged,
                             f"quarantine_{endpoint}": fetch.quarantine(endpoint)})
+    ds.discard_scratch()
     return written[endpoint]
 
 
@@ -429,7 +430,9 @@ def sku_sales_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     merged = ds.write_all({ep: loading.load_endpoint(shop.raw(ep), fetch, ep)
                            for ep in ("orders", "items")})
     per_sku = sales.sku_sales(sales.sales_lines(merged["items"], merged["orders"]))
-    return ds.write(per_sku, "sku_sales")
+    result = ds.write(per_sku, "sku_sales")
+    ds.discard_scratch()
+    return result
 
 
 def load_stats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,15 +14,19 @@ Committing several tables appends all their catalog rows in one file, so a
 multi-table load switches every table at once or none. Spark's job commit
 makes each version directory and each catalog file appear whole.
 
-Old versions are kept; removing them is left to the dataset's owner.
+Old versions of tables are kept; removing them is left to the dataset's
+owner. Scratch versions a job stages for itself (names starting with ``_``)
+are removed by the same job once it no longer needs them.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
 import logging
+import shutil
 import time
 import uuid
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -61,6 +65,7 @@ class Dataset:
         self.root = root.rstrip("/")
         self.name = name
         self.path = f"{self.root}/{name}"
+        self._scratch: set[str] = set()
 
     @classmethod
     def open(cls, spark: SparkSession, name: str, root: str | None = None) -> "Dataset":
@@ -77,6 +82,8 @@ class Dataset:
               max_records_per_file: int = MAX_RECORDS_PER_FILE) -> str:
         """Write ``df`` as a new, not yet current, version of ``table``."""
         version = self._new_version(table)
+        if table.startswith("_"):
+            self._scratch.add(version)
         df.write.option("maxRecordsPerFile", max_records_per_file) \
             .parquet(f"{self.path}/{version}")
         return version
@@ -107,6 +114,26 @@ class Dataset:
         self.commit(staged)
         return {t: self.read_version(v) for t, v in staged.items()}
 
+    def discard_scratch(self) -> None:
+        """Remove the scratch versions this object staged and never committed.
+
+        Only folders created by this object in this run are removed.
+        """
+        committed = {v for v, _ in self.current_versions().values()}
+        for version in sorted(self._scratch - committed):
+            self._remove(f"{self.path}/{version}")
+        self._scratch.clear()
+
+    def _remove(self, path: str) -> None:
+        parsed = urlparse(path)
+        if parsed.scheme in ("", "file"):
+            shutil.rmtree(parsed.path, ignore_errors=True)
+            return
+        jvm = self.spark.sparkContext._jvm
+        hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+        fs = hadoop_path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        fs.delete(hadoop_path, True)
+
     # --- reading ---------------------------------------------------------
 
     def read_version(self, version: str) -> DataFrame:

@@ -170,7 +170,9 @@ def load_dataset(landed: dict[str, DataFrame], pages: DataFrame, dataset: Datase
     for ep in ENDPOINTS:
         tables[ep] = full_refresh(fetch, ep) if refresh else load_endpoint(landed[ep], fetch, ep)
     tables["quarantine"] = fetch.quarantine()
-    return dataset.write_all(tables)
+    written = dataset.write_all(tables)
+    dataset.discard_scratch()
+    return written
 
 
 def merge_changes(landed: dict[str, DataFrame], fetch: FetchDecode) -> DataFrame:

@@ -97,7 +97,9 @@ def paged_scan_all(spark: SparkSession, base_url: str, endpoints: dict[str, int
         wave_windows = min(wave_windows * 2, MAX_WAVE_WINDOWS)
     bound = F.create_map(*[x for ep, p in last_page.items() for x in (F.lit(ep), F.lit(p))])
     pages = reduce(DataFrame.unionByName, landed).where(F.col("page") <= bound[F.col("endpoint")])
-    return landing.write(pages, "pages")
+    written = landing.write(pages, "pages")
+    landing.discard_scratch()
+    return written
 
 
 def paged_scan(spark: SparkSession, base_url: str, endpoint: str, start_page: int = 1,
