@@ -45,3 +45,14 @@ def test_no_sales_gives_a_warning(spark, scratch, sf0001):
     ds = _dataset(spark, scratch, sf0001, lambda o: o.limit(0))
     out = analysis.product_analysis(ds)
     assert out.warnings and out.tables["top_products"].count() == 0
+
+
+def test_full_run_reports_every_written_table(spark, sf0001):
+    from tillroll import jobs
+
+    got = {r["table_name"]: r["rows"] for r in jobs.full_run(spark, sf0001).collect()}
+    assert set(got) == {"orders", "customers", "items", "supplies", "stores", "top_products",
+                        "category_sales", "supply_chain"}
+    stats = {r["table_name"]: r["records"] for r in jobs.load_dataset(spark, sf0001).collect()}
+    assert all(got[t] == stats[t] for t in ("orders", "customers", "items", "supplies", "stores"))
+    assert 0 < got["top_products"] <= 20 and 0 < got["supply_chain"] <= 15
