@@ -45,11 +45,6 @@ def sf0001(data_root) -> str:
     return f"{data_root}/sf0.001"
 
 
-@pytest.fixture(scope="session")
-def odd_dir(data_root) -> str:
-    return f"{data_root}/odd"
-
-
 def duck_for(folder: str):
     con = duckdb.connect()
     con.sql("SET TimeZone='UTC'")

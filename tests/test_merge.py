@@ -123,3 +123,11 @@ def test_scratch_versions_are_removed_after_use(spark, scratch, target):
     assert not os.path.exists(f"{scratch}/shop/{tmp}")
     assert os.path.exists(f"{scratch}/shop/{kept}")
     assert _state(ds.table("orders")) == [("a", 1), ("b", 2)]
+
+
+def test_sql_over_a_reopened_dataset(spark, scratch, target):
+    from tillroll.plans.sql import dataset_sql
+
+    Dataset(spark, scratch, "shop").write(target, "orders")
+    out = dataset_sql(Dataset(spark, scratch, "shop"), "SELECT count(*) AS n FROM orders")
+    assert out.collect()[0]["n"] == 2

@@ -22,7 +22,6 @@ are removed by the same job once it no longer needs them.
 from __future__ import annotations
 
 import datetime as _dt
-import logging
 import shutil
 import time
 import uuid
@@ -32,8 +31,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-log = logging.getLogger(__name__)
-
 CATALOG = "_versions"
 MAX_RECORDS_PER_FILE = 10_000
 _CATALOG_SCHEMA = ("table_name string, version string, committed_us bigint, "

@@ -25,9 +25,6 @@ from tillroll.sources.pages import (
     text_field,
 )
 
-TIME_FIELDS = {"orders": "ordered_at", "stores": "opened_at"}
-MONEY_FIELDS = {"orders": "order_total", "supplies": "cost"}
-
 QUARANTINE_COLUMNS = ["endpoint", "_load_id", "_page", "_pos", "id", "reason"]
 
 
@@ -39,12 +36,6 @@ def _kind(v: Column) -> Column:
     return F.schema_of_variant(v)
 
 
-def _present(v: Column, name: str) -> Column:
-    """The field is present and not JSON null."""
-    f = _field(v, name)
-    return f.isNotNull() & ~F.coalesce(F.is_variant_null(f), F.lit(True))
-
-
 def as_text(v: Column, name: str) -> Column:
     """A field as text: strings as they are, other scalars as their JSON text."""
     f = _field(v, name)
