@@ -6,7 +6,8 @@ one read, lands each wave in the dataset before looking at it (recomputing
 a wave would call the API again and could see different data), and applies
 the end-of-data rule to everything landed so far: an endpoint stops once
 three consecutive 20-page windows came back without records, or at its page
-cap. Waves double in size, so a long endpoint needs few rounds.
+cap. Waves grow fourfold, so a long endpoint needs few rounds; at most one
+wave's worth of empty pages past the end is fetched.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ from tillroll.sources.pages import PATIENCE, WINDOW_PAGES, cutoff_pages
 
 DEFAULT_MAX_PAGES = 100
 MAX_WAVE_WINDOWS = 50
+WAVE_GROWTH = 4
 
 
 def register(spark: SparkSession) -> None:
@@ -31,12 +33,6 @@ def register(spark: SparkSession) -> None:
     spark.dataSource.register(ShopApiDataSource)
 
 
-def _page_sizes(wave: DataFrame) -> DataFrame:
-    """Per fetched page, the number of records when its body is a JSON array."""
-    return wave.select("endpoint", "_load_id", "page",
-                       F.json_array_length("body").alias("n"))
-
-
 def _last_pages(sizes: DataFrame, starts: dict[str, int], window: int,
                 patience: int) -> dict[str, int]:
     """The last page the rule scans per endpoint, pages counted from each start."""
@@ -81,10 +77,11 @@ def paged_scan_all(spark: SparkSession, base_url: str, endpoints: dict[str, int
                 .option("page_size", page_size).option("timeout", timeout)
                 .option("pages_per_partition", pages_per_partition)
                 .option("load_id", load_id).load())
-        landed.append(landing.read_version(landing.stage(wave, "_wave")))
-        # The rule only needs each page's record count: a small summary per wave.
-        sizes.append(landing.read_version(
-            landing.stage(_page_sizes(landed[-1]).coalesce(1), "_wave_sizes")))
+        # Each page's record count is kept with the landed wave: the rule
+        # reads only that column, never the bodies again.
+        sized = wave.withColumn("n", F.json_array_length("body"))
+        landed.append(landing.read_version(landing.stage(sized, "_wave")))
+        sizes.append(landed[-1].select("endpoint", "_load_id", "page", "n"))
         so_far = reduce(DataFrame.unionByName, sizes).where(F.col("endpoint").isin(*open_eps))
         cut = _last_pages(so_far, {ep: starts[ep] for ep in open_eps}, window, patience)
         for ep in list(open_eps):
@@ -94,9 +91,10 @@ def paged_scan_all(spark: SparkSession, base_url: str, endpoints: dict[str, int
                 open_eps.discard(ep)
             else:
                 next_page[ep] = end + 1
-        wave_windows = min(wave_windows * 2, MAX_WAVE_WINDOWS)
+        wave_windows = min(wave_windows * WAVE_GROWTH, MAX_WAVE_WINDOWS)
     bound = F.create_map(*[x for ep, p in last_page.items() for x in (F.lit(ep), F.lit(p))])
-    pages = reduce(DataFrame.unionByName, landed).where(F.col("page") <= bound[F.col("endpoint")])
+    pages = reduce(DataFrame.unionByName, landed).where(F.col("page") <= bound[F.col("endpoint")]) \
+        .drop("n")
     written = landing.write(pages, "pages")
     landing.discard_scratch()
     return written
