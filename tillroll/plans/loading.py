@@ -7,9 +7,9 @@ id the row with the greatest ``(_load_id, _page, _pos)`` wins, whole rows
 replacing whole rows. Rejected records go to a quarantine table with their
 reason.
 
-The merge is one grouped aggregate over the union of the landed rows and
-the incoming records, keyed by id, so copies and superseded versions
-collapse map-side before the shuffle.
+The merge is one latest-per-id selection over the union of the landed rows
+and the incoming records (a key-partitioned window with a partial step
+before the shuffle), so copies and superseded versions collapse map-side.
 """
 
 from __future__ import annotations
