@@ -1,10 +1,9 @@
 """Value changes across loads: corrected order totals and supply costs.
 
 Each key's landed rows are ordered by lineage in one window partitioned by
-the key. Copies (rows with the same lineage) sit next to each other and
-carry the same value, so a copy never counts as a change; no separate
-de-duplication shuffle is needed. A key's group holds its landed versions,
-a small and bounded set.
+the key. Copies (rows with the same lineage) are collapsed first, with a
+map-side partial step, so however many times a record was landed, a key's
+window group holds only its distinct versions (at most one per landing).
 """
 
 from __future__ import annotations
@@ -19,7 +18,7 @@ from tillroll.functions.numbers import percent_of_money
 
 
 def _changes(raw: DataFrame, value: str, extra: list[str]) -> DataFrame:
-    versions = raw.select("id", value, *extra, *LINEAGE)
+    versions = raw.select("id", value, *extra, *LINEAGE).dropDuplicates(["id", *LINEAGE])
     w = Window.partitionBy("id").orderBy(*LINEAGE)
     return versions.select(
         "id", *extra, F.col("_load_id").alias("changed_load_id"),
