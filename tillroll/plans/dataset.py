@@ -5,14 +5,17 @@ Layout under ``<root>/<name>/``:
 - ``<table>/v-<time>-<token>/``: one directory per written version of a
   table. A version is written once into a fresh directory and never
   modified, so readers of an older version are never disturbed.
-- ``_versions/``: an append-only Parquet table with one row per committed
-  version: ``table_name, version, committed_us`` (commit time in
-  microseconds since the epoch, independent of any session time zone) and
-  ``batch_id``. The current version of a table is its latest row.
-
-Committing several tables appends all their catalog rows in one file, so a
+- ``_snapshots/<commit time>-<token>/``: one small Parquet file per commit
+  holding the complete mapping after it: ``table_name, version, batch_id``
+  for every table. Folder names start with the commit time in microseconds
+  since the epoch (zero-padded, independent of any session time zone), so
+  the current state is the last complete folder by name: a listing and one
+  small read, however many commits came before.
+
+A commit that switches several tables writes one snapshot, so a
 multi-table load switches every table at once or none. Spark's job commit
-makes each version directory and each catalog file appear whole.
+makes each version directory and each snapshot appear whole (a folder
+without its success marker is ignored). One writer per dataset is assumed.
 
 Old versions of tables are kept; removing them is left to the dataset's
 owner. Scratch versions a job stages for itself (names starting with ``_``)
@@ -28,13 +31,10 @@ import uuid
 from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
-CATALOG = "_versions"
+CATALOG = "_snapshots"
 MAX_RECORDS_PER_FILE = 10_000
-_CATALOG_SCHEMA = ("table_name string, version string, committed_us bigint, "
-                   "batch_id bigint")
+_CATALOG_SCHEMA = "table_name string, version string, batch_id bigint"
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -63,6 +63,7 @@ class Dataset:
         self.name = name
         self.path = f"{self.root}/{name}"
         self._scratch: set[str] = set()
+        self._known: dict[str, tuple[str, int | None]] | None = None
 
     @classmethod
     def open(cls, spark: SparkSession, name: str, root: str | None = None) -> "Dataset":
@@ -86,11 +87,14 @@ class Dataset:
         return version
 
     def commit(self, versions: dict[str, str], batch_id: int | None = None) -> None:
-        """Make staged versions current, all in one catalog append."""
-        now = time.time_ns() // 1000
-        rows = [(t, v, now, batch_id) for t, v in versions.items()]
+        """Make staged versions current, all in one snapshot."""
+        current = dict(self._read_snapshot())
+        current.update({t: (v, batch_id) for t, v in versions.items()})
+        rows = [(t, v, b) for t, (v, b) in sorted(current.items())]
+        folder = f"{time.time_ns() // 1000:020d}-{uuid.uuid4().hex[:8]}"
         self.spark.createDataFrame(rows, _CATALOG_SCHEMA).coalesce(1) \
-            .write.mode("append").parquet(f"{self.path}/{CATALOG}")
+            .write.parquet(f"{self.path}/{CATALOG}/{folder}")
+        self._known = current
 
     def write(self, df: DataFrame, table: str,
               max_records_per_file: int = MAX_RECORDS_PER_FILE,
@@ -116,7 +120,7 @@ class Dataset:
 
         Only folders created by this object in this run are removed.
         """
-        committed = {v for v, _ in self.current_versions().values()}
+        committed = {v for v, _ in self._read_snapshot().values()}
         for version in sorted(self._scratch - committed):
             self._remove(f"{self.path}/{version}")
         self._scratch.clear()
@@ -126,9 +130,7 @@ class Dataset:
         if parsed.scheme in ("", "file"):
             shutil.rmtree(parsed.path, ignore_errors=True)
             return
-        jvm = self.spark.sparkContext._jvm
-        hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-        fs = hadoop_path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        fs, hadoop_path = self._fs(path)
         fs.delete(hadoop_path, True)
 
     # --- reading ---------------------------------------------------------
@@ -136,20 +138,46 @@ class Dataset:
     def read_version(self, version: str) -> DataFrame:
         return self.spark.read.parquet(f"{self.path}/{version}")
 
-    def catalog(self) -> DataFrame:
-        """All committed versions (empty when nothing was written)."""
-        try:
-            return self.spark.read.schema(_CATALOG_SCHEMA).parquet(f"{self.path}/{CATALOG}")
-        except AnalysisException:
-            return self.spark.createDataFrame([], _CATALOG_SCHEMA)
+    def _fs(self, path: str):
+        jvm = self.spark.sparkContext._jvm
+        hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
+        return hadoop_path.getFileSystem(conf), hadoop_path
+
+    def _latest_snapshot(self) -> str | None:
+        """The last complete snapshot folder, by name (commit time first)."""
+        fs, snapshots = self._fs(f"{self.path}/{CATALOG}")
+        if not fs.exists(snapshots):
+            return None
+        names = sorted((st.getPath().getName() for st in fs.listStatus(snapshots)
+                        if st.isDirectory()), reverse=True)
+        for name in names:
+            marker = self._fs(f"{self.path}/{CATALOG}/{name}/_SUCCESS")
+            if marker[0].exists(marker[1]):
+                return name
+        return None
+
+    def _read_snapshot(self) -> dict[str, tuple[str, int | None]]:
+        latest = self._latest_snapshot()
+        if latest is None:
+            return {}
+        rows = self.spark.read.schema(_CATALOG_SCHEMA) \
+            .parquet(f"{self.path}/{CATALOG}/{latest}").collect()
+        return {r["table_name"]: (r["version"], r["batch_id"]) for r in rows}
+
+    def refresh(self) -> None:
+        """Forget the cached mapping, to see commits made by other writers."""
+        self._known = None
 
     def current_versions(self) -> dict[str, tuple[str, int | None]]:
-        """Table name to (current version, batch id); one small row per table."""
-        cat = self.catalog()
-        latest = cat.groupBy("table_name").agg(
-            F.max(F.struct("committed_us", "version", "batch_id")).alias("c"))
-        return {r["table_name"]: (r["c"]["version"], r["c"]["batch_id"])
-                for r in latest.collect()}
+        """Table name to (current version, batch id); one small row per table.
+
+        Read once per object and kept up to date by its own commits; call
+        :meth:`refresh` to see other writers' commits.
+        """
+        if self._known is None:
+            self._known = self._read_snapshot()
+        return dict(self._known)
 
     def tables(self) -> list[str]:
         return sorted(self.current_versions())
