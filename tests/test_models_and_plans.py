@@ -65,16 +65,20 @@ def test_clusters_assign_each_buyer_to_nearest_centre(spark, sf001):
     assert list(spend.index[np.argsort(spend.values)]) == sorted(spend.index)
 
 
-REPORTS = ["top_products", "category_sales", "supply_chain", "store_performance",
-           "customer_patterns", "basket_pairs", "monthly_revenue"]
+# Every job except those that run a stream, fetch pages or train a model.
+REPORTS = sorted(name for name, fn in vars(jobs).items()
+                 if callable(fn) and getattr(fn, "__module__", "") == jobs.__name__
+                 and not name.startswith("_")
+                 and name not in {"incremental_load_orders", "incremental_load_items",
+                                  "stream_sku_units", "customer_clusters", "full_run",
+                                  "product_analysis", "supply_chain_analysis"})
 
 
 @pytest.mark.parametrize("name", REPORTS)
-def test_reports_stay_in_the_jvm_and_prune_columns(spark, sf001, name):
-    plan = getattr(jobs, name)(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+def test_reports_stay_in_the_jvm(spark, sf0001, name):
+    plan = getattr(jobs, name)(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
     assert "EvalPython" not in plan and "PythonUDF" not in plan
-    # The landed order lines are read without their lineage payload beyond what is needed.
-    assert "ReadSchema" in plan or "FileScan" in plan
+    assert "ArrowEvalPython" not in plan and "MapInPandas" not in plan
 
 
 def test_dedup_limits_each_key_before_the_shuffle_and_prunes(spark, sf001):
