@@ -56,3 +56,17 @@ def test_full_run_reports_every_written_table(spark, sf0001):
     stats = {r["table_name"]: r["records"] for r in jobs.load_dataset(spark, sf0001).collect()}
     assert all(got[t] == stats[t] for t in ("orders", "customers", "items", "supplies", "stores"))
     assert 0 < got["top_products"] <= 20 and 0 < got["supply_chain"] <= 15
+
+
+def test_merging_into_the_current_tables_matches_the_landing_logs(spark, scratch, sf0001):
+    from tillroll.plans.loading import load_dataset
+    from tillroll.sources.landed import ENDPOINTS
+
+    shop = Landed(spark, sf0001)
+    landed = {ep: shop.raw(ep) for ep in ENDPOINTS}
+    ds = Dataset(spark, scratch, "shop")
+    first = load_dataset(landed, shop.pages(), ds)
+    rows = {ep: sorted(tuple(r) for r in first[ep].collect()) for ep in ENDPOINTS}
+    again = load_dataset(None, shop.pages(), Dataset(spark, scratch, "shop"), from_current=True)
+    for ep in ENDPOINTS:
+        assert sorted(tuple(r) for r in again[ep].collect()) == rows[ep], ep

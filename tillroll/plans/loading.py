@@ -157,18 +157,25 @@ def readable_tables(loaders: dict[str, callable]) -> dict[str, DataFrame]:
     return out
 
 
-def load_dataset(landed: dict[str, DataFrame], pages: DataFrame, dataset: Dataset,
-                 refresh: bool = False) -> dict[str, DataFrame]:
+def load_dataset(landed: dict[str, DataFrame] | None, pages: DataFrame, dataset: Dataset,
+                 refresh: bool = False, from_current: bool = False) -> dict[str, DataFrame]:
     """Apply the newest fetch to all five tables and switch them together.
 
     Writes the merged tables (or, with ``refresh``, the tables rebuilt from
     the fetch alone) and the quarantine table, then commits them in one
-    catalog append: a failure in any endpoint leaves every table as it was.
+    snapshot: a failure in any endpoint leaves every table as it was. With
+    ``from_current``, an endpoint whose table already exists in the dataset
+    merges into that table (one row per id) instead of the landing log.
     """
     fetch = FetchDecode.from_pages(pages, staging=dataset)
+    existing = dataset.current_versions() if from_current else {}
     tables = {}
     for ep in ENDPOINTS:
-        tables[ep] = full_refresh(fetch, ep) if refresh else load_endpoint(landed[ep], fetch, ep)
+        if refresh:
+            tables[ep] = full_refresh(fetch, ep)
+            continue
+        target = dataset.table(ep) if ep in existing else landed[ep]
+        tables[ep] = load_endpoint(target, fetch, ep)
     tables["quarantine"] = fetch.quarantine()
     written = dataset.write_all(tables)
     dataset.discard_scratch()
