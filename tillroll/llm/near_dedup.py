@@ -30,7 +30,7 @@ SIGNATURE = 64
 TREES = 8
 START_DEPTH = 2
 SMALL_NODE = 16
-MAX_DEPTH = 40
+DEPTHS = (4, 8, 16, 32)
 
 _rng = np.random.default_rng(11)
 _FACTORS = _rng.integers(1, 1 << 63, SIGNATURE, dtype=np.uint64) * U64(2) + U64(1)
@@ -82,9 +82,10 @@ def confirmed(threshold: int):
     return run
 
 
-def _branch(node: str) -> str:
-    """The child of ``node`` a document goes to: by the token the node chooses."""
-    return f"xxhash64({node}, signature[cast(pmod(xxhash64({node}, 17), {SIGNATURE}) as int)])"
+def _descend(node: str, steps: int) -> str:
+    """Where a document stands ``steps`` below ``node``: each node chooses the token to go by."""
+    token = f"signature[cast(pmod(xxhash64(n, 17), {SIGNATURE}) as int)]"
+    return f"aggregate(sequence(1, {steps}), {node}, (n, i) -> xxhash64(n, {token}))"
 
 
 class _Join:
@@ -114,44 +115,64 @@ class _Join:
         self.scratch.drop(likely, sets)
         return found
 
-    def with_groups(self, nodes: DataFrame, groups: DataFrame) -> DataFrame:
+    def apart(self, nodes: DataFrame, groups: DataFrame) -> DataFrame:
         """Nodes that hold documents of several components, with each one's component."""
-        named = (nodes.join(groups.withColumnRenamed("node", "id"), "id", "left")
-                 .withColumn("component", F.coalesce("component", "id")))
-        mixed = (named.groupBy("node").agg(F.count("*").alias("size"), F.min("component").alias("low"),
-                                           F.max("component").alias("high"))
-                 .where("low <> high").select("node", "size"))
-        return named.join(mixed, "node").select("node", "id", "component", "size")
+        named = self.scratch.keep(
+            nodes.join(groups.withColumnRenamed("node", "id"), "id", "left")
+            .select("node", "id", F.coalesce("component", "id").alias("component")))
+        mixed = self.scratch.keep(
+            named.groupBy("node").agg(F.count("*").alias("size"), F.min("component").alias("low"),
+                                      F.max("component").alias("high"))
+            .where("low <> high").select("node", "size"))
+        return self.scratch.keep(named.join(mixed, "node"))
+
+    def below(self, large: DataFrame) -> DataFrame:
+        """Pairs still apart in large nodes, found further down the trees.
+
+        Each document is paired with the one its node's members follow
+        furthest, and with every other one once the node is small.
+        """
+        rows = large.join(self.leads.select("id", "signature"), "id")
+        above, depth = "node", START_DEPTH
+        for deeper in DEPTHS:
+            rows = rows.withColumn(f"at_{deeper}", F.expr(_descend(above, deeper - depth)))
+            above, depth = f"at_{deeper}", deeper
+        rows = self.scratch.keep(
+            rows.select("node", "id", "component",
+                        F.posexplode(F.array(*(f"at_{d}" for d in DEPTHS))).alias("level", "path")))
+        sizes = self.scratch.keep(rows.groupBy("path").agg(F.count("*").alias("size")).where("size > 1"))
+        rows = self.scratch.keep(rows.join(sizes, "path"))
+        followed = rows.groupBy("node", "id").agg(F.sum("size").alias("followed"))
+        tops = self.scratch.keep(
+            rows.join(followed, ["node", "id"]).groupBy("path")
+            .agg(F.max(F.struct("followed", "id", "component")).alias("top")))
+        stars = (rows.join(tops, "path").where("component <> top.component")
+                 .select(F.least("id", "top.id").alias("a"), F.greatest("id", "top.id").alias("b")))
+        small = rows.where(F.col("size") <= SMALL_NODE)
+        first = small.groupBy("node", "id").agg(F.min("level").alias("level"))
+        return stars.unionByName(self.met(small.join(first, ["node", "id", "level"])
+                                          .select(F.col("path").alias("node"), "id", "component")))
+
+    @staticmethod
+    def met(nodes: DataFrame) -> DataFrame:
+        """Every pair of different components within small nodes."""
+        other = nodes.select("node", F.col("id").alias("b"), F.col("component").alias("of_b"))
+        return (nodes.join(other, "node").where("id < b and component <> of_b")
+                .select(F.col("id").alias("a"), "b"))
 
     def links(self) -> DataFrame:
-        node = "xxhash64(tree)"
-        for _ in range(START_DEPTH):
-            node = _branch(node)
         nodes = (self.leads.withColumn("tree", F.explode(F.sequence(F.lit(1), F.lit(TREES))))
-                 .select(F.expr(node).alias("node"), "id"))
-        shared = nodes.groupBy("node").agg(F.count("*").alias("size"),
-                                           F.min(F.struct(F.xxhash64("id").alias("h"), "id")).alias("lead"))
-        nodes = self.scratch.keep(nodes.join(shared.where("size > 1"), "node")
-                                  .select("node", "id", F.col("lead.id").alias("lead")))
+                 .select(F.expr(_descend("xxhash64(tree)", START_DEPTH)).alias("node"), "id"))
+        shared = self.scratch.keep(nodes.groupBy("node").agg(
+            F.count("*").alias("size"), F.min(F.struct(F.xxhash64("id").alias("h"), "id")).alias("lead"))
+            .where("size > 1").select("node", F.col("lead.id").alias("lead")))
+        nodes = self.scratch.keep(nodes.join(shared, "node"))
         found = self.confirm(nodes.where("id <> lead")
                              .select(F.least("id", "lead").alias("a"), F.greatest("id", "lead").alias("b")))
-        groups = components(self.scratch, found)
-        apart = self.scratch.keep(self.with_groups(nodes.select("node", "id"), groups))
-        self.scratch.drop(nodes)
-        pairs = None
-        for depth in range(START_DEPTH, MAX_DEPTH + 1):
-            small = apart if depth == MAX_DEPTH else apart.where(F.col("size") <= SMALL_NODE)
-            other = small.select("node", F.col("id").alias("b"), F.col("component").alias("of_b"))
-            met = (small.join(other, "node").where("id < b and component <> of_b")
-                   .select(F.col("id").alias("a"), "b"))
-            pairs = met if pairs is None else pairs.unionByName(met)
-            large = apart.where(F.col("size") > SMALL_NODE)
-            if depth == MAX_DEPTH or large.isEmpty():
-                break
-            children = (large.join(self.leads.select("id", "signature"), "id")
-                        .select(F.expr(_branch("node")).alias("node"), "id"))
-            apart = self.scratch.keep(self.with_groups(children, groups))
-        return found.unionByName(self.confirm(pairs))
+        apart = self.apart(nodes.select("node", "id"), components(self.scratch, found))
+        return found.unionByName(self.confirm(
+            self.met(apart.where(F.col("size") <= SMALL_NODE).drop("size"))
+            .unionByName(self.below(apart.where(F.col("size") > SMALL_NODE).drop("size")))))
 
 
 def near_duplicates(docs: DataFrame, threshold: int = 85) -> DataFrame:
