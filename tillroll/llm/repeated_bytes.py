@@ -203,11 +203,13 @@ def remove_repeated_strings(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     docs = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text")
     blocks = docs.mapInArrow(_blocks(length),
                              "doc_id long, start long, windows int, anchor long, block long")
-    shared = blocks.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
+    # Written first, so that Spark can split a frequent anchor in the join.
+    shared = scratch.keep(blocks.groupBy("anchor").agg(F.count("*").alias("n"))
+                          .where("n > 1").select("anchor"))
     hits = scratch.keep(blocks.join(shared, "anchor"))
-    kinds = hits.groupBy("anchor", "block").agg(
-        F.count("*").alias("n"), F.min(F.struct("doc_id", "start")).alias("lead"))
-    variety = kinds.groupBy("anchor").agg(F.count("*").alias("blocks"))
+    kinds = scratch.keep(hits.groupBy("anchor", "block").agg(
+        F.count("*").alias("n"), F.min(F.struct("doc_id", "start")).alias("lead")))
+    variety = scratch.keep(kinds.groupBy("anchor").agg(F.count("*").alias("blocks")))
     marked = scratch.keep(
         hits.join(kinds, ["anchor", "block"]).join(variety, "anchor")
         .select("doc_id", "start", "windows", "anchor", (F.col("n") > 1).alias("whole"),

@@ -93,8 +93,9 @@ def shard_documents(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
         F.monotonically_increasing_id().alias("row_id")))
     total = rows.count()
     quota = total / shards
-    groups = (rows.groupBy("text_key", "size", "text_crc32").agg(F.count("*").alias("members"))
-              .where("members > 1"))
+    # Written first, so that Spark can split a large group in the join.
+    groups = scratch.keep(rows.groupBy("text_key", "size", "text_crc32").agg(F.count("*").alias("members"))
+                          .where("members > 1"))
     parts = F.ceil(F.col("members") / F.lit(max(1.0, quota / 2))).cast("long")
     linked = rows.join(groups.withColumn("parts", parts), ["text_key", "size", "text_crc32"], "left")
     home = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(shards)).cast("int")
