@@ -28,8 +28,8 @@ from tillroll.llm.rolling import flatten, slices
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 
-_PIECES_KEPT = 400_000
-_SLICE_BYTES = 2 << 20
+_PIECES_KEPT = 150_000
+_SLICE_BYTES = 1 << 20
 
 
 def _byte_characters() -> list[str]:
@@ -54,15 +54,23 @@ class Codec:
     def __init__(self, rank_file: bytes):
         ranks = {base64.b64decode(token): int(rank)
                  for token, rank in (line.split() for line in rank_file.splitlines() if line)}
+        self._ranks = ranks
+        self._split = regex.compile(PATTERN)
+        self._ids: dict[str, bytes] = {}
+        written = {rank: _written(token) for token, rank in ranks.items()}
+        self._tokens = {rank: bytes(_TO_BYTES[c] for c in text) for rank, text in written.items()}
+
+    @functools.cached_property
+    def _model(self) -> Tokenizer:
+        # Spark runs a task for every core already.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        ranks = self._ranks
         merges = sorted((rank, i, _written(token[:i]), _written(token[i:]))
                         for token, rank in ranks.items() for i in range(1, len(token))
                         if token[:i] in ranks and token[i:] in ranks)
         vocabulary = {_written(token): rank for token, rank in ranks.items()}
-        self._model = Tokenizer(models.BPE(vocab=vocabulary, merges=[m[2:] for m in merges],
-                                           ignore_merges=True, cache_capacity=0))
-        self._split = regex.compile(PATTERN)
-        self._ids: dict[str, bytes] = {}
-        self._tokens = {rank: bytes(_TO_BYTES[c] for c in text) for text, rank in vocabulary.items()}
+        return Tokenizer(models.BPE(vocab=vocabulary, merges=[m[2:] for m in merges],
+                                    ignore_merges=True, cache_capacity=0))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Each text's token ids as little-endian unsigned 32-bit integers."""

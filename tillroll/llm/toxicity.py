@@ -37,7 +37,7 @@ STEM_WORDS = 3
 _WORD = re.compile(r"[^\W\d_]+")
 _OPEN = re.compile(r"[\"“„«‘»]|\b(?:said|says|called|quoted|wrote|dit|dijo|sagte)\b")
 _CLOSE = re.compile(r"[\"”“»’«]")
-_WORDS_KEPT = 500_000
+_WORDS_KEPT = 150_000
 
 
 class LexiconTrie:
