@@ -15,7 +15,10 @@ from pyspark.sql.types import DecimalType
 
 MONEY = DecimalType(10, 2)
 
-# What is left of a money text after removing '$', ',' and outer blanks.
+# ASCII white space, as it may surround any text the API sends.
+WHITE_SPACE = " \t\n\r\x0b\x0c"
+
+# What is left of a money text after removing '$', ',' and outer white space.
 MONEY_PATTERN = r"^-?[0-9]+(\.[0-9]+)?$"
 
 
@@ -25,7 +28,7 @@ def _col(c: Column | str) -> Column:
 
 def money_digits(c: Column | str) -> Column:
     """The numeric part of a money text: '$' and ',' removed, trimmed."""
-    return F.trim(F.translate(_col(c), "$,", ""))
+    return F.btrim(F.translate(_col(c), "$,", ""), F.lit(WHITE_SPACE))
 
 
 def is_money(c: Column | str) -> Column:

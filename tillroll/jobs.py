@@ -30,6 +30,7 @@ log = logging.getLogger(__name__)
 
 # The dataset the jobs write to, under the session's shared folder.
 SHOP_DATASET = "shop"
+LANDED_DATASET = "shop_landed"
 
 
 def _lines(shop: Landed) -> DataFrame:
@@ -477,10 +478,13 @@ def stream_sku_units(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- analysis jobs -------------------------------------------------------------------
 
 def _snapshot(spark: SparkSession, data_dir: str, endpoints: tuple[str, ...]) -> Dataset:
-    """Write the current landed tables into the shop dataset and reopen it by name."""
+    """Write the current landed tables into a dataset of their own and reopen it by name.
+
+    The loaded dataset may hold newer records, so its tables are never replaced.
+    """
     shop = Landed(spark, data_dir)
-    Dataset.open(spark, SHOP_DATASET).write_all({ep: shop.current(ep) for ep in endpoints})
-    return Dataset.open(spark, SHOP_DATASET)
+    Dataset.open(spark, LANDED_DATASET).write_all({ep: shop.current(ep) for ep in endpoints})
+    return Dataset.open(spark, LANDED_DATASET)
 
 
 def product_analysis(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,6 +22,8 @@ from tillroll.sources.landed import ENDPOINTS
 
 log = logging.getLogger(__name__)
 
+PRODUCT_REPORTS = ("sku_sales", "top_products", "best_seller", "category_sales")
+
 
 @dataclass
 class Outcome:
@@ -64,10 +66,13 @@ def product_analysis(dataset: Dataset) -> Outcome:
     except Exception as exc:  # the product report degrades to the SKU count
         log.error("product analysis failed, writing the SKU count instead: %s", exc)
         out.errors["top_products"] = str(exc)
-        for name in ("sku_sales", "top_products", "best_seller", "category_sales"):
+        for name in PRODUCT_REPORTS:
             out.tables.pop(name, None)
         try:
-            out.tables["top_skus"] = dataset.write(reports.top_skus(items), "top_skus")
+            # Reports of an earlier run must not stand beside the fallback.
+            version = dataset.stage(reports.top_skus(items), "top_skus")
+            dataset.commit({"top_skus": version}, retired=PRODUCT_REPORTS)
+            out.tables["top_skus"] = dataset.read_version(version)
         except Exception as fallback:  # reported alongside the first failure
             log.error("SKU count failed too: %s", fallback)
             out.errors["top_skus"] = str(fallback)

@@ -86,9 +86,10 @@ class Dataset:
             .parquet(f"{self.path}/{version}")
         return version
 
-    def commit(self, versions: dict[str, str], batch_id: int | None = None) -> None:
-        """Make staged versions current, all in one snapshot."""
-        current = dict(self._read_snapshot())
+    def commit(self, versions: dict[str, str], batch_id: int | None = None,
+               retired: tuple[str, ...] = ()) -> None:
+        """Make staged versions current and ``retired`` tables absent, all in one snapshot."""
+        current = {t: v for t, v in self._read_snapshot().items() if t not in retired}
         current.update({t: (v, batch_id) for t, v in versions.items()})
         rows = [(t, v, b) for t, (v, b) in sorted(current.items())]
         folder = f"{time.time_ns() // 1000:020d}-{uuid.uuid4().hex[:8]}"

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillroll.functions.lineage import latest_per_key
+from tillroll.functions.money import WHITE_SPACE
 
 PAGE_KEY = ["endpoint", "_load_id", "page"]
 WINDOW_PAGES = 20
@@ -30,7 +31,7 @@ def latest_fetches(pages: DataFrame) -> DataFrame:
 
 
 def _blank(body: Column) -> Column:
-    return body.isNull() | (F.trim(body) == "")
+    return body.isNull() | (F.btrim(body, F.lit(WHITE_SPACE)) == "")
 
 
 def decode_pages(latest: DataFrame) -> DataFrame:

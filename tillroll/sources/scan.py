@@ -23,9 +23,8 @@ from tillroll.plans.dataset import Dataset
 from tillroll.sources.http import ShopApiDataSource
 from tillroll.sources.pages import PATIENCE, WINDOW_PAGES, cutoff_pages
 
-DEFAULT_MAX_PAGES = 100
-MAX_WAVE_WINDOWS = 50
-WAVE_GROWTH = 4
+NO_CAP = 2**31 - 1
+WAVE_GROWTH = 2
 
 
 def register(spark: SparkSession) -> None:
@@ -54,13 +53,13 @@ def paged_scan_all(spark: SparkSession, base_url: str, endpoints: dict[str, int
     """Fetch several paginated endpoints in parallel into one page table.
 
     ``endpoints`` maps each endpoint to its page cap (the last page number;
-    0 or None means 100). Pages past each endpoint's cutoff are dropped;
+    0 or None means no cap). Pages past each endpoint's cutoff are dropped;
     the result is written to ``landing`` (default: the ``landing`` dataset
     under the shared folder) as ``pages`` and returned.
     """
     register(spark)
     landing = landing or Dataset.open(spark, "landing")
-    caps = {ep: (cap or DEFAULT_MAX_PAGES) for ep, cap in endpoints.items()}
+    caps = {ep: (cap or NO_CAP) for ep, cap in endpoints.items()}
     starts = {ep: start_page for ep in caps}
     load_id = load_id if load_id is not None else int(time.time())
     next_page = dict(starts)
@@ -91,7 +90,7 @@ def paged_scan_all(spark: SparkSession, base_url: str, endpoints: dict[str, int
                 open_eps.discard(ep)
             else:
                 next_page[ep] = end + 1
-        wave_windows = min(wave_windows * WAVE_GROWTH, MAX_WAVE_WINDOWS)
+        wave_windows = wave_windows * WAVE_GROWTH
     bound = F.create_map(*[x for ep, p in last_page.items() for x in (F.lit(ep), F.lit(p))])
     pages = reduce(DataFrame.unionByName, landed).where(F.col("page") <= bound[F.col("endpoint")]) \
         .drop("n")
@@ -108,7 +107,7 @@ def paged_scan(spark: SparkSession, base_url: str, endpoint: str, start_page: in
     """Fetch the pages of one endpoint in parallel into a page table.
 
     Pages run from ``start_page`` to the end-of-data cutoff or to
-    ``max_pages`` (the last page number; 0 or None means 100).
+    ``max_pages`` (the last page number; 0 or None means no cap).
     """
     return paged_scan_all(spark, base_url, {endpoint: max_pages}, landing,
                           start_page=start_page, page_size=page_size, timeout=timeout,
