@@ -120,7 +120,10 @@ class LineField:
 
     def quality(self, texts: pa.Array) -> np.ndarray:
         """Length-weighted share of good lines, moved so that 0.7 divides good from bad."""
-        own, length, counts = line_features(texts)
+        return self.quality_of(*line_features(texts))
+
+    def quality_of(self, own: np.ndarray, length: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """The same from lines' features."""
         if not len(counts):
             return np.zeros(0)
         good, _ = self.marginals(_with_neighbours(own, counts), counts)
@@ -131,9 +134,11 @@ class LineField:
                         GOOD + (1 - GOOD) * (mean - self.cut) / (1 - self.cut))
 
 
-def fit(texts: pa.Array, labels: np.ndarray) -> LineField:
-    """Maximum likelihood for lines that carry their document's label."""
-    own, length, counts = line_features(texts)
+def fit(sample: pa.Table) -> LineField:
+    """Maximum likelihood for lines that carry their document's label (``text, label``)."""
+    labels = sample.column("label").to_numpy()
+    parts = [line_features(part.column("text")) for part in slices(iter(sample.to_batches()))]
+    own, length, counts = (np.concatenate(columns) for columns in zip(*parts))
     features = _with_neighbours(own, counts)
     centre, scale = features.mean(axis=0), features.std(axis=0) + 1e-6
     centre[0], scale[0] = 0, 1
@@ -154,7 +159,7 @@ def fit(texts: pa.Array, labels: np.ndarray) -> LineField:
         field.weights = field.weights + change[:-1]
         field.alike = float(np.clip(field.alike + change[-1], 0, 4))
     field.cut = GOOD
-    scores = field.quality(texts)
+    scores = field.quality_of(own, length, counts)
     cuts = np.linspace(0.05, 0.95, 91)
     bad, fine = scores[labels == 0], scores[labels == 1]
     if len(bad) and len(fine):
@@ -170,7 +175,7 @@ def fit_sample(sample: DataFrame) -> LineField:
     if not table.num_rows:
         width = 3 * _FEATURES + 1
         return LineField(np.zeros(width), np.ones(width), np.zeros(width))
-    return fit(table.column("text"), table.column("label").to_numpy())
+    return fit(table)
 
 
 def _scoring(field):
