@@ -24,6 +24,17 @@ def test_a_body_of_newlines_is_empty(spark):
     assert [r["kind"] for r in decode_pages(pages).collect()] == ["empty", "ok", "failed"]
 
 
+def test_a_repeated_key_costs_one_record(spark):
+    # Made-up page bodies: a repeated key in one record, and a body cut short.
+    body = '[{"id":"a"},{"id":"b","x":1,"x":2},{"id":"c"}]'
+    pages = spark.createDataFrame([("ok", body), ("ok", body[:-9])], "status string, body string")
+    whole, cut = decode_pages(pages).select("n", "kind", F.expr("transform(elements, e -> schema_of_variant(e))")
+                                            .alias("types")).collect()
+    assert (whole["n"], whole["kind"]) == (3, "ok")
+    assert [t.startswith("OBJECT") for t in whole["types"]] == [True, False, True]
+    assert cut["kind"] == "failed"
+
+
 def test_a_stream_reads_files_and_folders_alike(spark, sf0001, scratch):
     pages = spark.read.parquet(f"{sf0001}/api_pages.parquet")
     pages.repartition(3).write.parquet(f"{scratch}/api_pages.parquet")

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import glob
+import os
+import shutil
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll import jobs
 from tillroll.functions.lineage import dedup_by_key
 from tillroll.plans.dataset import Dataset
 from tillroll.plans.loading import FetchDecode, load_endpoint
@@ -77,3 +81,24 @@ def test_running_sku_units_matches_brute_force(spark, sf0001, scratch):
     expected = dedup_by_key(items, "id").groupBy("sku").agg(F.count(F.lit(1)).alias("units"))
     assert _rows(got) == _rows(expected)
     assert reduce(lambda a, b: a + b, [r["units"] for r in got.collect()], 0) > 0
+
+
+def test_a_fetch_that_replaces_the_page_table_is_loaded(spark, sf0001, scratch):
+    def land(pages, name):
+        pages.coalesce(1).write.parquet(f"{scratch}/{name}")
+        shutil.copy(glob.glob(f"{scratch}/{name}/*.parquet")[0], f"{scratch}/shop/api_pages.parquet")
+
+    os.makedirs(f"{scratch}/shop")
+    for table in ("raw_orders", "raw_items"):
+        os.symlink(f"{sf0001}/{table}.parquet", f"{scratch}/shop/{table}.parquet")
+    first = spark.read.parquet(f"{sf0001}/api_pages.parquet")
+    land(first, "first")
+    before = _rows(jobs.incremental_load_orders(spark, f"{scratch}/shop").select("id"))
+    # A made-up order on the only page of a later fetch.
+    land(first.where("endpoint = 'orders'").limit(1).withColumns({
+        "_load_id": F.col("_load_id") + 1, "page": F.lit(1), "status": F.lit("ok"),
+        "body": F.lit('[{"id": "made-up order"}]'),
+        "fetched_at": F.col("fetched_at") + F.expr("interval 1 day")}), "second")
+    for _ in range(2):  # the second run finds nothing new
+        after = _rows(jobs.incremental_load_orders(spark, f"{scratch}/shop").select("id"))
+        assert after == sorted([*before, ("made-up order",)])

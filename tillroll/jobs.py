@@ -16,7 +16,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.functions.lineage import dedup_by_key
+from tillroll.functions.lineage import dedup_by_key, require_not_null
 from tillroll.operators import (approx, baskets, changes, customers, models, quality, reports,
                                 sales, stores)
 from tillroll.plans import analysis, loading
@@ -31,6 +31,8 @@ log = logging.getLogger(__name__)
 # The dataset the jobs write to, under the session's shared folder.
 SHOP_DATASET = "shop"
 LANDED_DATASET = "shop_landed"
+# Written tables that other tools read get files of at most so many records.
+EXPORT_RECORDS_PER_FILE = 10_000
 
 
 def _lines(shop: Landed) -> DataFrame:
@@ -347,7 +349,8 @@ def normalize_nested(spark: SparkSession, data_dir: str) -> DataFrame:
 def _load_one(spark: SparkSession, data_dir: str, endpoint: str) -> DataFrame:
     shop = Landed(spark, data_dir)
     ds = Dataset.open(spark, SHOP_DATASET)
-    fetch = loading.FetchDecode.from_pages(shop.pages(), staging=ds)
+    pages = shop.pages().where(F.col("endpoint") == endpoint)
+    fetch = loading.FetchDecode.from_pages(pages, staging=ds)
     merged = loading.load_endpoint(shop.raw(endpoint), fetch, endpoint)
     written = ds.write_all({endpoint: merged,
                             f"quarantine_{endpoint}": fetch.quarantine(endpoint)})
@@ -394,7 +397,8 @@ def load_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def full_refresh_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the orders table from the newest fetch alone."""
-    fetch = loading.FetchDecode.from_pages(Landed(spark, data_dir).pages())
+    pages = Landed(spark, data_dir).pages().where(F.col("endpoint") == "orders")
+    fetch = loading.FetchDecode.from_pages(pages)
     return Dataset.open(spark, SHOP_DATASET).write(loading.full_refresh(fetch, "orders"),
                                                    "orders")
 
@@ -411,7 +415,8 @@ def merge_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Persist the current order lines as ``items`` and read them back by name."""
-    Dataset.open(spark, SHOP_DATASET).write(Landed(spark, data_dir).items(), "items")
+    Dataset.open(spark, SHOP_DATASET).write(Landed(spark, data_dir).items(), "items",
+                                            EXPORT_RECORDS_PER_FILE)
     return Dataset.open(spark, SHOP_DATASET).table("items")
 
 
@@ -427,7 +432,8 @@ def sku_sales_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The per-SKU aggregate over the merged orders and lines, stored as ``sku_sales``."""
     shop = Landed(spark, data_dir)
     ds = Dataset.open(spark, SHOP_DATASET)
-    fetch = loading.FetchDecode.from_pages(shop.pages(), staging=ds)
+    pages = shop.pages().where(F.col("endpoint").isin("orders", "items"))
+    fetch = loading.FetchDecode.from_pages(pages, staging=ds)
     merged = ds.write_all({ep: loading.load_endpoint(shop.raw(ep), fetch, ep)
                            for ep in ("orders", "items")})
     per_sku = sales.sku_sales(sales.sales_lines(merged["items"], merged["orders"]))
@@ -440,7 +446,9 @@ def load_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current records per shop table and in total."""
     shop = Landed(spark, data_dir)
     tables = loading.readable_tables({ep: (lambda ep=ep: shop.raw(ep)) for ep in ENDPOINTS})
-    return loading.load_stats({ep: dedup_by_key(df, "id") for ep, df in tables.items()})
+    return loading.load_stats({
+        ep: df.select(require_not_null("id", "null primary key id")).distinct()
+        for ep, df in tables.items()})
 
 
 # --- streams -------------------------------------------------------------------------
@@ -451,11 +459,18 @@ def _stream_state(spark: SparkSession, data_dir: str, prefix: str) -> Dataset:
     return Dataset(spark, shared_root(spark), name)
 
 
+def _page_feed(spark: SparkSession, data_dir: str, state: Dataset) -> tuple[DataFrame, str]:
+    """The page table as a stream, and the checkpoint for the table as it is now written."""
+    written = incremental.written_files(spark, f"{data_dir}/api_pages.parquet")
+    return (incremental.page_stream(spark, data_dir, "api_pages.parquet"),
+            f"{state.path}/_feeds/{written}")
+
+
 def _incremental(spark: SparkSession, data_dir: str, endpoint: str) -> DataFrame:
     ds = _stream_state(spark, data_dir, f"incremental_{endpoint}")
-    stream = incremental.page_stream(spark, data_dir, "api_pages.parquet")
+    stream, checkpoint = _page_feed(spark, data_dir, ds)
     return incremental.incremental_load(spark, stream, ds, endpoint,
-                                        Landed(spark, data_dir).raw(endpoint))
+                                        Landed(spark, data_dir).raw(endpoint), checkpoint)
 
 
 def incremental_load_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -471,8 +486,8 @@ def incremental_load_items(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_sku_units(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running units per SKU over item records arriving as a page stream."""
     ds = _stream_state(spark, data_dir, "sku_units")
-    stream = incremental.page_stream(spark, data_dir, "api_pages.parquet")
-    return incremental.running_sku_units(spark, stream, ds)
+    stream, checkpoint = _page_feed(spark, data_dir, ds)
+    return incremental.running_sku_units(spark, stream, ds, checkpoint)
 
 
 # --- analysis jobs -------------------------------------------------------------------
@@ -519,12 +534,18 @@ def full_run(spark: SparkSession, data_dir: str) -> DataFrame:
                                  "table_name string, rows bigint")
 
 
-# A question a user might ask of the loaded tables in plain SQL.
+# A question a user might ask of the loaded tables in plain SQL. Orders are
+# summed per store before the join, so a store with many orders needs no task
+# of its own.
 ADHOC_EXAMPLE_SQL = """
-SELECT s.name AS store, count(DISTINCT o.id) AS orders, count(i.id) AS units
-FROM stores s
-LEFT JOIN orders o ON o.store_id = s.id
-LEFT JOIN items i ON i.order_id = o.id
+WITH per_order AS (
+  SELECT o.id, o.store_id, count(i.id) AS units
+  FROM orders o LEFT JOIN items i ON i.order_id = o.id
+  GROUP BY o.id, o.store_id),
+per_store AS (
+  SELECT store_id, count(*) AS orders, sum(units) AS units FROM per_order GROUP BY store_id)
+SELECT s.name AS store, coalesce(sum(p.orders), 0) AS orders, coalesce(sum(p.units), 0) AS units
+FROM stores s LEFT JOIN per_store p ON p.store_id = s.id
 GROUP BY s.name
 """
 
@@ -544,7 +565,10 @@ def customer_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     shop = Landed(spark, data_dir)
     orders = shop.orders()
     patterns = customers.customer_patterns(orders, shop.customers())
-    return models.customer_clusters(models.rfm_features(patterns, orders))
+    # Written once: the clustering reads its features many times.
+    features = Dataset.open(spark, SHOP_DATASET).write(models.rfm_features(patterns, orders),
+                                                       "customer_features")
+    return models.customer_clusters(features)
 
 
 def sku_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

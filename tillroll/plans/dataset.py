@@ -25,15 +25,13 @@ are removed by the same job once it no longer needs them.
 from __future__ import annotations
 
 import datetime as _dt
-import shutil
 import time
 import uuid
-from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
 CATALOG = "_snapshots"
-MAX_RECORDS_PER_FILE = 10_000
+NO_LIMIT = 0
 _CATALOG_SCHEMA = "table_name string, version string, batch_id bigint"
 
 
@@ -77,7 +75,7 @@ class Dataset:
         return f"{table}/v-{stamp}-{uuid.uuid4().hex[:8]}"
 
     def stage(self, df: DataFrame, table: str,
-              max_records_per_file: int = MAX_RECORDS_PER_FILE) -> str:
+              max_records_per_file: int = NO_LIMIT) -> str:
         """Write ``df`` as a new, not yet current, version of ``table``."""
         version = self._new_version(table)
         if table.startswith("_"):
@@ -98,7 +96,7 @@ class Dataset:
         self._known = current
 
     def write(self, df: DataFrame, table: str,
-              max_records_per_file: int = MAX_RECORDS_PER_FILE,
+              max_records_per_file: int = NO_LIMIT,
               batch_id: int | None = None) -> DataFrame:
         """Write ``df`` as the new current version of ``table`` and read it back."""
         version = self.stage(df, table, max_records_per_file)
@@ -106,7 +104,7 @@ class Dataset:
         return self.read_version(version)
 
     def write_all(self, tables: dict[str, DataFrame],
-                  max_records_per_file: int = MAX_RECORDS_PER_FILE) -> dict[str, DataFrame]:
+                  max_records_per_file: int = NO_LIMIT) -> dict[str, DataFrame]:
         """Write several tables and switch them together.
 
         If any write fails, no catalog row is added and every table keeps
@@ -127,10 +125,6 @@ class Dataset:
         self._scratch.clear()
 
     def _remove(self, path: str) -> None:
-        parsed = urlparse(path)
-        if parsed.scheme in ("", "file"):
-            shutil.rmtree(parsed.path, ignore_errors=True)
-            return
         fs, hadoop_path = self._fs(path)
         fs.delete(hadoop_path, True)
 

@@ -87,11 +87,16 @@ class FetchDecode:
                    staging: Dataset | None = None) -> "FetchDecode":
         """Decode the pages' latest fetches (up to the cutoff by default).
 
-        With ``staging``, the decoded records are written once to that
-        dataset and read back, so the five endpoints and the quarantine do
-        not each parse every page body again.
+        With ``staging``, the decoded pages and their checked records are
+        written once to that dataset and read back: each body is parsed
+        once, whatever the cutoff, the endpoints and the quarantine need.
         """
-        decoded = kept_pages(pages) if cutoff else decode_pages(latest_fetches(pages))
+        decoded = decode_pages(latest_fetches(pages)) \
+            .select("endpoint", "_load_id", "page", "status", "n", "elements")
+        if staging is not None:
+            decoded = staging.read_version(staging.stage(decoded, "_decoded_pages"))
+        if cutoff:
+            decoded = kept_pages(decoded)
         bad = decoded.where((F.col("status") == "ok") & F.col("elements").isNull()).select(
             "endpoint", "_load_id", F.col("page").alias("_page"),
             F.lit(None).cast("int").alias("_pos"), F.lit(None).cast("string").alias("id"),
@@ -99,7 +104,6 @@ class FetchDecode:
         checked = checked_records(decoded)
         if staging is not None:
             checked = staging.read_version(staging.stage(checked, "_decoded_records"))
-            bad = staging.read_version(staging.stage(bad, "_bad_pages"))
         return cls(checked, bad)
 
     def incoming(self, endpoint: str) -> DataFrame:

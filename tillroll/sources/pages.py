@@ -40,11 +40,14 @@ def decode_pages(latest: DataFrame) -> DataFrame:
     Adds ``elements`` (the body as ``array<variant>``, null unless the body
     is a JSON array), ``n`` (its length) and ``kind``: ``failed`` when the
     status is failed or the body is neither blank nor a JSON array,
-    ``empty`` for a blank body or an empty array, else ``ok``.
+    ``empty`` for a blank body or an empty array, else ``ok``. An element
+    that repeats a key is kept as plain text, so it costs no other record.
     """
-    parsed = F.try_parse_json("body")
-    elements = F.try_variant_get(parsed, "$", "array<variant>")
-    d = latest.withColumn("elements", elements).withColumn("n", F.size("elements"))
+    whole = F.try_variant_get(F.try_parse_json("body"), "$", "array<variant>")
+    # One repeated key makes the parser refuse the whole body: take such bodies element by element.
+    singly = F.transform(F.from_json("body", "array<string>"),
+                         lambda e: F.coalesce(F.try_parse_json(e), e.cast("variant")))
+    d = latest.withColumn("elements", F.coalesce(whole, singly)).withColumn("n", F.size("elements"))
     d = d.withColumn("n", F.when(F.col("elements").isNotNull(), F.col("n")))
     kind = (F.when((F.col("status") == "failed")
                    | (~_blank(F.col("body")) & F.col("elements").isNull()), "failed")
@@ -164,7 +167,8 @@ def page_cutoff(pages: DataFrame, window: int = WINDOW_PAGES,
         pages = pages.where(F.col("page") >= start_page) \
             .withColumn("page", F.col("page") - (start_page - 1))
     d = decode_pages(latest_fetches(pages))
-    cut = cutoff_pages(d, window, patience)
+    # One row per endpoint and run.
+    cut = F.broadcast(cutoff_pages(d, window, patience))
     j = d.join(cut, ["endpoint", "_load_id"])
     kept = F.col("page") <= F.col("last_page")
     n = F.coalesce(F.col("n"), F.lit(0))
@@ -177,13 +181,13 @@ def page_cutoff(pages: DataFrame, window: int = WINDOW_PAGES,
              "pages_kept", "records_kept", "records_dropped")
 
 
-def kept_pages(pages: DataFrame, window: int = WINDOW_PAGES,
+def kept_pages(decoded: DataFrame, window: int = WINDOW_PAGES,
                patience: int = PATIENCE) -> DataFrame:
-    """Decoded latest fetches up to each run's cutoff page."""
-    d = decode_pages(latest_fetches(pages))
-    cut = cutoff_pages(d, window, patience)
-    return d.join(cut, ["endpoint", "_load_id"]).where(F.col("page") <= F.col("last_page")) \
-        .drop("last_page")
+    """Decoded fetches up to each run's cutoff page."""
+    # One row per endpoint and run, so the bodies need no shuffle.
+    cut = F.broadcast(cutoff_pages(decoded, window, patience))
+    return decoded.join(cut, ["endpoint", "_load_id"]) \
+        .where(F.col("page") <= F.col("last_page")).drop("last_page")
 
 
 def lost_pages(pages: DataFrame) -> DataFrame:
