@@ -14,7 +14,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 RAW_TABLES = ["raw_orders", "raw_items", "raw_customers", "raw_supplies", "raw_stores",
-              "api_pages"]
+              "raw_refunds", "api_pages"]
 
 
 @pytest.fixture(scope="session")

@@ -108,7 +108,8 @@ def test_supply_side_reports(shop):
     demand = sales.supply_demand(shop["supplies"], lines)
     split = dict((r[0], r[1:]) for r in _rows(reports.perishable_split(demand)))
     assert split == {True: (1, 1, 3, D("1.50")), False: (3, 3, 4, D("0.55"))}
-    util = {r[0]: r[3] for r in _rows(reports.supply_utilization(demand, lines))}
+    util = {r[0]: r[3] for r in _rows(
+        reports.supply_utilization(shop["supplies"], sales.sku_units(lines)))}
     assert util == {"P1": D("50.00"), "P2": D("50.00"), "P3": D("16.67"), "P4": D("0.00")}
 
 

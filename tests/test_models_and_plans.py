@@ -26,7 +26,8 @@ def test_forecast_matches_brute_force(spark):
             [(0, 4), (1, 6), (3, 10), (9, 2), (10, 8), (11, 5)]] + \
            [("B", start + dt.timedelta(weeks=2), 7)]
     weekly = spark.createDataFrame(rows, "sku string, week date, units bigint")
-    got = {r["sku"]: r["forecast_units"] for r in models.demand_forecast(weekly).collect()}
+    got = {r["sku"]: r["forecast_units"]
+           for r in models.demand_forecast(weekly, weeks=8, decay=0.5).collect()}
     last = start + dt.timedelta(weeks=11)
     expected = {}
     for sku in ("A", "B"):
@@ -36,19 +37,21 @@ def test_forecast_matches_brute_force(spark):
     assert got == pytest.approx(expected)
 
 
-def test_forecast_beats_a_flat_mean_on_held_out_week(spark, sf001):
-    lines = jobs.sales_lines(spark, sf001)
-    weekly = models.weekly_units(lines).cache()
-    last = models.last_complete_week(lines)
-    held_out = weekly.where(F.col("week") == last).select("sku", F.col("units").alias("actual"))
-    fc = models.demand_forecast(weekly, as_of=F.date_sub(last, 7))
-    overall = weekly.where(F.col("week") < last).groupBy("sku").agg(
-        F.avg("units").alias("mean"))
-    j = fc.join(held_out, "sku", "left").join(overall, "sku", "left").fillna(0).toPandas()
-    mae_forecast = np.abs(j["forecast_units"] - j["actual"]).mean()
-    mae_mean = np.abs(j["mean"] - j["actual"]).mean()
-    weekly.unpersist()
-    assert mae_forecast <= mae_mean * 1.25
+def test_forecast_beats_a_flat_mean_over_held_out_weeks(spark, data_root):
+    """Mean absolute error over six weeks; the flat mean counts weeks without sales too."""
+    weekly = models.weekly_units(jobs.sales_lines(spark, f"{data_root}/sf0.1")).toPandas()
+    units = weekly.pivot(index="sku", columns="week", values="units").fillna(0)
+    table = spark.createDataFrame(weekly)
+    errors, flat = [], []
+    for i in range(-7, -1):  # the newest week is incomplete
+        known = units.iloc[:, :i]
+        known = known[known.sum(axis=1) > 0]
+        actual = units.loc[known.index].iloc[:, i]
+        forecast = models.demand_forecast(table, as_of=str(known.columns[-1])).toPandas() \
+            .set_index("sku")["forecast_units"]
+        errors.append((forecast[known.index] - actual).abs().mean())
+        flat.append((known.mean(axis=1) - actual).abs().mean())
+    assert np.mean(errors) < np.mean(flat)
 
 
 def test_clusters_assign_each_buyer_to_nearest_centre(spark, sf001):
@@ -102,8 +105,8 @@ def test_paged_scan_from_page_files(spark, scratch):
     ds = Dataset(spark, scratch, "landing")
     pt = paged_scan(spark, "file://" + folder, "items", landing=ds, load_id=7, max_pages=200)
     assert pt.agg(F.max("page")).first()[0] == 140  # data on 61 moves the end to page 140
-    default_cap = paged_scan(spark, "file://" + folder, "items", landing=ds, load_id=7)
-    assert default_cap.agg(F.max("page")).first()[0] == 100
+    uncapped = paged_scan(spark, "file://" + folder, "items", landing=ds, load_id=7)
+    assert uncapped.agg(F.max("page")).first()[0] == 140
     audit = page_audit(pt).collect()[0]
     assert (audit["pages_ok"], audit["pages_failed"], audit["records"]) == (4, 1, 12)
     capped = paged_scan(spark, "file://" + folder, "items", start_page=2, max_pages=5,

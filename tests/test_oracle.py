@@ -7,8 +7,9 @@ import pytest
 from tests.conftest import duck_for, norm_rows
 from tillroll import jobs
 from tillroll.functions import money
-from tillroll.operators import baskets, changes, customers, quality, reports, sales, stores
-from tillroll.plans import loading
+from tillroll.operators import (baskets, changes, customers, quality, refunds, reports, sales,
+                                stores)
+from tillroll.plans import history, loading
 from tillroll.sources import landed, pages, records
 
 CASES = [
@@ -38,6 +39,13 @@ CASES = [
      stores.ORDER_SIZE_DISTRIBUTION_SQL),
     ("store_best_sellers", jobs.store_best_sellers, stores.STORE_BEST_SELLERS_SQL),
     ("refunds_by_store", jobs.refunds_by_store, stores.REFUNDS_BY_STORE_SQL),
+    ("refund_orders", jobs.refund_orders, refunds.REFUND_ORDERS_SQL),
+    ("sku_refund_reasons", jobs.sku_refund_reasons, refunds.SKU_REFUND_REASONS_SQL),
+    ("store_category_mix_change", jobs.store_category_mix_change,
+     stores.STORE_CATEGORY_MIX_CHANGE_SQL),
+    ("store_profit", jobs.store_profit, stores.STORE_PROFIT_SQL),
+    ("sku_spellings", jobs.sku_spellings, quality.SKU_SPELLINGS_SQL),
+    ("load_history", jobs.load_history, history.LOAD_HISTORY_SQL),
     ("customer_patterns", jobs.customer_patterns, customers.CUSTOMER_PATTERNS_SQL),
     ("customer_segments", jobs.customer_segments, customers.CUSTOMER_SEGMENTS_SQL),
     ("top_customers", jobs.top_customers, customers.TOP_CUSTOMERS_SQL),

@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.lineage import dedup_by_key, require_not_null
 from tillroll.operators import (approx, baskets, changes, customers, models, quality, reports,
-                                sales, stores)
-from tillroll.plans import analysis, loading
+                                refunds, sales, stores)
+from tillroll.plans import analysis, history, loading
 from tillroll.plans.dataset import Dataset, shared_root
 from tillroll.sources import pages as page_ops
 from tillroll.sources import records as record_ops
@@ -31,6 +31,7 @@ log = logging.getLogger(__name__)
 # The dataset the jobs write to, under the session's shared folder.
 SHOP_DATASET = "shop"
 LANDED_DATASET = "shop_landed"
+HISTORY_DATASET = "shop_history"
 # Written tables that other tools read get files of at most so many records.
 EXPORT_RECORDS_PER_FILE = 10_000
 
@@ -144,8 +145,9 @@ def perishable_split(spark: SparkSession, data_dir: str) -> DataFrame:
 def supply_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per supply, the share of all units sold that use it."""
     shop = Landed(spark, data_dir)
-    lines = _lines(shop)
-    return reports.supply_utilization(sales.supply_demand(shop.supplies(), lines), lines)
+    # Written once: both the supplies' units and the total come from it.
+    units = Dataset.open(spark, SHOP_DATASET).write(sales.sku_units(_lines(shop)), "sku_units")
+    return reports.supply_utilization(shop.supplies(), units)
 
 
 # --- stores and chain over time --------------------------------------------
@@ -183,6 +185,30 @@ def refunds_by_store(spark: SparkSession, data_dir: str) -> DataFrame:
     return stores.refunds_by_store(Landed(spark, data_dir).orders())
 
 
+def refund_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each refund paired with the order it refunds."""
+    shop = Landed(spark, data_dir)
+    return refunds.refund_orders(shop.refunds(), shop.orders())
+
+
+def sku_refund_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per SKU and reason: units refunded and their share of units sold."""
+    shop = Landed(spark, data_dir)
+    return refunds.sku_refund_reasons(shop.refunds(), _lines(shop))
+
+
+def store_category_mix_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per store and category: the change in unit share between the last two full months."""
+    shop = Landed(spark, data_dir)
+    return stores.store_category_mix_change(_lines(shop), shop.orders())
+
+
+def store_profit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per store and month: revenue less the supply costs in force at each sale."""
+    shop = Landed(spark, data_dir)
+    return stores.store_profit(shop.orders(), shop.items(), shop.raw("supplies"))
+
+
 def order_size_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many orders have one, two, three or more lines."""
     return stores.order_size_distribution(_lines(Landed(spark, data_dir)))
@@ -220,6 +246,12 @@ def new_vs_returning(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.new_vs_returning(Landed(spark, data_dir).orders())
 
 
+def customer_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five SKUs for each customer to buy next, among those it never bought."""
+    shop = Landed(spark, data_dir)
+    return customers.customer_recommendations(_lines(shop), shop.customers())
+
+
 # --- baskets and approximate reports ---------------------------------------------
 
 def basket_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -249,6 +281,11 @@ def order_total_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- data quality and history ----------------------------------------------------
 
+def sku_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """SKUs in several spellings, with each product's main one."""
+    return quality.sku_spellings(Landed(spark, data_dir).items())
+
+
 def itemless_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders without order lines."""
     shop = Landed(spark, data_dir)
@@ -413,6 +450,12 @@ def merge_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return Dataset.open(spark, SHOP_DATASET).write(merged, "orders")
 
 
+def load_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild every table load by load; what each load inserted and updated."""
+    return history.merge_loads(Dataset.open(spark, HISTORY_DATASET),
+                               _landed_tables(Landed(spark, data_dir)), rebuild=True)
+
+
 def write_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Persist the current order lines as ``items`` and read them back by name."""
     Dataset.open(spark, SHOP_DATASET).write(Landed(spark, data_dir).items(), "items",
@@ -571,17 +614,22 @@ def customer_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.customer_clusters(features)
 
 
+def _forecast(spark: SparkSession, shop: Landed) -> tuple[DataFrame, F.Column]:
+    """Next week's units per SKU, and the week they are for."""
+    # Written once: the newest week, the SKUs and their history come from it.
+    weekly = Dataset.open(spark, SHOP_DATASET).write(models.weekly_units(_lines(shop)),
+                                                     "weekly_units")
+    last = models.last_complete_week(weekly)
+    return models.demand_forecast(weekly, as_of=last), F.date_add(last, 7)
+
+
 def sku_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Next week's units per SKU from its weekly sales history."""
-    lines = _lines(Landed(spark, data_dir))
-    return models.demand_forecast(models.weekly_units(lines),
-                                  as_of=models.last_complete_week(lines))
+    return _forecast(spark, Landed(spark, data_dir))[0]
 
 
 def supply_reorder_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per supply: next week's forecast units of its SKU and their planned cost."""
     shop = Landed(spark, data_dir)
-    lines = _lines(shop)
-    last = models.last_complete_week(lines)
-    forecast = models.demand_forecast(models.weekly_units(lines), as_of=last)
-    return models.supply_reorder_plan(forecast, shop.supplies(), F.date_add(last, 7))
+    forecast, week = _forecast(spark, shop)
+    return models.supply_reorder_plan(forecast, shop.supplies(), week)

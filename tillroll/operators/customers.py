@@ -13,6 +13,7 @@ from pyspark.sql.types import DecimalType
 
 from tillroll.functions.money import parse_money
 from tillroll.functions.numbers import money_over_count, round_ratio
+from tillroll.functions.text import folded
 from tillroll.functions.times import month_index_text, utc_date, utc_month_index
 from tillroll.operators.sales import CURRENT_TABLES_SQL
 from tillroll.operators.stores import _MONEY_SQL, _duck_money_over_count
@@ -109,6 +110,43 @@ def new_vs_returning(orders: DataFrame) -> DataFrame:
              "returning_customers")
 
 
+def customer_recommendations(lines: DataFrame, customers: DataFrame, k: int = 5) -> DataFrame:
+    """For each current customer, the ``k`` SKUs it is likeliest to buy next.
+
+    Offers are the products most customers buy among those the customer never
+    bought, spellings of a SKU taken as one product; ``buyer_share`` is the
+    share of buying customers who bought it. A customer who bought nearly
+    everything gets fewer.
+
+    Products are numbered by popularity. In a customer's sorted numbers
+    ``n_1 < n_2 < ...`` just ``n_i - i`` are missing before the i-th, so the
+    j-th missing number is ``j`` plus the count of ``i`` with ``n_i - i < j``:
+    one aggregate per customer, without pairing customers and products.
+    """
+    bought = lines.where(F.col("customer_id").isNotNull() & F.col("sku").isNotNull()) \
+        .select("customer_id", folded("sku").alias("product"), "sku")
+    pairs = bought.select("customer_id", "product").distinct()
+    buyers = pairs.groupBy("product").agg(F.count(F.lit(1)).alias("buyers"))
+    spellings = bought.groupBy("product", "sku").agg(F.count(F.lit(1)).alias("units")) \
+        .groupBy("product").agg(F.min_by("sku", F.struct(-F.col("units"), "sku")).alias("sku"))
+    # One row per product of the catalogue.
+    ranked = buyers.join(spellings, "product").select(
+        "product", "sku", "buyers",
+        F.row_number().over(Window.orderBy(F.col("buyers").desc(), "product")).alias("number"))
+    everyone = pairs.select(F.countDistinct("customer_id")).scalar()
+    own = Window.partitionBy("customer_id").orderBy("number")
+    missing = pairs.join(ranked.select("product", "number"), "product").select(
+        "customer_id", (F.col("number") - F.row_number().over(own)).alias("missing"))
+    offers = F.array(*[F.count_if(F.col("missing") < j) + j for j in range(1, k + 1)])
+    numbers = missing.groupBy("customer_id").agg(offers.alias("numbers"))
+    first = F.array(*[F.lit(j).cast("long") for j in range(1, k + 1)])
+    return customers.select(F.col("id").alias("customer_id")).join(numbers, "customer_id", "left") \
+        .select("customer_id", F.posexplode(F.coalesce("numbers", first)).alias("_at", "number")) \
+        .join(ranked, "number").select(
+            "customer_id", (F.col("_at") + 1).alias("rank"), "sku",
+            (F.col("buyers") / everyone).alias("buyer_share"))
+
+
 CUSTOMER_PATTERNS_CTE = """
 agg AS (SELECT customer_id, count(*) AS n,
                sum(""" + _MONEY_SQL.format(c="order_total") + """) AS s,

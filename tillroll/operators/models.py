@@ -64,26 +64,28 @@ def week_start(d):
     return F.date_sub(d, F.pmod(F.dayofweek(d) + 5, F.lit(7)))
 
 
-def last_complete_week(lines: DataFrame):
-    """The start of the newest week fully covered by the orders (a scalar)."""
-    newest = lines.select(F.max(utc_date("ordered_at"))).scalar()
-    return F.date_sub(week_start(F.date_add(newest, 1)), 7)
-
-
 def weekly_units(lines: DataFrame) -> DataFrame:
-    """Units per SKU and UTC week (weeks start on Monday)."""
-    week = week_start(utc_date("ordered_at"))
+    """Units per SKU and UTC week (weeks start on Monday), with the last day it sold."""
+    day = utc_date("ordered_at")
     return lines.where(F.col("ordered_at").isNotNull() & F.col("sku").isNotNull()) \
-        .groupBy("sku", week.alias("week")).agg(F.count(F.lit(1)).alias("units"))
+        .groupBy("sku", week_start(day).alias("week")) \
+        .agg(F.count(F.lit(1)).alias("units"), F.max(day).alias("last_day"))
 
 
-def demand_forecast(weekly: DataFrame, weeks: int = 8, decay: float = 0.5,
+def last_complete_week(weekly: DataFrame):
+    """The start of the newest week fully covered by sales (a scalar)."""
+    newest = weekly.select(F.max("last_day")).scalar()
+    return F.date_sub(week_start(F.date_add(newest, 1)), 7)
+
+
+def demand_forecast(weekly: DataFrame, weeks: int = 104, decay: float = 0.97,
                     as_of=None) -> DataFrame:
-    """Next week's units per SKU: an exponentially weighted mean of recent weeks.
+    """Next week's units per SKU: an exponentially weighted mean of past weeks.
 
     The forecast for the week after ``as_of`` (a week start as text or a
-    date column; default: the newest week in the data) weighs the units of the last ``weeks`` weeks by
-    ``decay ** age``, a week without sales counting as 0. Every SKU that
+    date column; default: the newest week in the data) weighs the units of
+    the last ``weeks`` weeks, or of all weeks in the data if they are fewer,
+    by ``decay ** age``, a week without sales counting as 0. Every SKU that
     ever sold gets a row.
     """
     if as_of is None:
@@ -94,20 +96,19 @@ def demand_forecast(weekly: DataFrame, weeks: int = 8, decay: float = 0.5,
         last = as_of
     history = weekly.where(F.col("week") <= last)
     age = (F.datediff(last, F.col("week")) / 7).cast("int")
-    total_weight = sum(decay ** a for a in range(weeks))
-    recent = history.where(age < weeks)
-    per_sku = recent.groupBy("sku").agg(
-        F.sum(F.col("units") * F.pow(F.lit(decay), age)).alias("_wsum"),
+    covered = F.datediff(last, weekly.select(F.min("week")).scalar()) / 7 + 1
+    n = F.least(F.lit(weeks), covered)
+    weight = n if decay == 1 else (1 - F.pow(F.lit(decay), n)) / (1 - decay)
+    recent = F.when(age < weeks, F.col("units"))
+    per_sku = history.groupBy("sku").agg(
+        F.sum(recent * F.pow(F.lit(decay), age)).alias("_wsum"),
         F.sum(F.when(age == 0, F.col("units"))).alias("_last"),
-        F.sum("units").alias("_recent"))
-    skus = history.select("sku").distinct()
-    j = skus.join(per_sku, "sku", "left")
-    return j.select(
+        F.sum(recent).alias("_recent"))
+    return per_sku.select(
         "sku", F.date_add(last, 7).alias("forecast_week"),
-        (F.coalesce(F.col("_wsum"), F.lit(0.0)) / total_weight).alias("forecast_units"),
+        (F.coalesce(F.col("_wsum"), F.lit(0.0)) / weight).alias("forecast_units"),
         F.coalesce(F.col("_last"), F.lit(0)).cast("long").alias("last_week_units"),
-        (F.coalesce(F.col("_recent"), F.lit(0)) / weeks).cast("double")
-        .alias("avg_weekly_units"))
+        (F.coalesce(F.col("_recent"), F.lit(0)) / n).cast("double").alias("avg_weekly_units"))
 
 
 def supply_reorder_plan(forecast: DataFrame, supplies: DataFrame, week) -> DataFrame:

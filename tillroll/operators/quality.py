@@ -9,15 +9,34 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.lineage import LINEAGE, first_per_key
+from tillroll.functions.text import folded
 from tillroll.operators.sales import CURRENT_TABLES_SQL
 
 WEEK_SECONDS = 7 * 24 * 3600
 
 
+def sku_spellings(items: DataFrame) -> DataFrame:
+    """SKUs that come in several spellings, which reports list as several products.
+
+    Texts that differ only in case and outer white space name one product;
+    its main spelling is the one with the most current lines (ties: the
+    smallest text).
+    """
+    per_sku = items.where(F.col("sku").isNotNull()).groupBy("sku") \
+        .agg(F.count(F.lit(1)).alias("units"))
+    product = Window.partitionBy("_product")  # one row per spelling
+    ranked = product.orderBy(F.col("units").desc(), F.col("sku"))
+    return per_sku.withColumn("_product", folded("sku")).select(
+        "sku", F.first("sku").over(ranked).alias("main_sku"), "units",
+        F.sum("units").over(product).alias("product_units"),
+        F.count(F.lit(1)).over(product).alias("_spellings"),
+    ).where(F.col("_spellings") > 1).drop("_spellings")
+
+
 def itemless_orders(orders: DataFrame, items: DataFrame) -> DataFrame:
     """Current orders that no current order line points to.
 
@@ -172,3 +191,12 @@ SELECT '{n}' AS table_name, count(DISTINCT _load_id) AS loads, min(_load_id) AS
        max(_load_id) AS last_load_id, to_timestamp(max(_load_id)) AS last_load_at,
        count(*) FILTER (WHERE _load_id = (SELECT max(_load_id) FROM raw_{n})) AS rows_last_load
 FROM raw_{n}""" for n in _PAYLOADS)
+
+SKU_SPELLINGS_SQL = "WITH " + CURRENT_TABLES_SQL + """,
+u AS (SELECT sku, lower(trim(sku, ' \t\n\r')) AS product, count(*) AS units
+      FROM cur_items WHERE sku IS NOT NULL GROUP BY ALL),
+p AS (SELECT product, sum(units) AS total, max(units) AS most
+      FROM u GROUP BY product HAVING count(*) > 1)
+SELECT u.sku, (SELECT min(x.sku) FROM u x WHERE x.product = p.product AND x.units = p.most)
+         AS main_sku, u.units, CAST(p.total AS BIGINT) AS product_units
+FROM u JOIN p ON u.product = p.product"""

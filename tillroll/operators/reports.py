@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
+from tillroll.functions.numbers import percent_of_counts
 from tillroll.operators.sales import (
     CURRENT_TABLES_SQL,
     PRODUCT_MARGINS_CTE,
@@ -133,17 +134,18 @@ def perishable_split(demand: DataFrame) -> DataFrame:
     )
 
 
-def supply_utilization(demand: DataFrame, lines: DataFrame) -> DataFrame:
+def supply_utilization(supplies: DataFrame, units: DataFrame) -> DataFrame:
     """Per supply, the share of all units sold that use it (in percent).
 
-    The total number of sales lines is a scalar subquery, evaluated once.
-    Several supplies of one SKU each get the SKU's full share.
+    ``units`` holds ``units_sold`` per SKU, the null SKU included; their sum
+    is the total. Several supplies of one SKU each get the SKU's full share.
     """
-    from tillroll.functions.numbers import percent_of_counts
-
-    total = lines.select(F.count(F.lit(1))).scalar()
-    return demand.select("supply_id", "sku", "units_sold",
-                         percent_of_counts("units_sold", total).alias("utilization_pct"))
+    total = units.select(F.sum("units_sold")).scalar()
+    sold = F.coalesce(F.col("units_sold"), F.lit(0).cast("long"))
+    return supplies.select(F.col("id").alias("supply_id"), "sku") \
+        .join(units.select("sku", "units_sold"), "sku", "left") \
+        .select("supply_id", "sku", sold.alias("units_sold"),
+                percent_of_counts(sold, total).alias("utilization_pct"))
 
 
 TOP_PRODUCTS_SQL = ("WITH " + CURRENT_TABLES_SQL + "," + SKU_SALES_CTE + ","

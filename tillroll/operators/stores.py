@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
+from tillroll.functions.lineage import first_per_key, latest_per_key
 from tillroll.functions.money import parse_money
-from tillroll.functions.numbers import money_over_count, percent_of_counts
-from tillroll.functions.times import utc_date, utc_month
+from tillroll.functions.numbers import money_over_count, percent_of_counts, percent_of_money
+from tillroll.functions.times import month_index_text, utc_date, utc_month, utc_month_index
 from tillroll.operators.sales import CURRENT_TABLES_SQL
 
 
@@ -122,6 +123,86 @@ def refunds_by_store(orders: DataFrame) -> DataFrame:
     return agg.withColumn("refund_rate", (F.col("refunds") / F.col("orders")).cast("double"))
 
 
+def store_category_mix_change(lines: DataFrame, orders: DataFrame,
+                              prefix_len: int = 3) -> DataFrame:
+    """Per store and category: its share of units in the last two complete months.
+
+    The month of the newest order counts as incomplete. A share is null when
+    the store sold nothing that month; the change is taken between the
+    rounded shares.
+    """
+    month = orders.select(F.max(utc_month_index("ordered_at"))).scalar() - 1
+    sold_in = utc_month_index("ordered_at")
+    units = lines.where(F.col("store_id").isNotNull() & F.col("sku").isNotNull()
+                        & sold_in.between(month - 1, month)) \
+        .groupBy("store_id", F.substring("sku", 1, prefix_len).alias("category")) \
+        .agg(F.count_if(sold_in == month).alias("units"),
+             F.count_if(sold_in == month - 1).alias("previous_units"))
+    store = Window.partitionBy("store_id")  # one row per category
+    shares = units.select(
+        "store_id", "category", month_index_text(month).alias("month"), "units", "previous_units",
+        percent_of_counts("units", F.sum("units").over(store)).alias("share_pct"),
+        percent_of_counts("previous_units", F.sum("previous_units").over(store))
+        .alias("previous_share_pct"))
+    return shares.withColumn("change_points", (F.col("share_pct") - F.col("previous_share_pct"))
+                             .cast(DecimalType(10, 2)))
+
+
+def sku_costs(supply_log: DataFrame) -> DataFrame:
+    """What one unit of each SKU cost in supplies, as periods without gaps.
+
+    ``supply_log`` holds every landed supply record. A supply counts for the
+    SKU of its newest record; each record's cost holds from its load (Unix
+    seconds) to the supply's next one, the first record's also before it.
+    Returns ``sku, since, until, cost``; the first ``since`` and the last
+    ``until`` are open (null).
+    """
+    current = latest_per_key(supply_log, "id").where(F.col("sku").isNotNull()).select("id", "sku")
+    cost = F.coalesce(parse_money("cost"), F.lit(0)).cast(DecimalType(20, 2))
+    # The first record alone holds before its load; later ones of that load replace it.
+    first = first_per_key(supply_log, "id").select("id", F.lit(None).cast("long").alias("since"),
+                                                   cost.alias("cost"))
+    later = latest_per_key(supply_log, ["id", "_load_id"]).select(
+        "id", F.col("_load_id").alias("since"), cost.alias("cost"))
+    supply = Window.partitionBy("id").orderBy(F.col("since").asc_nulls_first())
+    steps = first.unionByName(later).select(
+        "id", "since", (F.col("cost") - F.coalesce(F.lag("cost").over(supply), F.lit(0)))
+        .alias("step")).where(F.col("since").isNull() | (F.col("step") != 0))
+    per_sku = steps.join(current, "id").groupBy("sku", "since").agg(F.sum("step").alias("step"))
+    sku = Window.partitionBy("sku").orderBy(F.col("since").asc_nulls_first())
+    return per_sku.select("sku", "since", F.lead("since").over(sku).alias("until"),
+                          F.sum("step").over(sku).cast(DecimalType(20, 2)).alias("cost"))
+
+
+def store_profit(orders: DataFrame, items: DataFrame, supply_log: DataFrame) -> DataFrame:
+    """Per store and UTC month: revenue, units, supply cost, profit and margin.
+
+    Each order's total counts once, and each unit is charged with the costs
+    of its SKU's supplies in force when it was ordered.
+    """
+    dated = orders.where(F.col("store_id").isNotNull() & F.col("ordered_at").isNotNull())
+    key = ["store_id", "month"]
+    sales = dated.select("store_id", utc_month("ordered_at").alias("month"), "order_total") \
+        .groupBy(*key).agg(_revenue().alias("revenue"))
+    placed = dated.select(F.col("id").alias("order_id"), "store_id",
+                          utc_month("ordered_at").alias("month"),
+                          F.unix_seconds("ordered_at").alias("at"))
+    costs = sku_costs(supply_log).withColumnRenamed("sku", "_sku")
+    in_force = ((F.col("sku") == F.col("_sku"))
+                & (F.col("since").isNull() | (F.col("since") <= F.col("at")))
+                & (F.col("until").isNull() | (F.col("at") < F.col("until"))))
+    charged = items.select("order_id", "sku").join(placed, "order_id") \
+        .join(costs, in_force, "left") \
+        .groupBy(*key).agg(F.count(F.lit(1)).alias("units"), F.sum("cost").alias("cost"))
+    cost = F.coalesce(F.col("cost"), _zero()).cast(DecimalType(20, 2))
+    profit = (F.col("revenue") - F.col("supply_cost")).cast(DecimalType(20, 2))
+    return sales.join(charged, key, "left") \
+        .select(*key, "revenue", F.coalesce("units", F.lit(0).cast("long")).alias("units"),
+                cost.alias("supply_cost")) \
+        .withColumn("gross_profit", profit) \
+        .withColumn("margin_pct", percent_of_money("gross_profit", "revenue"))
+
+
 def order_size_distribution(lines: DataFrame) -> DataFrame:
     """How many orders have one, two, three or more lines."""
     sizes = lines.groupBy("order_id").agg(F.count(F.lit(1)).alias("items_per_order"))
@@ -200,3 +281,54 @@ SELECT store_id, month, count(*) AS orders, count(*) FILTER (WHERE amount < 0) A
        CAST(COALESCE(sum(-amount) FILTER (WHERE amount < 0), 0) AS DECIMAL(20,2)) AS refunded,
        count(*) FILTER (WHERE amount < 0) / count(*) AS refund_rate
 FROM o GROUP BY store_id, month"""
+
+STORE_CATEGORY_MIX_CHANGE_SQL = "WITH " + CURRENT_TABLES_SQL + """,
+m AS (SELECT date_trunc('month', timezone('UTC', max(ordered_at))) - INTERVAL 1 MONTH AS this
+      FROM cur_orders),
+l AS (SELECT o.store_id, substr(i.sku, 1, 3) AS category,
+             date_trunc('month', timezone('UTC', o.ordered_at)) AS sold
+      FROM cur_items i JOIN cur_orders o ON i.order_id = o.id
+      WHERE o.store_id IS NOT NULL AND i.sku IS NOT NULL),
+u AS (SELECT store_id, category, strftime(this, '%Y-%m') AS month,
+             count(*) FILTER (WHERE sold = this) AS n, count(*) FILTER (WHERE sold < this) AS p
+      FROM l, m WHERE sold IN (this, this - INTERVAL 1 MONTH) GROUP BY ALL),
+t AS (SELECT *, CAST(sum(n) OVER s AS HUGEINT) AS nt, CAST(sum(p) OVER s AS HUGEINT) AS pt
+      FROM u WINDOW s AS (PARTITION BY store_id)),
+r AS (SELECT *, CASE WHEN nt > 0 THEN CAST(CAST((20000 * n + nt) // (2 * nt) AS DECIMAL(38,0))
+                                           * 0.01 AS DECIMAL(10,2)) END AS a,
+             CASE WHEN pt > 0 THEN CAST(CAST((20000 * p + pt) // (2 * pt) AS DECIMAL(38,0))
+                                        * 0.01 AS DECIMAL(10,2)) END AS b FROM t)
+SELECT store_id, category, month, n AS units, p AS previous_units, a AS share_pct,
+       b AS previous_share_pct, a - b AS change_points FROM r"""
+
+STORE_PROFIT_SQL = "WITH " + CURRENT_TABLES_SQL + """,
+o AS (SELECT id, store_id, strftime(timezone('UTC', ordered_at), '%Y-%m') AS month,
+             epoch_us(ordered_at) AS at, """ + _MONEY_SQL.format(c="order_total") + """ AS amount
+      FROM cur_orders WHERE store_id IS NOT NULL AND ordered_at IS NOT NULL),
+h AS (SELECT id, _load_id * 1000000 AS since, """ + _MONEY_SQL.format(c="cost") + """ AS cost
+      FROM raw_supplies QUALIFY row_number() OVER (
+          PARTITION BY id, _load_id ORDER BY _page DESC, _pos DESC) = 1),
+f AS (SELECT id, """ + _MONEY_SQL.format(c="cost") + """ AS cost
+      FROM raw_supplies QUALIFY row_number() OVER (
+          PARTITION BY id ORDER BY _load_id, _page, _pos) = 1),
+used AS (SELECT o.store_id, o.month, o.at, s.id
+         FROM o JOIN cur_items i ON i.order_id = o.id JOIN cur_supplies s ON s.sku = i.sku),
+paid AS (SELECT u.store_id, u.month,
+                sum(CASE WHEN h.id IS NULL THEN f.cost ELSE h.cost END) AS cost
+         FROM used u JOIN f ON f.id = u.id
+         ASOF LEFT JOIN h ON h.id = u.id AND u.at >= h.since GROUP BY ALL),
+units AS (SELECT o.store_id, o.month, count(*) AS n
+          FROM o JOIN cur_items i ON i.order_id = o.id GROUP BY ALL),
+r AS (SELECT store_id, month, CAST(COALESCE(sum(amount), 0) AS DECIMAL(20,2)) AS revenue
+      FROM o GROUP BY ALL),
+p AS (SELECT r.*, COALESCE(units.n, 0) AS units,
+             CAST(COALESCE(paid.cost, 0) AS DECIMAL(20,2)) AS supply_cost
+      FROM r LEFT JOIN units USING (store_id, month) LEFT JOIN paid USING (store_id, month)),
+g AS (SELECT *, revenue - supply_cost AS gross_profit,
+             CAST((revenue - supply_cost) * 100 AS HUGEINT) AS part,
+             CAST(revenue * 100 AS HUGEINT) AS whole FROM p)
+SELECT store_id, month, revenue, units, supply_cost, gross_profit,
+       CASE WHEN whole <> 0 THEN CAST(sign(part) * sign(whole) * CAST(
+            (20000 * abs(part) + abs(whole)) // (2 * abs(whole)) AS DECIMAL(30,0)) * 0.01
+            AS DECIMAL(20,2)) END AS margin_pct
+FROM g"""

@@ -14,11 +14,13 @@ import time
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillroll.operators import reports, sales
 from tillroll.plans.dataset import Dataset
 from tillroll.plans.loading import load_dataset, load_stats
 from tillroll.sources.landed import ENDPOINTS
+from tillroll.sources.scan import paged_scan_all
 
 log = logging.getLogger(__name__)
 
@@ -58,11 +60,15 @@ def product_analysis(dataset: Dataset) -> Outcome:
             msg = "no sales data: load the dataset first"
             log.warning(msg)
             out.warnings.append(msg)
+            # Reports of earlier sales must not stand beside the empty one.
+            dataset.commit({}, retired=("best_seller", "category_sales", "top_skus"))
             return out
-        out.tables["best_seller"] = dataset.write(top.where("rank = 1").drop("rank"),
-                                                  "best_seller")
-        out.tables["category_sales"] = dataset.write(reports.category_sales(per_sku),
-                                                     "category_sales")
+        parts = {"best_seller": top.where("rank = 1").drop("rank"),
+                 "category_sales": reports.category_sales(per_sku)}
+        versions = {name: dataset.stage(df, name) for name, df in parts.items()}
+        # The fallback of an earlier failure is out of date now.
+        dataset.commit(versions, retired=("top_skus",))
+        out.tables.update({name: dataset.read_version(v) for name, v in versions.items()})
     except Exception as exc:  # the product report degrades to the SKU count
         log.error("product analysis failed, writing the SKU count instead: %s", exc)
         out.errors["top_products"] = str(exc)
@@ -107,20 +113,21 @@ class RunResult:
     duration_s: float
 
 
-def run_pipeline(landed: dict[str, DataFrame], pages, dataset: Dataset,
-                 refresh: bool = False) -> RunResult:
+def run_pipeline(landed: dict[str, DataFrame] | None, pages, dataset: Dataset,
+                 refresh: bool = False, from_current: bool = False) -> RunResult:
     """Load the newest fetch, report statistics, then build the reports.
 
     A load error propagates and no report is written. The merged tables are
     written before any report runs, and reports read them back by name.
+    ``refresh`` and ``from_current`` are those of ``load_dataset``.
     """
     start = time.monotonic()
-    loaded = load_dataset(landed, pages, dataset, refresh=refresh)
+    loaded = load_dataset(landed, pages, dataset, refresh=refresh, from_current=from_current)
     duration = time.monotonic() - start
     stats = load_stats({ep: loaded[ep] for ep in ENDPOINTS}, duration)
     counts = {r["table_name"]: r["records"] for r in stats.collect()}
     for name, n in counts.items():
-        log.info("%s: %d records", name, n)
+        log.info("%s: %d records (%.0f per second)", name, n, n / duration)
     product = product_analysis(dataset)
     supply = supply_chain_analysis(dataset)
     written = {ep: counts[ep] for ep in ENDPOINTS}
@@ -129,3 +136,21 @@ def run_pipeline(landed: dict[str, DataFrame], pages, dataset: Dataset,
             if name not in ("best_seller", "sku_sales"):
                 written[name] = df.count()
     return RunResult(written, stats, product, supply, time.monotonic() - start)
+
+
+def run_from_api(base_url: str, dataset: Dataset, endpoints: dict[str, int | None] | None = None,
+                 load_id: int | None = None, **scan) -> tuple[RunResult, dict[str, int]]:
+    """The whole run: scan the API, merge into the dataset's tables, write the reports.
+
+    ``endpoints`` maps endpoints to page caps (default: all five, uncapped);
+    ``scan`` takes the other settings of ``paged_scan_all``. Fetched pages
+    are kept in a dataset of their own beside ``dataset``. Returns the run's
+    result and the records fetched per endpoint, repeats included. Running
+    again over the same pages changes no table.
+    """
+    landing = Dataset(dataset.spark, dataset.root, f"{dataset.name}_pages")
+    pages = paged_scan_all(dataset.spark, base_url, endpoints or dict.fromkeys(ENDPOINTS),
+                           landing, load_id=load_id, **scan)
+    fetched = {r["endpoint"]: r["n"] or 0 for r in pages.groupBy("endpoint").agg(
+        F.sum(F.json_array_length("body")).alias("n")).collect()}
+    return run_pipeline(None, pages, dataset, from_current=True), fetched

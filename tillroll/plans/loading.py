@@ -169,13 +169,14 @@ def load_dataset(landed: dict[str, DataFrame] | None, pages: DataFrame, dataset:
     the fetch alone) and the quarantine table, then commits them in one
     snapshot: a failure in any endpoint leaves every table as it was. With
     ``from_current``, an endpoint whose table already exists in the dataset
-    merges into that table (one row per id) instead of the landing log.
+    merges into that table (one row per id) instead of the landing log; with
+    neither table nor log, the fetch alone makes the table.
     """
     fetch = FetchDecode.from_pages(pages, staging=dataset)
     existing = dataset.current_versions() if from_current else {}
     tables = {}
     for ep in ENDPOINTS:
-        if refresh:
+        if refresh or (ep not in existing and landed is None):
             tables[ep] = full_refresh(fetch, ep)
             continue
         target = dataset.table(ep) if ep in existing else landed[ep]

@@ -54,6 +54,11 @@ ENDPOINTS = ("orders", "customers", "items", "supplies", "stores")
 LANDED_SCHEMAS: dict[str, StructType] = {
     name: _schema(*fields) for name, fields in RECORD_FIELDS.items()
 }
+# Refund records are handed over by the refund desk; no endpoint serves them.
+LANDED_SCHEMAS["refunds"] = _schema(
+    ("id", StringType()), ("original_order_id", StringType()), ("refunded_at", TimestampType()),
+    ("refund_total", StringType()), ("reason", StringType()),
+    ("item_ids", ArrayType(StringType())))
 
 PAGES_SCHEMA = StructType([
     StructField("endpoint", StringType()),
@@ -85,7 +90,7 @@ def read_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @dataclass
 class Landed:
-    """The five landing logs under one folder, and their current state."""
+    """The landing logs under one folder, and their current state."""
 
     spark: SparkSession
     data_dir: str
@@ -119,6 +124,9 @@ class Landed:
     def stores(self) -> DataFrame:
         return self.current("stores")
 
+    def refunds(self) -> DataFrame:
+        return self.current("refunds")
+
 
 def _current_sql(endpoint: str) -> str:
     return (f"SELECT * FROM raw_{endpoint} QUALIFY row_number() OVER (PARTITION BY id "
