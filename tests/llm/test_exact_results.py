@@ -90,6 +90,16 @@ def test_passages_in_the_middle_of_lines_are_found(docs):
     assert {r["doc_id"] for r in repeated_passages} == {1, 2, 3, 11, 12}
 
 
+def test_altered_passages_meet_under_a_frequent_phrase(spark):
+    # Made-up lines that all begin with the same phrase; each comes once more with another last word.
+    phrase = prose(60, 5)
+    docs = spark.createDataFrame(
+        [(i + 300 * k, " ".join([*phrase, *prose(8000 + i, 6), f"end{k}"])) for i in range(300) for k in range(2)],
+        "doc_id long, text string")
+    found = passages.repeated_passages(docs, threshold=75, min_words=10).collect()
+    assert {r["doc_id"]: r["first_doc_id"] for r in found} == {i: i % 300 for i in range(600)}
+
+
 def test_shards_are_even_and_keep_equal_texts_together(docs, texts, spark):
     many = docs.select("doc_id", "text").unionByName(
         spark.range(100, 160).select(F.col("id").alias("doc_id"), F.lit("the same").alias("text")))
