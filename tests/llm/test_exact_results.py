@@ -100,6 +100,14 @@ def test_altered_passages_meet_under_a_frequent_phrase(spark):
     assert {r["doc_id"]: r["first_doc_id"] for r in found} == {i: i % 300 for i in range(600)}
 
 
+def test_passages_go_on_over_blank_lines(spark):
+    lines = "\r\n\r\n".join(" ".join(prose(8500 + i, 6)) for i in range(2))
+    docs = spark.createDataFrame([(1, lines), (2, lines)], "doc_id long, text string")
+    found = {r["doc_id"]: (r["start"], r["end"], r["words"])
+             for r in passages.repeated_passages(docs, min_words=12).collect()}
+    assert found == dict.fromkeys((1, 2), (0, len(lines.encode()), 12))
+
+
 def test_shards_are_even_and_keep_equal_texts_together(docs, texts, spark):
     many = docs.select("doc_id", "text").unionByName(
         spark.range(100, 160).select(F.col("id").alias("doc_id"), F.lit("the same").alias("text")))
