@@ -176,6 +176,13 @@ def test_recurring_templates_go_and_copies_stay(spark):
     assert all("Posted by" not in t and f"another {i}x" in t for i, t in found.items())
 
 
+def test_short_recurring_lines_go(spark):
+    docs = spark.createDataFrame([(i, f"Read more\n\n{' '.join(prose(9000 + i, 20))}\nMenu") for i in range(30)],
+                                 "doc_id long, text string")
+    found = {r["doc_id"]: r["text"] for r in line_templates.drop_recurring_lines(docs).collect()}
+    assert found == {i: f"\n{' '.join(prose(9000 + i, 20))}" for i in range(30)}
+
+
 def test_misspelled_terms_count_and_quotations_count_less():
     # Made-up insults, for this test only.
     trie = toxicity.LexiconTrie({"grumblefoot": (0.95, 0.9), "snorv*": (0.95, 0.9)})
