@@ -1,10 +1,12 @@
 """Making nested records relational, driven by the schema.
 
-Struct fields become ``parent__child`` columns of the parent table (nested
+Struct fields become ``parent__child`` columns of their table (nested
 structs flatten recursively). Each array field becomes a child table
-``<name>__<field>`` with the parent key, the element's 0-based position
+``<name>__<field>`` with the record's key, the element's 0-based position
 ``_pos`` and the element (flattened the same way when it is a struct).
-Everything is a ``select`` or a ``posexplode``: one pass, no shuffle.
+Arrays inside elements become tables of their own in turn, at any depth: they
+keep the positions above theirs, so every row names its parent row
+(``_pos``, ``_pos_2``, ...). Everything is a ``select`` or a ``posexplode``: one pass, no shuffle.
 """
 
 from __future__ import annotations
@@ -16,43 +18,40 @@ from pyspark.sql.types import ArrayType, StructType
 SEP = "__"
 
 
-def _flat_columns(col: Column, dtype, prefix: str) -> list[Column]:
-    if isinstance(dtype, StructType):
-        out: list[Column] = []
-        for f in dtype.fields:
-            out.extend(_flat_columns(col.getField(f.name), f.dataType, f"{prefix}{SEP}{f.name}"))
-        return out
-    return [col.alias(prefix)]
-
-
 def normalize_nested(df: DataFrame, name: str, key: str = "id") -> dict[str, DataFrame]:
-    """Split a nested table into a flat parent and one child table per array.
+    """Split a nested table into a flat parent and one table per array, at every depth.
 
     Arrays nested inside structs become children too, named by their full
     path. Empty or null arrays give no child rows.
     """
-    parent_cols: list[Column] = []
-    arrays: list[tuple[str, Column, ArrayType]] = []
-
-    def walk(col: Column, dtype, path: str) -> None:
-        if isinstance(dtype, StructType):
-            for f in dtype.fields:
-                walk(col.getField(f.name), f.dataType, f"{path}{SEP}{f.name}")
-        elif isinstance(dtype, ArrayType):
-            arrays.append((path, col, dtype))
-        else:
-            parent_cols.append(col.alias(path))
-
-    for f in df.schema.fields:
-        if f.name == key:
-            parent_cols.append(F.col(key))
-        else:
-            walk(F.col(f.name), f.dataType, f.name)
-    tables = {name: df.select(*parent_cols)}
-    for path, col, dtype in arrays:
-        exploded = df.select(F.col(key).alias(f"{name}_{key}"),
-                             F.posexplode(col).alias("_pos", "_value"))
-        element = _flat_columns(F.col("_value"), dtype.elementType, "value")
-        tables[f"{name}{SEP}{path}"] = exploded.select(
-            f"{name}_{key}", F.col("_pos").cast("int").alias("_pos"), *element)
+    tables: dict[str, DataFrame] = {}
+
+    def split(rows: DataFrame, table: str, links: list[Column], fields: list, depth: int) -> None:
+        flat: list[Column] = []
+        arrays: list[tuple[str, Column, ArrayType]] = []
+
+        def walk(col: Column, dtype, column: str, path: str) -> None:
+            if isinstance(dtype, StructType):
+                for f in dtype.fields:
+                    walk(col.getField(f.name), f.dataType, f"{column}{SEP}{f.name}",
+                         f"{path}{SEP}{f.name}" if path else f.name)
+            elif isinstance(dtype, ArrayType):
+                arrays.append((path or "value", col, dtype))
+            else:
+                flat.append(col.alias(column))
+
+        for field in fields:
+            walk(*field)
+        tables[table] = rows.select(*links, *flat)
+        above = [F.col(key).alias(f"{name}_{key}")] if depth == 0 else links
+        place = "_pos" if depth == 0 else f"_pos_{depth + 1}"
+        for path, col, dtype in arrays:
+            elements = rows.select(*above, F.posexplode(col).alias(place, "_value"))
+            below = [F.col(c) for c in elements.columns[:-2]] + [F.col(place).cast("int").alias(place)]
+            split(elements, f"{table}{SEP}{path}", below,
+                  [(F.col("_value"), dtype.elementType, "value", "")], depth + 1)
+
+    own = [F.col(key)]
+    split(df, name, own, [(F.col(f.name), f.dataType, f.name, f.name)
+                          for f in df.schema.fields if f.name != key], 0)
     return tables

@@ -347,7 +347,9 @@ def page_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The end-of-data rule per endpoint: last page, pages and records kept."""
-    return page_ops.page_cutoff(Landed(spark, data_dir).pages())
+    ds = Dataset.open(spark, SHOP_DATASET)
+    return page_ops.page_cutoff(Landed(spark, data_dir).pages(),
+                                keep=lambda windows: ds.write(windows, "page_windows"))
 
 
 def lost_pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -435,9 +437,11 @@ def load_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
 def full_refresh_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the orders table from the newest fetch alone."""
     pages = Landed(spark, data_dir).pages().where(F.col("endpoint") == "orders")
-    fetch = loading.FetchDecode.from_pages(pages)
-    return Dataset.open(spark, SHOP_DATASET).write(loading.full_refresh(fetch, "orders"),
-                                                   "orders")
+    ds = Dataset.open(spark, SHOP_DATASET)
+    fetch = loading.FetchDecode.from_pages(pages, staging=ds)
+    written = ds.write(loading.full_refresh(fetch, "orders"), "orders")
+    ds.discard_scratch()
+    return written
 
 
 def merge_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

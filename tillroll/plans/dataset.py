@@ -6,8 +6,8 @@ Layout under ``<root>/<name>/``:
   table. A version is written once into a fresh directory and never
   modified, so readers of an older version are never disturbed.
 - ``_snapshots/<commit time>-<token>/``: one small Parquet file per commit
-  holding the complete mapping after it: ``table_name, version, batch_id``
-  for every table. Folder names start with the commit time in microseconds
+  holding the complete mapping after it: ``table_name, version, batch_id,
+  rows`` for every table, the rows counted while the version was written. Folder names start with the commit time in microseconds
   since the epoch (zero-padded, independent of any session time zone), so
   the current state is the last complete folder by name: a listing and one
   small read, however many commits came before.
@@ -17,9 +17,17 @@ multi-table load switches every table at once or none. Spark's job commit
 makes each version directory and each snapshot appear whole (a folder
 without its success marker is ignored). One writer per dataset is assumed.
 
-Old versions of tables are kept; removing them is left to the dataset's
-owner. Scratch versions a job stages for itself (names starting with ``_``)
-are removed by the same job once it no longer needs them.
+A small change need not rewrite a table: :meth:`Dataset.stage_replaced`
+writes only the rows of the keys that changed, as a table of changes beside it
+(``orders@id`` for ``orders`` keyed by ``id``), and :meth:`Dataset.table` lays
+them over the rest. Once they reach a share of the table, both are written as
+one again.
+
+A version that one program writes and replaces again is deleted when that
+program ends, so that none of its readers loses it. Versions of earlier programs
+are kept; removing them is left to the dataset's owner. Scratch versions a job
+stages for itself (names starting with ``_``) are removed by the same job
+once it no longer needs them.
 """
 
 from __future__ import annotations
@@ -28,11 +36,15 @@ import datetime as _dt
 import time
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 CATALOG = "_snapshots"
 NO_LIMIT = 0
-_CATALOG_SCHEMA = "table_name string, version string, batch_id bigint"
+# Changes are merged into their table once they hold more than one in so many of its rows.
+MERGE_SHARE = 8
+_CATALOG_SCHEMA = "table_name string, version string, batch_id bigint, rows bigint"
+_REPLACED = "_replaced"
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -52,9 +64,18 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def _overlay(rows: DataFrame, changes: DataFrame, keys: list[str]) -> DataFrame:
+    """``rows`` with those of changed keys replaced."""
+    return rows.join(changes.select(*keys).distinct(), keys, "left_anti").select(*rows.columns) \
+        .unionByName(changes.where(~F.col(_REPLACED)).drop(_REPLACED))
+
+
 class Dataset:
     """A named set of versioned Parquet tables under a root folder."""
 
+    # Full paths of the versions this program has written.
+    _written: set[str] = set()
+
     def __init__(self, spark: SparkSession, root: str, name: str):
         self.spark = spark
         self.root = root.rstrip("/")
@@ -62,6 +83,7 @@ class Dataset:
         self.path = f"{self.root}/{name}"
         self._scratch: set[str] = set()
         self._known: dict[str, tuple[str, int | None]] | None = None
+        self._rows: dict[str, int | None] = {}
 
     @classmethod
     def open(cls, spark: SparkSession, name: str, root: str | None = None) -> "Dataset":
@@ -80,20 +102,57 @@ class Dataset:
         version = self._new_version(table)
         if table.startswith("_"):
             self._scratch.add(version)
-        df.write.option("maxRecordsPerFile", max_records_per_file) \
+        counted = Observation()
+        df.observe(counted, F.count(F.lit(1)).alias("rows")) \
+            .write.option("maxRecordsPerFile", max_records_per_file) \
             .parquet(f"{self.path}/{version}")
+        self._rows[version] = counted.get["rows"]
+        Dataset._written.add(f"{self.path}/{version}")
         return version
 
+    def stage_replaced(self, table: str, keys: list[str], touched: DataFrame,
+                       rows: DataFrame) -> dict[str, str]:
+        """Stage a change of a current table: ``rows`` replace all rows of the ``touched`` keys.
+
+        ``touched`` holds distinct keys without nulls; one that has no row in
+        ``rows`` goes from the table. Returns the versions to commit. Only the
+        changes are written, unless they have grown to a share of the table.
+        """
+        name = f"{table}@{','.join(keys)}"
+        current = self.current_versions()
+        base = self.read_version(current[table][0])
+        marks = touched.select(*keys, *[F.lit(None).cast(f.dataType).alias(f.name)
+                                        for f in base.schema.fields if f.name not in keys],
+                               F.lit(True).alias(_REPLACED))
+        changes = rows.select(*base.columns, F.lit(False).alias(_REPLACED)).unionByName(marks)
+        if name in current:
+            earlier = self.read_version(current[name][0])
+            changes = earlier.join(touched.select(*keys), keys, "left_anti").unionByName(changes)
+        version = self.stage(changes, name)
+        total = self._rows.get(current[table][0])
+        if total is None or self._rows[version] * MERGE_SHARE <= total:
+            return {name: version}
+        self._scratch.add(version)
+        return {table: self.stage(_overlay(base, self.read_version(version), keys), table)}
+
     def commit(self, versions: dict[str, str], batch_id: int | None = None,
                retired: tuple[str, ...] = ()) -> None:
         """Make staged versions current and ``retired`` tables absent, all in one snapshot."""
-        current = {t: v for t, v in self._read_snapshot().items() if t not in retired}
+        before = self._read_snapshot()
+        # A table written as a whole leaves no changes to lay over it.
+        current = {t: v for t, v in before.items()
+                   if t not in retired and t.partition("@")[0] not in {*versions, *retired}}
         current.update({t: (v, batch_id) for t, v in versions.items()})
-        rows = [(t, v, b) for t, (v, b) in sorted(current.items())]
+        rows = [(t, v, b, self._rows.get(v)) for t, (v, b) in sorted(current.items())]
         folder = f"{time.time_ns() // 1000:020d}-{uuid.uuid4().hex[:8]}"
         self.spark.createDataFrame(rows, _CATALOG_SCHEMA).coalesce(1) \
             .write.parquet(f"{self.path}/{CATALOG}/{folder}")
         self._known = current
+        kept = {v for v, _ in current.values()}
+        for version, _ in before.values():
+            if version not in kept and f"{self.path}/{version}" in Dataset._written:
+                fs, path = self._fs(f"{self.path}/{version}")
+                fs.deleteOnExit(path)
 
     def write(self, df: DataFrame, table: str,
               max_records_per_file: int = NO_LIMIT,
@@ -122,7 +181,7 @@ class Dataset:
         committed = {v for v, _ in self._read_snapshot().values()}
         for version in sorted(self._scratch - committed):
             self._remove(f"{self.path}/{version}")
-        self._scratch.clear()
+        self._scratch &= committed
 
     def _remove(self, path: str) -> None:
         fs, hadoop_path = self._fs(path)
@@ -158,6 +217,7 @@ class Dataset:
             return {}
         rows = self.spark.read.schema(_CATALOG_SCHEMA) \
             .parquet(f"{self.path}/{CATALOG}/{latest}").collect()
+        self._rows.update({r["version"]: r["rows"] for r in rows if r["rows"] is not None})
         return {r["table_name"]: (r["version"], r["batch_id"]) for r in rows}
 
     def refresh(self) -> None:
@@ -175,14 +235,28 @@ class Dataset:
         return dict(self._known)
 
     def tables(self) -> list[str]:
-        return sorted(self.current_versions())
+        return sorted(t for t in self.current_versions() if "@" not in t)
 
     def table(self, name: str) -> DataFrame:
         """The current version of a table."""
         versions = self.current_versions()
         if name not in versions:
             raise KeyError(f"dataset {self.name!r} has no table {name!r}")
-        return self.read_version(versions[name][0])
+        rows = self.read_version(versions[name][0])
+        for other, (version, _) in versions.items():
+            if other.startswith(f"{name}@"):
+                rows = _overlay(rows, self.read_version(version), other.partition("@")[2].split(","))
+        return rows
+
+    def row_count(self, name: str) -> int:
+        """The rows of a current table, as counted when it was written.
+
+        A table that has changes beside it is counted now.
+        """
+        version = self.current_versions()[name][0]
+        changed = any(t.startswith(f"{name}@") for t in self.current_versions())
+        known = None if changed else self._rows.get(version)
+        return self.table(name).count() if known is None else known
 
     def last_batch(self, name: str) -> int | None:
         """The batch id recorded with a table's current version, if any."""
@@ -190,8 +264,7 @@ class Dataset:
 
     def register_views(self, names: list[str] | None = None) -> list[str]:
         """Register the current tables as temporary views under their names."""
-        versions = self.current_versions()
-        chosen = names or sorted(versions)
+        chosen = names or self.tables()
         for n in chosen:
-            self.read_version(versions[n][0]).createOrReplaceTempView(n)
+            self.table(n).createOrReplaceTempView(n)
         return chosen

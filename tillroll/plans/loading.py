@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from tillroll.functions.lineage import LINEAGE, dedup_by_key
+from tillroll.functions.nesting import normalize_nested
 from tillroll.plans.dataset import Dataset
 from tillroll.sources.landed import ENDPOINTS, RECORD_FIELDS, TAGS_TYPE
 from tillroll.sources.pages import decode_pages, kept_pages, latest_fetches
@@ -75,6 +76,44 @@ def merge_upsert(target: DataFrame, incoming: DataFrame, key: str = "id") -> Dat
     return kept.unionByName(latest_in, allowMissingColumns=True)
 
 
+def replace_rows(dataset: Dataset, table: str, keys: list[str], touched: DataFrame,
+                 rows: DataFrame) -> dict[str, str]:
+    """Stage ``rows`` in place of all rows of the ``touched`` keys; the versions to commit.
+
+    The table is made if there is none. A column it lacks is added, null in
+    the other rows; then the table is written anew.
+    """
+    if table not in dataset.tables():
+        return {table: dataset.stage(rows, table)}
+    current = dataset.table(table)
+    if set(rows.columns) <= set(current.columns):
+        missing = [F.lit(None).cast(f.dataType).alias(f.name)
+                   for f in current.schema.fields if f.name not in rows.columns]
+        return dataset.stage_replaced(table, keys, touched, rows.select("*", *missing))
+    kept = current.join(touched.select(*keys), keys, "left_anti")
+    return {table: dataset.stage(rows.unionByName(kept, allowMissingColumns=True), table)}
+
+
+def load_nested(dataset: Dataset, records: DataFrame, name: str,
+                key: str = "id") -> dict[str, DataFrame]:
+    """Merge nested records into linked tables, one for each level of lists.
+
+    ``records`` has one row per ``key``. A record that is loaded again replaces
+    its rows at every level, so a shortened list leaves none behind. All
+    tables are switched together.
+    """
+    # Written once: every level is split from it.
+    records = dataset.read_version(dataset.stage(records, f"_{name}"))
+    staged, parts = {}, normalize_nested(records, name, key)
+    for table, rows in parts.items():
+        link = key if table == name else f"{name}_{key}"
+        touched = records.select(F.col(key).alias(link))
+        staged |= replace_rows(dataset, table, [link], touched, rows)
+    dataset.commit(staged)
+    dataset.discard_scratch()
+    return {table: dataset.table(table) for table in parts}
+
+
 @dataclass
 class FetchDecode:
     """The newest fetch's records, validated, for every endpoint at once."""

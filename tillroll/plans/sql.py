@@ -35,7 +35,5 @@ def run_sql(spark: SparkSession, tables: dict[str, DataFrame], query: str) -> Da
 
 def dataset_sql(dataset: Dataset, query: str) -> DataFrame:
     """Run Spark SQL over the current tables of a reopened dataset."""
-    versions = dataset.current_versions()
-    tables = {name: dataset.read_version(v) for name, (v, _) in versions.items()
-              if not name.startswith("_")}
+    tables = {name: dataset.table(name) for name in dataset.tables() if not name.startswith("_")}
     return run_sql(dataset.spark, tables, query)

@@ -17,6 +17,10 @@ Besides ``http(s)://`` base URLs, a ``file://`` folder serves pages from
 files ``<folder>/<endpoint>/<page>.json`` (a missing file is an empty
 page), so a fetch can be replayed without a network.
 
+``spark.readStream.format("shop_api")`` follows one endpoint whose list only
+grows. Its offsets are page numbers with the records seen on that page, so a
+batch starts at the first page that was not full at the last look.
+
 This module only imports the standard library and PySpark, and is pickled
 by value, so executors need no copy of the package.
 """
@@ -32,7 +36,8 @@ import urllib.parse
 import urllib.request
 
 from pyspark import cloudpickle
-from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
+from pyspark.sql.datasource import (DataSource, DataSourceReader, DataSourceStreamReader,
+                                    InputPartition)
 
 PAGE_TABLE_DDL = ("endpoint string, page int, status string, body string, error string, "
                   "_load_id bigint, fetched_at timestamp")
@@ -103,6 +108,57 @@ class ShopApiReader(DataSourceReader):
             yield (ep, page, status, body, error, self.load_id, fetched)
 
 
+class ShopApiStreamReader(DataSourceStreamReader):
+    """Pages of one endpoint from where the last batch ended.
+
+    An offset ``{"page": 12, "records": 37}`` says that the list ended on page
+    12 with 37 records. ``start_page`` names the first page that may be looked at;
+    a caller that keeps its progress passes it, and pages before it are never fetched.
+    """
+
+    def __init__(self, options: dict[str, str]):
+        self.start = int(options.get("start_page", "1"))
+        endpoint = options["endpoint"]
+        self.pages = ShopApiReader({**options, "ranges": json.dumps({endpoint: [1, 0]})})
+        self.endpoint = endpoint
+
+    def _records(self, page: int) -> int:
+        """How many records a page has now; a page that can't be fetched stops the batch."""
+        r = self.pages
+        status, body, error = fetch_page(r.base_url, r.paths.get(self.endpoint, "/" + self.endpoint),
+                                         self.endpoint, page, r.page_size, r.timeout)
+        if status == "failed":
+            raise RuntimeError(f"{self.endpoint}, page {page}: {error}")
+        return len(json.loads(body)) if status == "ok" else 0
+
+    def initialOffset(self) -> dict:
+        return {"page": self.start - 1, "records": self.pages.page_size}
+
+    def latestOffset(self) -> dict:
+        """The end of the list: steps double until a page is empty, then the gap is halved."""
+        low, step, counts = self.start - 1, 1, {self.start - 1: self.pages.page_size}
+        while self._count(counts, low + step):
+            low, step = low + step, step * 2
+        high = low + step
+        while high - low > 1:
+            middle = (low + high) // 2
+            low, high = (middle, high) if self._count(counts, middle) else (low, middle)
+        return {"page": low, "records": counts[low]}
+
+    def _count(self, counts: dict[int, int], page: int) -> int:
+        if page not in counts:
+            counts[page] = self._records(page)
+        return counts[page]
+
+    def partitions(self, start: dict, end: dict):
+        first = start["page"] + (start["records"] >= self.pages.page_size)
+        self.pages.ranges = {self.endpoint: (first, end["page"])}
+        return self.pages.partitions()
+
+    def read(self, partition: PageRange):
+        return self.pages.read(partition)
+
+
 class ShopApiDataSource(DataSource):
     """``format("shop_api")``: pages of one endpoint of a paginated JSON API."""
 
@@ -116,5 +172,8 @@ class ShopApiDataSource(DataSource):
     def reader(self, schema):
         return ShopApiReader(self.options)
 
+    def streamReader(self, schema):
+        return ShopApiStreamReader(self.options)
+
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -12,6 +12,8 @@ inspected without a Python round trip.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -34,24 +36,41 @@ def _blank(body: Column) -> Column:
     return body.isNull() | (F.btrim(body, F.lit(WHITE_SPACE)) == "")
 
 
+# A JSON string, with its quotes.
+_JSON_STRING = r'"([^"\\]*+(?:\\.[^"\\]*+)*+)"'
+
+
+def _elements_one_by_one(body: Column) -> Column:
+    """A JSON array's elements, each parsed alone; one that can't be is kept as plain text.
+
+    Spark returns string elements without their quotes, so ``"5"`` and ``5`` look
+    alike. A copy of the body whose strings all begin with a letter tells them apart.
+    """
+    texts = F.from_json(body, "array<string>")
+    marked = F.from_json(F.regexp_replace(body, _JSON_STRING, '"s$1"'), "array<string>")
+    return F.zip_with(texts, marked, lambda text, mark: (
+        F.when(text.isNull(), F.parse_json(F.lit("null")))
+        .when(mark.startswith("s"), text.cast("variant"))
+        .otherwise(F.coalesce(F.try_parse_json(text), text.cast("variant")))))
+
+
 def decode_pages(latest: DataFrame) -> DataFrame:
     """Classify each fetch and parse its body.
 
     Adds ``elements`` (the body as ``array<variant>``, null unless the body
     is a JSON array), ``n`` (its length) and ``kind``: ``failed`` when the
-    status is failed or the body is neither blank nor a JSON array,
-    ``empty`` for a blank body or an empty array, else ``ok``. An element
+    status is failed or the body is neither blank, ``null`` nor a JSON array,
+    ``empty`` for a blank body, ``null`` or an empty array, else ``ok``. An element
     that repeats a key is kept as plain text, so it costs no other record.
     """
     whole = F.try_variant_get(F.try_parse_json("body"), "$", "array<variant>")
-    # One repeated key makes the parser refuse the whole body: take such bodies element by element.
-    singly = F.transform(F.from_json("body", "array<string>"),
-                         lambda e: F.coalesce(F.try_parse_json(e), e.cast("variant")))
+    # One repeated key makes the parser refuse the whole body.
+    singly = _elements_one_by_one(F.col("body"))
     d = latest.withColumn("elements", F.coalesce(whole, singly)).withColumn("n", F.size("elements"))
     d = d.withColumn("n", F.when(F.col("elements").isNotNull(), F.col("n")))
-    kind = (F.when((F.col("status") == "failed")
-                   | (~_blank(F.col("body")) & F.col("elements").isNull()), "failed")
-            .when(_blank(F.col("body")) | (F.col("n") == 0), "empty")
+    nothing = _blank(F.col("body")) | (F.btrim("body", F.lit(WHITE_SPACE)) == "null")
+    kind = (F.when((F.col("status") == "failed") | (~nothing & F.col("elements").isNull()), "failed")
+            .when(nothing | (F.col("n") == 0), "empty")
             .otherwise("ok"))
     return d.withColumn("kind", kind)
 
@@ -120,62 +139,94 @@ def page_audit(pages: DataFrame) -> DataFrame:
     )
 
 
-def cutoff_pages(decoded: DataFrame, window: int = WINDOW_PAGES,
-                 patience: int = PATIENCE) -> DataFrame:
+# Windows are summarised in stretches of so many.
+_STRETCH = 1000
+
+
+def page_windows(decoded: DataFrame, window: int = WINDOW_PAGES) -> DataFrame:
+    """Pages present and records per window of ``window`` pages, counted from page 1."""
+    w = F.floor((F.col("page") - 1) / window).cast("long")
+    return decoded.groupBy("endpoint", "_load_id", w.alias("w")).agg(
+        F.count(F.lit(1)).alias("pages"),
+        F.sum(F.coalesce(F.col("n"), F.lit(0))).cast("long").alias("records"))
+
+
+def _first_stop(seen: Column, spans: Column, patience: int) -> Column:
+    """The last data window and the first window that ends a scan, over ordered spans.
+
+    A span has its ``first`` and ``last`` data window and the ``stop`` inside
+    it, if a gap there is long enough; ``seen`` is the last data window before.
+    """
+    start = F.struct(seen.cast("long").alias("last"), F.lit(None).cast("long").alias("stop"))
+    return F.aggregate(spans, start, lambda so_far, span: F.struct(
+        span["last"].alias("last"),
+        F.coalesce(so_far["stop"],
+                   F.when(span["first"] > so_far["last"] + patience, so_far["last"] + patience),
+                   span["stop"]).alias("stop")))
+
+
+def cutoff_windows(windows: DataFrame, window: int = WINDOW_PAGES,
+                   patience: int = PATIENCE) -> DataFrame:
     """The last page scanned per ``(endpoint, _load_id)`` under the end-of-data rule.
 
-    Pages are grouped in windows of ``window`` from page 1. Scanning windows
-    in order, a window without records adds one to a counter and a window
-    with records resets it; the scan ends after the window that brings the
-    counter to ``patience``, or after the window holding the highest page.
+    Scanning windows in order, one without records adds one to a counter and
+    one with records resets it; the scan ends after the window that brings
+    the counter to ``patience``, or after the window holding the highest page.
 
-    The stopping window is found without ordering a whole run in one task:
-    it is the first data window followed by ``patience`` windows without
-    data (an equi-join against the set of data windows), or window
-    ``patience - 1`` when the run starts without data.
+    Windows are summarised twice by the gaps between those with data: first
+    in stretches of a thousand, then the stretches of a run. So no task orders
+    all windows of a long run.
     """
-    w = F.floor((F.col("page") - 1) / window).cast("long")
-    per_window = decoded.groupBy("endpoint", "_load_id", w.alias("w")).agg(
-        F.max(F.coalesce(F.col("n"), F.lit(0)) > 0).alias("has_records"))
-    data = per_window.where("has_records").select("endpoint", "_load_id", "w")
-    followers = data.select("endpoint", "_load_id", F.col("w").alias("d"),
-                            F.explode(F.sequence(F.col("w") + 1, F.col("w") + patience))
-                            .alias("w"))
-    blocked = followers.join(data, ["endpoint", "_load_id", "w"], "left_semi") \
-        .select("endpoint", "_load_id", F.col("d").alias("w")).distinct()
-    stops = data.join(blocked, ["endpoint", "_load_id", "w"], "left_anti") \
-        .select("endpoint", "_load_id", (F.col("w") + patience).alias("stop"))
-    runs = per_window.groupBy("endpoint", "_load_id").agg(
-        F.max("w").alias("max_w"),
-        F.min(F.when(F.col("has_records"), F.col("w"))).alias("first_data"))
-    first_stop = stops.groupBy("endpoint", "_load_id").agg(F.min("stop").alias("stop"))
-    r = runs.join(first_stop, ["endpoint", "_load_id"], "left")
-    lead_in = F.when(F.col("first_data").isNull() | (F.col("first_data") >= patience),
-                     F.lit(patience - 1))
-    end_w = F.least(F.col("max_w"), F.col("stop"), lead_in)
-    return r.select("endpoint", "_load_id",
-                    ((end_w + 1) * window).cast("int").alias("last_page"))
-
-
-def page_cutoff(pages: DataFrame, window: int = WINDOW_PAGES,
-                patience: int = PATIENCE, start_page: int = 1) -> DataFrame:
+    run = ["endpoint", "_load_id"]
+    data = F.sort_array(F.collect_set(F.when(F.col("records") > 0, F.col("w"))))
+    single = F.transform(data, lambda w: F.struct(w.alias("first"), w.alias("last"),
+                                                  F.lit(None).cast("long").alias("stop")))
+    stretches = windows.groupBy(*run, F.floor(F.col("w") / _STRETCH).alias("stretch")).agg(
+        F.max("w").alias("high"), single.alias("data"))
+    first = F.col("data")[0]["first"]
+    gaps = _first_stop(first, F.col("data"), patience)
+    span = F.when(F.size("data") > 0, F.struct(first.alias("first"), gaps["last"].alias("last"),
+                                               gaps["stop"].alias("stop")))
+    runs = stretches.select(*run, "high", span.alias("span")).groupBy(*run).agg(
+        F.max("high").alias("high"), F.sort_array(F.collect_list("span")).alias("spans"))
+    # A run starts as if the window before page 1 had data.
+    end = _first_stop(F.lit(-1), F.col("spans"), patience)
+    end_w = F.least("high", F.coalesce(end["stop"], end["last"] + patience))
+    return runs.select(*run, ((end_w + 1) * window).cast("int").alias("last_page"))
+
+
+def cutoff_pages(decoded: DataFrame, window: int = WINDOW_PAGES,
+                 patience: int = PATIENCE) -> DataFrame:
+    """The last page scanned per ``(endpoint, _load_id)``; see :func:`cutoff_windows`."""
+    return cutoff_windows(page_windows(decoded, window), window, patience)
+
+
+def page_cutoff(pages: DataFrame, window: int = WINDOW_PAGES, patience: int = PATIENCE,
+                start_page: int = 1, keep: Callable[[DataFrame], DataFrame] | None = None
+                ) -> DataFrame:
     """What the end-of-data rule keeps and drops per endpoint and run.
 
     Windows are counted from ``start_page`` (pages before it are ignored).
+    ``keep``, if given, writes a table and returns it read back: the small table
+    of windows then serves both the rule and the counts, and each page
+    body is parsed once.
     """
     if start_page != 1:
         pages = pages.where(F.col("page") >= start_page) \
             .withColumn("page", F.col("page") - (start_page - 1))
-    d = decode_pages(latest_fetches(pages))
+    windows = page_windows(decode_pages(latest_fetches(pages)), window)
+    if keep is not None:
+        windows = keep(windows)
     # One row per endpoint and run.
-    cut = F.broadcast(cutoff_pages(d, window, patience))
-    j = d.join(cut, ["endpoint", "_load_id"])
-    kept = F.col("page") <= F.col("last_page")
-    n = F.coalesce(F.col("n"), F.lit(0))
-    return j.groupBy("endpoint", "_load_id", "last_page").agg(
-        F.count_if(kept).alias("pages_kept"),
-        F.coalesce(F.sum(F.when(kept, n)), F.lit(0)).cast("long").alias("records_kept"),
-        F.coalesce(F.sum(F.when(~kept, n)), F.lit(0)).cast("long").alias("records_dropped"),
+    cut = F.broadcast(cutoff_windows(windows, window, patience))
+    # The rule always stops at the end of a window.
+    kept = (F.col("w") + 1) * window <= F.col("last_page")
+
+    def total(of: str, where: Column) -> Column:
+        return F.coalesce(F.sum(F.when(where, F.col(of))), F.lit(0)).cast("long")
+    return windows.join(cut, ["endpoint", "_load_id"]).groupBy("endpoint", "_load_id", "last_page").agg(
+        total("pages", kept).alias("pages_kept"), total("records", kept).alias("records_kept"),
+        total("records", ~kept).alias("records_dropped"),
     ).select("endpoint", "_load_id",
              (F.col("last_page") + (start_page - 1)).cast("int").alias("last_page"),
              "pages_kept", "records_kept", "records_dropped")
@@ -225,9 +276,9 @@ kinds AS (SELECT *,
 PAGE_AUDIT_SQL = "WITH " + _LATEST_PAGES_SQL + """
 SELECT endpoint, _load_id,
   count(*) FILTER (WHERE status <> 'failed' AND n > 0) AS pages_ok,
-  count(*) FILTER (WHERE status <> 'failed' AND (body IS NULL OR trim(body) = '' OR n = 0))
+  count(*) FILTER (WHERE status <> 'failed' AND (body IS NULL OR trim(body) IN ('', 'null') OR n = 0))
     AS pages_empty,
-  count(*) FILTER (WHERE status = 'failed' OR (body IS NOT NULL AND trim(body) <> ''
+  count(*) FILTER (WHERE status = 'failed' OR (body IS NOT NULL AND trim(body) NOT IN ('', 'null')
                                                AND n IS NULL)) AS pages_failed,
   CAST(COALESCE(sum(n) FILTER (WHERE status <> 'failed' AND n > 0), 0) AS BIGINT) AS records
 FROM kinds GROUP BY endpoint, _load_id"""

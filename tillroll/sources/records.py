@@ -9,13 +9,14 @@ so a load can write them to a quarantine table instead of dropping them.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from tillroll.functions.lineage import latest_per_key
 from tillroll.functions.money import is_valid_money
 from tillroll.functions.times import is_iso_datetime, parse_iso_datetime
+from tillroll.sources.fields import kinds_type, value_kind
 from tillroll.sources.landed import RECORD_FIELDS, TAGS_TYPE
 from tillroll.sources.pages import (
     decode_pages,
@@ -73,13 +74,15 @@ def checked_records(decoded: DataFrame) -> DataFrame:
 def quarantine_records(pages: DataFrame) -> DataFrame:
     """Every fetched page or record a load must reject, with the reason."""
     d = decode_pages(latest_fetches(pages))
-    bad_pages = d.where((F.col("status") == "ok") & F.col("elements").isNull()).select(
-        "endpoint", "_load_id", F.col("page").alias("_page"),
-        F.lit(None).cast("int").alias("_pos"), F.lit(None).cast("string").alias("id"),
-        F.lit("bad_page").alias("reason"))
-    bad_records = checked_records(d).where(F.col("reason").isNotNull()) \
-        .select(*QUARANTINE_COLUMNS)
-    return bad_pages.unionByName(bad_records)
+    # A page whose body is no array gives one row without position.
+    recs = d.select("endpoint", "_load_id", F.col("page").alias("_page"), "status",
+                    F.col("elements").isNull().alias("no_array"),
+                    F.posexplode_outer("elements").alias("_pos", "value"))
+    reason = F.when(F.col("_pos").isNotNull(), reject_reason(F.col("endpoint"), F.col("value"))) \
+        .when(F.col("no_array") & (F.col("status") == "ok"), "bad_page")
+    return recs.select("endpoint", "_load_id", "_page", F.col("_pos").cast("int").alias("_pos"),
+                       text_field(F.col("value"), "id").alias("id"), reason.alias("reason")) \
+        .where(F.col("reason").isNotNull())
 
 
 def typed_records(checked: DataFrame, endpoint: str) -> DataFrame:
@@ -138,19 +141,6 @@ def schema_drift(pages: DataFrame) -> DataFrame:
         .groupBy("endpoint", "field").agg(F.count(F.lit(1)).alias("records"))
 
 
-def _value_kind(v: Column) -> Column:
-    """The JSON kind of a value: null, boolean, integer, number, string, object, array."""
-    s = F.schema_of_variant(v)
-    return (F.when(F.is_variant_null(v), "null")
-            .when(s == "BOOLEAN", "boolean")
-            .when(s.isin("TINYINT", "SMALLINT", "INT", "BIGINT"), "integer")
-            .when(s.startswith("DECIMAL") | s.isin("FLOAT", "DOUBLE"), "number")
-            .when(s == "STRING", "string")
-            .when(s.startswith("OBJECT"), "object")
-            .when(s.startswith("ARRAY"), "array")
-            .otherwise("other"))
-
-
 def infer_types(pages: DataFrame) -> DataFrame:
     """Column types of each endpoint's records, derived from every value.
 
@@ -158,40 +148,23 @@ def infer_types(pages: DataFrame) -> DataFrame:
     that kind (integers and other numbers mixing to ``double``),
     ``timestamp`` when all are full ISO-8601 date-time strings, ``struct``
     or ``array`` for objects and arrays, otherwise ``string``. A field is
-    nullable when some record lacks it or holds null.
+    nullable when some record lacks the field or holds null.
     """
     objects = object_records(pages)
-    totals = objects.groupBy("endpoint").agg(F.count(F.lit(1)).alias("_records"))
-    f = _fields(objects).select(
-        "endpoint", "field", _value_kind(F.col("fvalue")).alias("k"),
-        F.try_variant_get(F.col("fvalue"), "$", "string").alias("txt"))
-    nonnull = F.col("k") != "null"
-
-    def all_kind(*kinds: str) -> Column:
-        return F.count_if(nonnull & ~F.col("k").isin(*kinds)) == 0
-
-    per_field = f.groupBy("endpoint", "field").agg(
-        F.count(F.lit(1)).alias("_present"),
-        F.count_if(nonnull).alias("_values"),
-        all_kind("boolean").alias("_bool"),
-        all_kind("integer").alias("_int"),
-        all_kind("integer", "number").alias("_num"),
-        (F.count_if(nonnull & ~((F.col("k") == "string") & is_iso_datetime("txt"))) == 0)
-        .alias("_ts"),
-        all_kind("object").alias("_obj"),
-        all_kind("array").alias("_arr"),
-    )
-    t = (F.when(F.col("_values") == 0, "string")
-         .when(F.col("_bool"), "boolean")
-         .when(F.col("_int"), "bigint")
-         .when(F.col("_num"), "double")
-         .when(F.col("_ts"), "timestamp")
-         .when(F.col("_obj"), "struct")
-         .when(F.col("_arr"), "array")
-         .otherwise("string"))
-    j = per_field.join(totals, "endpoint")
-    return j.select("endpoint", "field", t.alias("type"),
-                    ((F.col("_values") < F.col("_records"))).alias("nullable"))
+    # An extra entry without name counts the records in the same pass.
+    members = F.concat(
+        F.array(F.struct(F.lit(None).cast("string").alias("key"), F.lit(None).cast("variant").alias("value"))),
+        F.map_entries(F.try_variant_get("value", "$", "map<string,variant>")))
+    kind = value_kind(F.col("m.value"))
+    per_field = objects.select("endpoint", F.explode(members).alias("m")) \
+        .select("endpoint", F.col("m.key").alias("field"), kind.alias("kind")) \
+        .groupBy("endpoint", "field").agg(
+            F.bit_or("kind").alias("kinds"), F.count(F.lit(1)).alias("entries"),
+            F.count_if(F.col("kind") != 0).alias("values"))
+    records = F.max(F.when(F.col("field").isNull(), F.col("entries"))).over(Window.partitionBy("endpoint"))
+    return per_field.withColumn("records", records).where(F.col("field").isNotNull()).select(
+        "endpoint", "field", kinds_type(F.col("kinds")).alias("type"),
+        (F.col("values") < F.col("records")).alias("nullable"))
 
 
 def normalize_nested(pages: DataFrame) -> DataFrame:
