@@ -349,7 +349,7 @@ def page_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The end-of-data rule per endpoint: last page, pages and records kept."""
     ds = Dataset.open(spark, SHOP_DATASET)
     return page_ops.page_cutoff(Landed(spark, data_dir).pages(),
-                                keep=lambda windows: ds.write(windows, "page_windows"))
+                                keep=lambda windows: ds.read_version(ds.stage(windows, "_page_windows")))
 
 
 def lost_pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -430,8 +430,8 @@ def load_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the newest fetch to all five tables; records per table and total."""
     shop = Landed(spark, data_dir)
     ds = Dataset.open(spark, SHOP_DATASET)
-    written = loading.load_dataset(_landed_tables(shop), shop.pages(), ds)
-    return loading.load_stats({ep: written[ep] for ep in ENDPOINTS})
+    loading.load_dataset(_landed_tables(shop), shop.pages(), ds)
+    return loading.dataset_stats(ds, ENDPOINTS)
 
 
 def full_refresh_orders(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tillroll.operators import reports, sales
 from tillroll.plans.dataset import Dataset
-from tillroll.plans.loading import load_dataset, load_stats
+from tillroll.plans.loading import dataset_stats, load_dataset
 from tillroll.sources.landed import ENDPOINTS
 from tillroll.sources.scan import paged_scan_all
 
@@ -122,9 +122,9 @@ def run_pipeline(landed: dict[str, DataFrame] | None, pages, dataset: Dataset,
     ``refresh`` and ``from_current`` are those of ``load_dataset``.
     """
     start = time.monotonic()
-    loaded = load_dataset(landed, pages, dataset, refresh=refresh, from_current=from_current)
+    load_dataset(landed, pages, dataset, refresh=refresh, from_current=from_current)
     duration = time.monotonic() - start
-    stats = load_stats({ep: loaded[ep] for ep in ENDPOINTS}, duration)
+    stats = dataset_stats(dataset, ENDPOINTS, duration)
     counts = {r["table_name"]: r["records"] for r in stats.collect()}
     for name, n in counts.items():
         log.info("%s: %d records (%.0f per second)", name, n, n / duration)

@@ -23,8 +23,8 @@ writes only the rows of the keys that changed, as a table of changes beside it
 them over the rest. Once they reach a share of the table, both are written as
 one again.
 
-A version that one program writes and replaces again is deleted when that
-program ends, so that none of its readers loses it. Versions of earlier programs
+A version that one program writes and replaces again, or never commits, is deleted
+when that program ends, so that none of its readers loses it. Versions of earlier programs
 are kept; removing them is left to the dataset's owner. Scratch versions a job
 stages for itself (names starting with ``_``) are removed by the same job
 once it no longer needs them.
@@ -108,6 +108,9 @@ class Dataset:
             .parquet(f"{self.path}/{version}")
         self._rows[version] = counted.get["rows"]
         Dataset._written.add(f"{self.path}/{version}")
+        # Unless it is committed, nothing reads it once this program has ended.
+        fs, path = self._fs(f"{self.path}/{version}")
+        fs.deleteOnExit(path)
         return version
 
     def stage_replaced(self, table: str, keys: list[str], touched: DataFrame,
@@ -149,10 +152,10 @@ class Dataset:
             .write.parquet(f"{self.path}/{CATALOG}/{folder}")
         self._known = current
         kept = {v for v, _ in current.values()}
-        for version, _ in before.values():
-            if version not in kept and f"{self.path}/{version}" in Dataset._written:
+        for version in {v for v, _ in before.values()} | kept:
+            if f"{self.path}/{version}" in Dataset._written:
                 fs, path = self._fs(f"{self.path}/{version}")
-                fs.deleteOnExit(path)
+                fs.cancelDeleteOnExit(path) if version in kept else fs.deleteOnExit(path)
 
     def write(self, df: DataFrame, table: str,
               max_records_per_file: int = NO_LIMIT,

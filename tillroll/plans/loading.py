@@ -15,6 +15,7 @@ before the shuffle), so copies and superseded versions collapse map-side.
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -187,6 +188,17 @@ def load_stats(tables: dict[str, DataFrame], duration_s: float | None = None) ->
     return out.orderBy("_i").drop("_i")
 
 
+def dataset_stats(dataset: Dataset, tables: Sequence[str],
+                  duration_s: float | None = None) -> DataFrame:
+    """The same report for tables of a dataset, from the rows counted when they were written."""
+    counts = [(name, dataset.row_count(name)) for name in tables]
+    counts.append(("total", sum(n for _, n in counts)))
+    out = dataset.spark.createDataFrame(counts, "table_name string, records bigint").coalesce(1)
+    if duration_s and duration_s > 0:
+        out = out.withColumn("records_per_second", F.col("records") / F.lit(duration_s))
+    return out
+
+
 def readable_tables(loaders: dict[str, callable]) -> dict[str, DataFrame]:
     """Tables that can be opened; the others are skipped with a warning."""
     out = {}
