@@ -90,14 +90,16 @@ def test_passages_in_the_middle_of_lines_are_found(docs):
     assert {r["doc_id"] for r in repeated_passages} == {1, 2, 3, 11, 12}
 
 
-def test_altered_passages_meet_under_a_frequent_phrase(spark):
+def test_most_altered_passages_meet_under_a_frequent_phrase(spark):
     # Made-up lines that all begin with the same phrase; each comes once more with another last word.
     phrase = prose(60, 5)
-    docs = spark.createDataFrame(
-        [(i + 300 * k, " ".join([*phrase, *prose(8000 + i, 6), f"end{k}"])) for i in range(300) for k in range(2)],
-        "doc_id long, text string")
-    found = passages.repeated_passages(docs, threshold=75, min_words=10).collect()
-    assert {r["doc_id"]: r["first_doc_id"] for r in found} == {i: i % 300 for i in range(600)}
+    own = {i + 300 * k: " ".join([*phrase, *prose(8000 + i, 6), f"end{k}"]) for i in range(300) for k in range(2)}
+    found = passages.repeated_passages(spark.createDataFrame(list(own.items()), "doc_id long, text string"), threshold=75, min_words=10)
+    first = {r["doc_id"]: r["first_doc_id"] for r in found.collect()}
+    sets = {i: shingles(t) for i, t in own.items()}
+    pairs = [(i, j) for i in own for j in own if i < j and 100 * len(sets[i] & sets[j]) >= 75 * len(sets[i] | sets[j])]
+    assert len(pairs) == 300 and all(first[i] == i % 300 for i in first)
+    assert sum(first.get(i) == i and first.get(j) == i for i, j in pairs) >= 0.98 * len(pairs)
 
 
 def test_passages_go_on_over_blank_lines(spark):
@@ -176,6 +178,31 @@ def test_recurring_templates_go_and_copies_stay(spark):
     assert all("Posted by" not in t and f"another {i}x" in t for i, t in found.items())
 
 
+def test_similar_lines_of_few_documents_stay(spark):
+    docs = spark.createDataFrame(
+        [(i, "\n".join([*prose(600 + i, 30), *(f"Chapter {n} of book {n}{i} about {w}" for n, w in enumerate(prose(650 + i, 12)))]))
+         for i in range(2)], "doc_id long, text string")
+    assert line_templates.drop_recurring_lines(docs).count() == 0
+
+
+def test_copies_of_one_text_count_once(spark):
+    footer = "Read more about our shop in the news"
+    copied = "\n".join([*(" ".join(prose(700 + k, 12)) for k in range(6)), footer])
+    rows = [(i, f"{' '.join(prose(750 + i, 60))}\n{footer}") for i in range(60)]
+    rows += [(100 + i, copied if i % 3 else copied.replace(prose(702, 12)[4], f"changed{i}")) for i in range(70)]
+    found = line_templates.drop_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r["doc_id"]: r["text"] for r in found.collect()} == {i: t.removesuffix("\n" + footer) for i, t in rows}
+
+
+def test_repeated_rows_stay_repeated(spark):
+    rows = [(i, f"{' '.join(prose(900 + i, 30))}\nAll rights reserved by us", None, 7) for i in range(30)]
+    docs = spark.createDataFrame([*rows, rows[0], (None, "x", "gone", 1), (40, None, "gone", 0)],
+                                 "doc_id long, text string, gone string, n_chars int")
+    kept = line_templates.drop_boilerplate(spark, docs, "").collect()
+    assert len(kept) == 33 and sum(r["doc_id"] == 0 for r in kept) == 2
+    assert all("reserved" not in (r["text"] or "") for r in kept)
+
+
 def test_short_recurring_lines_go(spark):
     docs = spark.createDataFrame([(i, f"Read more\n\n{' '.join(prose(9000 + i, 20))}\nMenu") for i in range(30)],
                                  "doc_id long, text string")

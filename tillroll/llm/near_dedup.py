@@ -14,7 +14,7 @@ still apart are compared further. No pair is dropped for the size of a group.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -37,7 +37,7 @@ _FACTORS = _rng.integers(1, 1 << 63, SIGNATURE, dtype=np.uint64) * U64(2) + U64(
 _TERMS = _rng.integers(0, 1 << 63, SIGNATURE, dtype=np.uint64)
 
 
-def _signature(shingles: np.ndarray) -> np.ndarray:
+def signature(shingles: np.ndarray) -> np.ndarray:
     """The smallest hash of the set under each of the hash functions."""
     low = np.full(SIGNATURE, np.iinfo(np.uint64).max, U64)
     for i in range(0, len(shingles), 4096):
@@ -54,7 +54,7 @@ def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             keys.append((int(total.view(np.int64)),
                          int(np.bitwise_xor.reduce(mix(shingles + U64(1))).view(np.int64))
                          if len(shingles) else 0))
-            signatures.append(_signature(shingles) if len(shingles) else np.zeros(0, np.int32))
+            signatures.append(signature(shingles) if len(shingles) else np.zeros(0, np.int32))
         yield pa.RecordBatch.from_arrays(
             [part.column("doc_id"), pa.array(sizes, pa.int64()),
              pa.array([k[0] for k in keys], pa.int64()), pa.array([k[1] for k in keys], pa.int64()),
@@ -88,11 +88,15 @@ def _descend(node: str, steps: int) -> str:
     return f"aggregate(sequence(1, {steps}), {node}, (n, i) -> xxhash64(n, {token}))"
 
 
-class _Join:
-    """Candidate pairs and confirmed links among documents with distinct sets."""
+class SetJoin:
+    """Candidate pairs and confirmed links among distinct sets.
 
-    def __init__(self, scratch: Scratch, docs: DataFrame, leads: DataFrame, threshold: int):
-        self.scratch, self.docs, self.leads, self.threshold = scratch, docs, leads, threshold
+    ``leads`` has each set's ``id`` and ``signature``; ``sets_of`` gives ``id, shingles`` for a table of
+    ids named ``doc_id``.
+    """
+
+    def __init__(self, scratch: Scratch, sets_of: Callable[[DataFrame], DataFrame], leads: DataFrame, threshold: int):
+        self.scratch, self.sets_of, self.leads, self.threshold = scratch, sets_of, leads, threshold
         share = threshold / 100
         self.least_equal = int(SIGNATURE * share - 4 * (SIGNATURE * share * (1 - share)) ** 0.5)
 
@@ -105,9 +109,7 @@ class _Join:
             .where(F.expr("aggregate(zip_with(one, two, (x, y) -> int(x = y)), 0, (s, x) -> s + x)")
                    >= self.least_equal).select("a", "b"))
         ids = likely.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-        sets = self.scratch.keep(self.docs.join(ids, "doc_id", "left_semi")
-                                 .mapInArrow(_sets, "id long, shingles binary")
-                                 .dropDuplicates(["id"]))
+        sets = self.scratch.keep(self.sets_of(ids))
         found = self.scratch.keep(
             likely.join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("set_b")), "b")
             .join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("set_a")), "a")
@@ -160,9 +162,13 @@ class _Join:
         return (nodes.join(other, "node").where("id < b and component <> of_b")
                 .select(F.col("id").alias("a"), "b"))
 
-    def links(self) -> DataFrame:
-        nodes = (self.leads.withColumn("tree", F.explode(F.sequence(F.lit(1), F.lit(TREES))))
-                 .select(F.expr(_descend("xxhash64(tree)", START_DEPTH)).alias("node"), "id"))
+    def trees(self) -> DataFrame:
+        """Where every set stands in each tree."""
+        return (self.leads.withColumn("tree", F.explode(F.sequence(F.lit(1), F.lit(TREES))))
+                .select(F.expr(_descend("xxhash64(tree)", START_DEPTH)).alias("node"), "id"))
+
+    def links(self, nodes: DataFrame) -> DataFrame:
+        """Links that connect similar sets which share a ``node``."""
         shared = self.scratch.keep(nodes.groupBy("node").agg(
             F.count("*").alias("size"), F.min(F.struct(F.xxhash64("id").alias("h"), "id")).alias("lead"))
             .where("size > 1").select("node", F.col("lead.id").alias("lead")))
@@ -193,7 +199,12 @@ def near_duplicates(docs: DataFrame, threshold: int = 85) -> DataFrame:
         _signed, "doc_id long, n_shingles long, key_a long, key_b long, signature array<int>"))
     leads = scratch.keep(signed.where("n_shingles > 0").groupBy("n_shingles", "key_a", "key_b")
                          .agg(F.min("doc_id").alias("id"), F.first("signature").alias("signature")))
-    groups = components(scratch, _Join(scratch, docs, leads, threshold).links())
+
+    def sets_of(ids: DataFrame) -> DataFrame:
+        return (docs.join(ids, "doc_id", "left_semi").mapInArrow(_sets, "id long, shingles binary")
+                .dropDuplicates(["id"]))
+    join = SetJoin(scratch, sets_of, leads, threshold)
+    groups = components(scratch, join.links(join.trees()))
     named = (leads.drop("signature").join(groups.withColumnRenamed("node", "id"), "id", "left")
              .select("n_shingles", "key_a", "key_b", F.coalesce("component", "id").alias("component")))
     grouped = (signed.drop("signature").join(named, ["n_shingles", "key_a", "key_b"], "left")

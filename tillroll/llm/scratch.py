@@ -14,7 +14,7 @@ class Scratch:
 
     Writing cuts the lineage: a lost executor costs only the tasks since the
     last written table. The folder lies under the session's
-    ``spark.checkpoint.dir``, which every executor reaches.
+    ``spark.checkpoint.dir``, which every executor reaches, and goes when the program ends.
     """
 
     def __init__(self, spark: SparkSession, name: str):
@@ -27,6 +27,11 @@ class Scratch:
         path = f"{self.path}/{len(self._written)}"
         self._written[len(self._written)] = path
         df.write.option("compression", "zstd").parquet(path)
+        if len(self._written) == 1:
+            # Results may be read until this program ends, but no longer.
+            jvm, conf = self.spark.sparkContext._jvm, self.spark.sparkContext._jsc.hadoopConfiguration()
+            folder = jvm.org.apache.hadoop.fs.Path(self.path)
+            folder.getFileSystem(conf).deleteOnExit(folder)
         table = self.spark.read.schema(df.schema).parquet(path)
         table.scratch_path = path
         return table

@@ -80,3 +80,30 @@ def smallest_shingles(texts: pa.Array, size: int = WORDS) -> np.ndarray:
         edges = np.stack([cuts[full], cuts[full + 1] - size + 1], axis=1).ravel()
         out[full] = np.minimum.reduceat(np.append(runs, U64(0)), edges)[::2]
     return out
+
+
+SKETCH_BITS = 4
+
+
+def sketches(texts: pa.Array, size: int = WORDS) -> tuple[np.ndarray, np.ndarray]:
+    """The smallest shingle hash in each of 16 ranges, for every text: text numbers and hashes.
+
+    Two texts have about the share of these in common that their shingle sets have. A text
+    with fewer words than ``size`` has one hash, one without words none.
+    """
+    flat, bounds = flatten(texts)
+    starts, ends = word_bounds(flat, bounds)
+    words = RangeHash(flat, lower=True).of(starts, ends)
+    cuts = np.searchsorted(starts, bounds)
+    counts = np.diff(cuts)
+    low = np.full(len(counts) << SKETCH_BITS, np.iinfo(np.uint64).max, U64)
+    if len(words) >= size:
+        runs = mix(joined(words, size))
+        owner = np.repeat(np.arange(len(counts)), counts)[:len(runs)]
+        whole = np.arange(len(runs)) + size <= cuts[1:][owner]
+        owner, runs = owner[whole], runs[whole]
+        np.minimum.at(low, (owner << SKETCH_BITS) + (runs >> U64(64 - SKETCH_BITS)).astype(np.int64), runs)
+    for text in np.flatnonzero((counts > 0) & (counts < size)).tolist():
+        low[text << SKETCH_BITS] = joined(words[cuts[text]:cuts[text + 1]], int(counts[text]))[0]
+    filled = np.flatnonzero(low != np.iinfo(np.uint64).max)
+    return filled >> SKETCH_BITS, low[filled]
