@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.lineage import dedup_by_key, require_not_null
-from tillroll.operators import (approx, baskets, changes, customers, models, quality, reports,
-                                refunds, sales, stores)
+from tillroll.operators import (approx, baskets, changes, customers, documents, models, quality,
+                                refunds, reports, sales, sku_counts, stores)
 from tillroll.plans import analysis, history, loading
 from tillroll.plans.dataset import Dataset, shared_root
 from tillroll.sources import pages as page_ops
@@ -130,6 +130,13 @@ def unsupplied_skus(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.unsupplied_skus(sales.sku_sales(_lines(shop)), shop.supplies())
 
 
+def order_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders with customer, store, lines and refunds nested inside, stored as ``order_documents``."""
+    shop = Landed(spark, data_dir)
+    wide = documents.order_documents(shop.orders(), shop.items(), shop.customers(), shop.stores(), shop.refunds())
+    return Dataset.open(spark, SHOP_DATASET).write(wide, "order_documents")
+
+
 def supply_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
     """SKUs served by two or more supplies."""
     shop = Landed(spark, data_dir)
@@ -209,6 +216,12 @@ def store_profit(spark: SparkSession, data_dir: str) -> DataFrame:
     return stores.store_profit(shop.orders(), shop.items(), shop.raw("supplies"))
 
 
+def sales_tax_due(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales tax owed per store and month."""
+    shop = Landed(spark, data_dir)
+    return stores.sales_tax_due(shop.orders(), shop.raw("stores"))
+
+
 def order_size_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many orders have one, two, three or more lines."""
     return stores.order_size_distribution(_lines(Landed(spark, data_dir)))
@@ -286,6 +299,12 @@ def sku_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.sku_spellings(Landed(spark, data_dir).items())
 
 
+def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing, distinct, extreme and commonest values of every column of the current tables."""
+    shop = Landed(spark, data_dir)
+    return quality.table_profile({ep: shop.current(ep) for ep in ENDPOINTS})
+
+
 def itemless_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders without order lines."""
     shop = Landed(spark, data_dir)
@@ -460,6 +479,13 @@ def load_history(spark: SparkSession, data_dir: str) -> DataFrame:
                                _landed_tables(Landed(spark, data_dir)), rebuild=True)
 
 
+def record_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each customer, supply and store with the loads it was valid for."""
+    shop = Landed(spark, data_dir)
+    ds = _stream_state(spark, data_dir, "record_versions")
+    return history.keep_versions(ds, {name: shop.raw(name) for name in history.VERSIONED})
+
+
 def write_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Persist the current order lines as ``items`` and read them back by name."""
     Dataset.open(spark, SHOP_DATASET).write(Landed(spark, data_dir).items(), "items",
@@ -476,17 +502,19 @@ def merge_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sku_sales_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The per-SKU aggregate over the merged orders and lines, stored as ``sku_sales``."""
+    """The per-SKU aggregate after the newest fetch is merged, stored as ``sku_sales``.
+
+    The merged orders and lines and their counts per SKU are kept; a fetch changes only the counts of
+    the lines it touches. They are made anew when the landing tables have changed.
+    """
     shop = Landed(spark, data_dir)
-    ds = Dataset.open(spark, SHOP_DATASET)
+    landings = "-".join(incremental.written_files(spark, f"{data_dir}/raw_{ep}.parquet") for ep in ("orders", "items"))
+    ds = _stream_state(spark, f"{data_dir}#{landings}", "sku_sales")
+    if "sku_counts" not in ds.tables():
+        start = ds.write_all({ep: loading.widen(shop.current(ep), ep) for ep in ("orders", "items")})
+        ds.write(sku_counts.line_counts(sales.sales_lines(start["items"], start["orders"])), "sku_counts")
     pages = shop.pages().where(F.col("endpoint").isin("orders", "items"))
-    fetch = loading.FetchDecode.from_pages(pages, staging=ds)
-    merged = ds.write_all({ep: loading.load_endpoint(shop.raw(ep), fetch, ep)
-                           for ep in ("orders", "items")})
-    per_sku = sales.sku_sales(sales.sales_lines(merged["items"], merged["orders"]))
-    result = ds.write(per_sku, "sku_sales")
-    ds.discard_scratch()
-    return result
+    return loading.refresh_sku_sales(ds, loading.FetchDecode.from_pages(pages, staging=ds))
 
 
 def load_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -618,6 +646,12 @@ def customer_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.customer_clusters(features)
 
 
+def customer_return_odds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each buyer's chance to order again within 90 days."""
+    shop = Landed(spark, data_dir)
+    return models.customer_return_odds(shop.orders(), shop.customers())
+
+
 def _forecast(spark: SparkSession, shop: Landed) -> tuple[DataFrame, F.Column]:
     """Next week's units per SKU, and the week they are for."""
     # Written once: the newest week, the SKUs and their history come from it.

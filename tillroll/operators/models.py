@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.times import utc_date
@@ -130,3 +130,40 @@ def supply_reorder_plan(forecast: DataFrame, supplies: DataFrame, week) -> DataF
         "supply_id", "supply_name", "sku", week.alias("forecast_week"),
         units.alias("forecast_units"), "unit_cost",
         F.round(units * F.col("unit_cost").cast("double"), 2).alias("planned_cost"))
+
+
+RETURN_DAYS = 90
+# Groups of customers count as if they had so many more members who behave like all others.
+_PRIOR_CUSTOMERS = 20
+
+
+def _order_habits(orders: DataFrame, end: Column) -> DataFrame:
+    """Each customer's group by the orders before ``end``: how many lately, and how long since the last."""
+    age = (F.unix_micros(end) - F.unix_micros("ordered_at")) / 86_400_000_000
+    per_customer = orders.select("customer_id", age.alias("age")).where("age >= 0").groupBy("customer_id").agg(
+        F.count_if(F.col("age") < 365).alias("lately"), F.min("age").alias("idle"), F.max("age").alias("known"))
+    # Orders a year, for customers known for less than one as well.
+    pace = F.col("lately") * 365 / F.greatest(F.least("known", F.lit(365)), F.lit(RETURN_DAYS))
+    return per_customer.select("customer_id", F.floor(F.log2(pace + 1) * 2).alias("pace"),
+                               F.floor(F.log2(F.col("idle") / 30 + 1)).alias("idle"))
+
+
+def customer_return_odds(orders: DataFrame, customers: DataFrame, days: int = RETURN_DAYS) -> DataFrame:
+    """Each buyer's chance to order within ``days`` after the newest order of all.
+
+    Customers are grouped by their pace of ordering and the time since their last order. A group's chance
+    is the share of its members who ordered in the last ``days``, as seen from the day before
+    those began, drawn towards the share of all in small groups. Orders without time are left out.
+    """
+    known = orders.where(F.col("ordered_at").isNotNull()).join(
+        customers.select(F.col("id").alias("customer_id")), "customer_id", "left_semi").select("customer_id", "ordered_at")
+    now = orders.select(F.max("ordered_at")).scalar()
+    before = now - F.make_dt_interval(F.lit(days))
+    came_back = known.where(F.col("ordered_at") > before).select("customer_id").distinct().withColumn("back", F.lit(1))
+    past = _order_habits(known, before).join(came_back, "customer_id", "left").withColumn("back", F.coalesce("back", F.lit(0)))
+    share = F.coalesce(past.agg(F.avg("back")).scalar(), F.lit(0.5))
+    # A few dozen groups.
+    odds = past.groupBy("pace", "idle").agg(F.sum("back").alias("back"), F.count(F.lit(1)).alias("n"))
+    return _order_habits(known, now).join(F.broadcast(odds), ["pace", "idle"], "left").select(
+        "customer_id", ((F.coalesce("back", F.lit(0)) + share * _PRIOR_CUSTOMERS)
+                        / (F.coalesce("n", F.lit(0)) + _PRIOR_CUSTOMERS)).alias("return_probability"))

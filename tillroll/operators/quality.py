@@ -9,12 +9,14 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, TimestampType
 
 from tillroll.functions.lineage import LINEAGE, first_per_key
 from tillroll.functions.text import folded
 from tillroll.operators.sales import CURRENT_TABLES_SQL
+from tillroll.sources.landed import RECORD_FIELDS
 
 WEEK_SECONDS = 7 * 24 * 3600
 
@@ -200,3 +202,50 @@ p AS (SELECT product, sum(units) AS total, max(units) AS most
 SELECT u.sku, (SELECT min(x.sku) FROM u x WHERE x.product = p.product AND x.units = p.most)
          AS main_sku, u.units, CAST(p.total AS BIGINT) AS product_units
 FROM u JOIN p ON u.product = p.product"""
+
+
+def table_profile(tables: dict[str, DataFrame]) -> DataFrame:
+    """Per table and column: rows, nulls, distinct values, range and commonest value, as text.
+
+    Lineage columns are left out. Times are given in UTC with microseconds. Equal values are
+    counted first, so neither a common value nor a long column gathers in one task.
+    """
+    def text(f: StructField) -> Column:
+        if isinstance(f.dataType, TimestampType):
+            return F.date_format(F.to_utc_timestamp(f.name, F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'")
+        return F.col(f.name).cast("string")
+
+    parts = []
+    for name, table in tables.items():
+        fields = [f for f in table.schema.fields if f.name not in LINEAGE]
+        cells = table.select(F.inline(F.array(*[
+            F.struct(F.lit(f.name).alias("column_name"), text(f).alias("value")) for f in fields])))
+        # A column of an empty table has a row too.
+        none = table.sparkSession.createDataFrame([(f.name, None, 0) for f in fields], "column_name string, value string, n long")
+        parts.append(cells.withColumn("n", F.lit(1).cast("long")).unionByName(none)
+                     .select(F.lit(name).alias("table_name"), "column_name", "value", "n"))
+    values = reduce(DataFrame.unionByName, parts).groupBy("table_name", "column_name", "value").agg(F.sum("n").alias("n"))
+    given = F.col("value").isNotNull()
+    top = F.min(F.when(given, F.struct((-F.col("n")).alias("n"), "value")))
+    return values.groupBy("table_name", "column_name").agg(
+        F.sum("n").alias("rows"), F.coalesce(F.sum(F.when(~given, F.col("n"))), F.lit(0)).alias("nulls"),
+        F.count("value").alias("distinct_values"), F.min("value").alias("min_value"), F.max("value").alias("max_value"),
+        top.alias("top")).select(
+        "table_name", "column_name", "rows", "nulls", "distinct_values", "min_value", "max_value",
+        F.col("top.value").alias("top_value"), (-F.col("top.n")).alias("top_count"))
+
+
+def _profile_sql(table: str, column: str) -> str:
+    time = "strftime({} AT TIME ZONE 'UTC', '%Y-%m-%dT%H:%M:%S.%fZ')" if column.endswith("_at") else "CAST({} AS VARCHAR)"
+    return f"""
+SELECT '{table}' AS table_name, '{column}' AS column_name, CAST(coalesce(sum(n), 0) AS BIGINT) AS rows,
+       CAST(coalesce(sum(n) FILTER (WHERE v IS NULL), 0) AS BIGINT) AS nulls, count(v) AS distinct_values,
+       min(v) AS min_value, max(v) AS max_value, first(v ORDER BY n DESC, v) FILTER (WHERE v IS NOT NULL) AS top_value,
+       max(n) FILTER (WHERE v IS NOT NULL) AS top_count
+FROM (SELECT {time.format(column)} AS v, count(*) AS n FROM (
+    SELECT * FROM raw_{table} QUALIFY row_number() OVER (
+        PARTITION BY id ORDER BY _load_id DESC, _page DESC, _pos DESC) = 1) GROUP BY v)"""
+
+
+TABLE_PROFILE_SQL = "\nUNION ALL".join(
+    _profile_sql(table, column) for table, fields in RECORD_FIELDS.items() for column, _ in fields)

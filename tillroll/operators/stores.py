@@ -7,13 +7,14 @@ orders in each group.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from tillroll.functions.lineage import first_per_key, latest_per_key
 from tillroll.functions.money import parse_money
-from tillroll.functions.numbers import money_over_count, percent_of_counts, percent_of_money
+from tillroll.functions.numbers import (cents, money_over_count, percent_of_counts, percent_of_money,
+                                        round_ratio)
 from tillroll.functions.times import month_index_text, utc_date, utc_month, utc_month_index
 from tillroll.operators.sales import CURRENT_TABLES_SQL
 
@@ -332,3 +333,52 @@ SELECT store_id, month, revenue, units, supply_cost, gross_profit,
             (20000 * abs(part) + abs(whole)) // (2 * abs(whole)) AS DECIMAL(30,0)) * 0.01
             AS DECIMAL(20,2)) END AS margin_pct
 FROM g"""
+
+
+# Tax rates are compared with so many decimal places.
+_RATE_PLACES = 12
+
+
+def sales_tax_due(orders: DataFrame, store_log: DataFrame) -> DataFrame:
+    """Sales tax owed per store and UTC month, at the rate in force when each order was placed.
+
+    ``store_log`` is the landing log of stores: a rate holds from the load that brought it; the first
+    one also holds before. Order totals include the tax. Orders of an unknown store, or of
+    one without a rate that is decimal text, count as ``unrated_sales``.
+    """
+    # A store lands anew only when it changes, so its list stays short; the orders of one store are never gathered.
+    rates = store_log.groupBy(F.col("id").alias("store_id")).agg(
+        F.array_sort(F.collect_set(F.struct("_load_id", "_page", "_pos", "tax_rate"))).alias("rates"))
+    placed = F.unix_micros("ordered_at")
+    in_force = F.filter("rates", lambda r: r["_load_id"] * 1_000_000 <= placed)
+    text = F.when(F.size(in_force) > 0, F.element_at(in_force, -1)["tax_rate"]).otherwise(F.get("rates", F.lit(0))["tax_rate"])
+    rate = F.when(text.rlike(r"^[0-9]+(\.[0-9]+)?$"), text.try_cast(f"decimal(20,{_RATE_PLACES})"))
+    rated = (orders.where(F.col("store_id").isNotNull() & F.col("ordered_at").isNotNull()).join(rates, "store_id", "left")
+             .select("store_id", utc_month("ordered_at").alias("month"), parse_money("order_total").alias("amount"), rate.alias("rate")))
+    one = 10 ** _RATE_PLACES
+    parts = (F.col("rate") * one).cast("decimal(22,0)")
+    tax = round_ratio((cents("amount").cast("decimal(12,0)") * parts).cast("decimal(36,0)"), (parts + one) * 100)
+
+    def total(amount: Column) -> Column:
+        return F.coalesce(F.sum(amount), F.lit(0)).cast("decimal(20,2)")
+    return rated.withColumn("tax", tax).groupBy("store_id", "month").agg(
+        total(F.col("amount")).alias("sales"), total(F.when(F.col("rate").isNull(), F.col("amount"))).alias("unrated_sales"),
+        total(F.col("tax")).alias("tax_due"))
+
+
+SALES_TAX_DUE_SQL = """
+WITH o AS (SELECT *, CAST(trim(replace(replace(order_total, '$', ''), ',', '')) AS DECIMAL(10,2)) AS amount
+           FROM raw_orders QUALIFY row_number() OVER (PARTITION BY id ORDER BY _load_id DESC, _page DESC, _pos DESC) = 1),
+rated AS (
+  SELECT o.id, o.store_id, strftime(o.ordered_at AT TIME ZONE 'UTC', '%Y-%m') AS month, o.amount,
+         CASE WHEN regexp_full_match(s.tax_rate, '[0-9]+(\\.[0-9]+)?') THEN CAST(s.tax_rate AS DECIMAL(18,6)) END AS rate
+  FROM o LEFT JOIN raw_stores s ON s.id = o.store_id
+  WHERE o.store_id IS NOT NULL AND o.ordered_at IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY o.id ORDER BY s._load_id <= epoch(o.ordered_at) DESC,
+    CASE WHEN s._load_id <= epoch(o.ordered_at) THEN -s._load_id ELSE s._load_id END,
+    CASE WHEN s._load_id <= epoch(o.ordered_at) THEN -s._page ELSE s._page END,
+    CASE WHEN s._load_id <= epoch(o.ordered_at) THEN -s._pos ELSE s._pos END) = 1)
+SELECT store_id, month, CAST(coalesce(sum(amount), 0) AS DECIMAL(20,2)) AS sales,
+       CAST(coalesce(sum(amount) FILTER (WHERE rate IS NULL), 0) AS DECIMAL(20,2)) AS unrated_sales,
+       CAST(coalesce(sum(round(CAST(amount AS DOUBLE) * rate / (1 + rate) + sign(amount) * 1e-9, 2)), 0) AS DECIMAL(20,2)) AS tax_due
+FROM rated GROUP BY store_id, month""".replace("\\\\", "\\")

@@ -25,6 +25,7 @@ from pyspark.sql.types import StringType
 
 from tillroll.functions.lineage import LINEAGE, dedup_by_key
 from tillroll.functions.nesting import normalize_nested
+from tillroll.operators.sku_counts import changed_lines, counted_sales, updated_counts
 from tillroll.plans.dataset import Dataset
 from tillroll.sources.landed import ENDPOINTS, RECORD_FIELDS, TAGS_TYPE
 from tillroll.sources.pages import decode_pages, kept_pages, latest_fetches
@@ -163,6 +164,29 @@ def load_endpoint(landed: DataFrame, fetch: FetchDecode, endpoint: str) -> DataF
     return dedup_by_key(union, "id").select(*merged_columns(endpoint))
 
 
+def refresh_sku_sales(dataset: Dataset, fetch: FetchDecode) -> DataFrame:
+    """Merge fetched orders and lines into the dataset and update ``sku_sales`` from what changed.
+
+    The dataset has ``orders``, ``items`` and their ``sku_counts``. All tables are switched together.
+    """
+    before, after, staged, ids = {}, {}, {}, {}
+    for ep in ("orders", "items"):
+        before[ep] = dataset.table(ep)
+        incoming = dedup_by_key(fetch.incoming(ep), "id")
+        known = before[ep].join(incoming.select("id"), "id", "left_semi")
+        newer = dedup_by_key(incoming.unionByName(known), "id").select(*merged_columns(ep))
+        newer = dataset.read_version(dataset.stage(newer, f"_newer_{ep}"))
+        ids[ep] = newer.select("id")
+        staged |= dataset.stage_replaced(ep, ["id"], ids[ep], newer)
+        after[ep] = before[ep].join(ids[ep], "id", "left_anti").unionByName(newer)
+    removed, added = (changed_lines(t["items"], t["orders"], ids["items"], ids["orders"]) for t in (before, after))
+    version = dataset.stage(updated_counts(dataset.table("sku_counts"), removed, added), "sku_counts")
+    staged |= {"sku_counts": version, "sku_sales": dataset.stage(counted_sales(dataset.read_version(version)), "sku_sales")}
+    dataset.commit(staged)
+    dataset.discard_scratch()
+    return dataset.table("sku_sales")
+
+
 def full_refresh(fetch: FetchDecode, endpoint: str) -> DataFrame:
     """The table rebuilt from the newest fetch alone, earlier state discarded."""
     return dedup_by_key(fetch.incoming(endpoint), "id").select(*merged_columns(endpoint))
