@@ -151,6 +151,17 @@ def test_vector_search_matches_full_scores(spark):
         assert [(r["vec_id"], r["score"]) for r in own] == [(i, scores[i]) for i in best]
 
 
+def test_large_scores_are_exact(spark):
+    rng = np.random.default_rng(8)
+    whole = rng.integers(-(1 << 30), 1 << 30, (300, 8))
+    whole[1::2] = whole[::2] + rng.integers(0, 2, (150, 8))  # pairs whose scores differ in the last digits
+    table = spark.createDataFrame([(i, v) for i, v in enumerate(whole.tolist())], "vec_id long, vector array<long>")
+    for r in vector_search.top_k(table, table.where("vec_id < 3"), 1).collect():
+        scores = [(-sum(a * b for a, b in zip(v, whole[r["query_id"]].tolist())), i)
+                  for i, v in enumerate(whole.tolist()) if i != r["query_id"]]
+        assert (-r["score"], r["vec_id"]) == min(scores)
+
+
 def test_encoding_equals_tiktoken_and_decodes(docs, texts):
     import base64
 

@@ -45,7 +45,9 @@ class ImpactIndex:
     """A block of integer vectors with their components filed by impact."""
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray):
-        self.ids, self.vectors = ids, vectors
+        self.ids, self.vectors = ids, vectors.astype(np.int64)
+        # What rounding can add to a sum of products, for each unit of a query's length.
+        self.rounding = 2.0 ** -51 * (vectors.shape[1] + 1) * np.abs(vectors).max(initial=0)
         impact = np.frexp(np.abs(vectors))[1]
         self.segments = [(2.0 ** (b - 1) - 1, np.where(impact == b, vectors, 0).T)
                          for b in range(int(impact.max(initial=0)), 0, -1)]
@@ -60,7 +62,7 @@ class ImpactIndex:
         for unread, segment in self.segments if len(self.ids) > k else ():
             scores[active] += queries[active] @ segment
             kth = np.partition(scores[active], -k, axis=1)[:, -k]
-            possible = scores[active] >= (kth - 2 * unread * length[active])[:, None]
+            possible = scores[active] >= (kth - 2 * (unread + self.rounding) * length[active])[:, None]
             done = (possible.sum(axis=1) <= max(FEW, 2 * k)) | (unread == 0)
             for i in np.flatnonzero(done):
                 found[active[i]] = np.flatnonzero(possible[i])
@@ -70,7 +72,7 @@ class ImpactIndex:
         out = []
         for i, places in enumerate(found):
             places = places[self.ids[places] != own[i]]
-            exact = self.vectors[places] @ queries[i]
+            exact = self.vectors[places] @ queries[i].astype(np.int64)
             out.append(places[np.lexsort((self.ids[places], -exact))[:k]])
         return out
 
@@ -85,7 +87,7 @@ def _search(k: int):
             for i, places in enumerate(index.best(own, asked, k)):
                 rows[0] += [own[i]] * len(places)
                 rows[1] += index.ids[places].tolist()
-                rows[2] += (index.vectors[places] @ asked[i]).astype(np.int64).tolist()
+                rows[2] += (index.vectors[places] @ asked[i].astype(np.int64)).tolist()
         return pa.table([pa.array(r, pa.int64()) for r in rows], names=["query_id", "vec_id", "score"])
     return run
 
