@@ -137,6 +137,58 @@ def test_benchmark_passages_with_edits_are_found(spark):
     assert text[found[1]["start"]:found[1]["end"]] == passage
 
 
+def test_groups_that_fit_a_shard_are_not_split(spark):
+    # One text holds a third of the rows, all others come five times.
+    rows = [(i, "the same") for i in range(1000)] + [(1000 + i, f"text {i % 400}") for i in range(2000)]
+    placed = sharding.shard_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    shards: dict[str, set[int]] = {}
+    own = dict(rows)
+    for r in placed:
+        shards.setdefault(own[r["doc_id"]], set()).add(r["shard"])
+    assert Counter(r["shard"] for r in placed) == dict.fromkeys(range(8), 375)
+    assert all(len(s) == 1 for text, s in shards.items() if text != "the same")
+
+
+def fewest_edits(passage: str, text: str) -> int:
+    """Edits between ``passage`` and the stretch of ``text`` nearest to it, by full alignment."""
+    cost = [0] * (len(text) + 1)
+    for i, own in enumerate(passage, 1):
+        following = [i]
+        for j, other in enumerate(text):
+            following.append(min(cost[j] + (own != other), cost[j + 1] + 1, following[j] + 1))
+        cost = following
+    return min(cost)
+
+
+def test_benchmark_passages_match_full_alignment(spark):
+    rng = random.Random(4)
+    items = {i: " ".join(prose(400 + i, n))[:n * 6] for i, n in enumerate([2, 3, 4, 9, 15, 25])}
+    own: dict[int, str] = {}
+    for i, passage in items.items():
+        for edits in range(0, 2 + int(len(passage) * 0.11)):
+            altered = list(passage)
+            for _ in range(edits):  # made-up typing errors
+                at = rng.randrange(len(altered))
+                altered[at:at + 1] = rng.choice([["#"], [], ["#", altered[at]]])
+            own[100 * i + edits] = f"{' '.join(prose(450 + i, edits))} {''.join(altered)} {' '.join(prose(470 + i, 3))}"
+    docs = spark.createDataFrame([*own.items(), (0, own[0])], "doc_id long, text string")
+    benchmark = spark.createDataFrame([*items.items(), (0, items[0])], "item_id long, text string")
+    near = {(d, i) for d, text in own.items() for i, passage in items.items()
+            if fewest_edits(passage, text) <= (int(len(passage) * 0.08) if len(passage) >= 23 else 0)}
+    for part_bytes in (decontaminate.PART_BYTES, 100):
+        found = [(r["doc_id"], r["item_id"]) for r in
+                 decontaminate.benchmark_matches(docs, benchmark, part_bytes=part_bytes).collect()]
+        assert set(found) == near and found.count((0, 0)) == 2
+
+
+def test_short_benchmark_items_are_found_where_equal(spark):
+    items = {n: "".join(prose(90 + n, 12))[:n] for n in (8, 10, 15, 20, 22, 23, 30)}
+    docs = spark.createDataFrame([(n, f"{'x ' * n}{t} end") for n, t in items.items()], "doc_id long, text string")
+    found = decontaminate.benchmark_matches(docs, spark.createDataFrame(list(items.items()), "item_id long, text string"))
+    assert {(r["doc_id"], r["item_id"], r["start"], r["end"]) for r in found.collect()} == {
+        (n, n, 2 * n, 3 * n) for n in items}
+
+
 def test_vector_search_matches_full_scores(spark):
     rng = np.random.default_rng(3)
     vectors = rng.normal(size=(400, 12)).round(1).tolist()
@@ -228,6 +280,29 @@ def test_misspelled_terms_count_and_quotations_count_less():
     assert trie.score("snorvish people") > 0.9
     assert trie.score('he said "grumblefoot" and left') < 0.5
     assert trie.score("a calm sentence") < 0.1 and trie.score("") < 0.1
+    assert trie.score("he said you are a grumblefoot and that’s it") > 0.9
+    assert trie.score('"hello" you grumblefoot "bye"') > 0.9 and trie.score("a 5\" grumblefoot, 6\" tall") > 0.9
+    assert trie.score("they wrote « grumblefoot »") < 0.5 and trie.score("the word ‘grumblefoot’ isn’t nice") < 0.5
+
+
+def test_terms_match_every_edit_distance():
+    # Made-up words; the trie must accept what a full alignment puts within one edit.
+    terms = [w for w in prose(31, 60) if len(w) >= toxicity.FUZZY_LENGTH]
+    trie = toxicity.LexiconTrie({t: (0.95, 0.9) for t in terms})
+    rng = random.Random(5)
+    for word in [w for t in terms for w in (t, t[1:], t[:-1], t + "z", t[0] + "q" + t[2:], "".join(rng.sample(t, len(t))))]:
+        near = any(abs(len(t) - len(word)) < 2 and whole_distance(t, word) < 2 for t in terms)
+        assert (trie.near(word) is not None) == near
+
+
+def whole_distance(a: str, b: str) -> int:
+    cost = list(range(len(b) + 1))
+    for i, own in enumerate(a, 1):
+        following = [i]
+        for j, other in enumerate(b):
+            following.append(min(cost[j] + (own != other), cost[j + 1] + 1, following[j] + 1))
+        cost = following
+    return cost[-1]
 
 
 @pytest.mark.parametrize("label,scores", [("toxic", toxicity.toxic_documents), ("quality", quality.document_quality)])

@@ -9,6 +9,7 @@ of them are verified by a banded alignment of the whole passage.
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,7 +21,7 @@ from tillroll.llm.rolling import U64, slices
 
 Q = 8
 EDIT_SHARE = 0.08
-MAX_BENCHMARK_BYTES = 64 << 20
+PART_BYTES = 8 << 20
 
 _FILTER_BITS = 22
 
@@ -113,8 +114,10 @@ class Passages:
             # Edits shift the diagonal by budget at most, so some band two wide holds them all.
             bands, hits = np.unique(diagonal // band, return_counts=True)
             following = np.where(np.append(bands[1:] == bands[:-1] + 1, False), np.append(hits[1:], 0), 0)
+            if not budget:  # equal passages lie on one diagonal
+                following[:] = 0
             for b in bands[hits + following >= self.needed[i]].tolist():
-                centre = b * band + band
+                centre = b * band + budget
                 begin = max(0, centre - 2 * budget)
                 hit = banded_distance(passage, codes[begin:begin + len(passage) + 4 * budget + 1], budget)
                 if hit:
@@ -144,7 +147,19 @@ def _matching(shared, edit_share: float):
     return run
 
 
-def benchmark_matches(docs: DataFrame, benchmark: DataFrame, edit_share: float = EDIT_SHARE) -> DataFrame:
+def _in_parts(items: DataFrame, part_bytes: int) -> list[DataFrame]:
+    """Deals the items into parts of at most ``part_bytes``; a longer text is a part of its own."""
+    parts = 1
+    while True:
+        part = F.pmod(F.xxhash64("item_id", "text"), F.lit(parts))
+        sizes = items.groupBy(part).agg(F.sum(F.octet_length("text")).alias("size"), F.count("*").alias("n"))
+        if sizes.where((F.col("size") > part_bytes) & (F.col("n") > 1)).isEmpty():
+            return [items.where(part == p) for p in range(parts)]
+        parts *= 2
+
+
+def benchmark_matches(docs: DataFrame, benchmark: DataFrame, edit_share: float = EDIT_SHARE,
+                      part_bytes: int = PART_BYTES) -> DataFrame:
     """Where documents hold a benchmark passage: ``doc_id, item_id, start, end, edits``.
 
     A passage counts as found if at most ``edit_share`` of its characters
@@ -152,18 +167,18 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, edit_share: float =
     Passages shorter than twice the q-gram length must be equal, and those
     shorter than one q-gram (or null) are left out. Null and empty texts
     have no matches, rows without doc_id are ignored, and a repeated row
-    repeats its matches. The benchmark is sent to every executor, which its
-    size allows: beyond 64 MB the job refuses.
+    repeats its matches. The benchmark is sent to the executors in parts of
+    at most ``part_bytes``, and the documents are read once for each part.
     """
     items = benchmark.where(F.col("item_id").isNotNull() & (F.length("text") >= Q)).select(
         F.col("item_id").cast("long"), "text").distinct()
-    size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    if size > MAX_BENCHMARK_BYTES:
-        raise ValueError(f"the benchmark has {size} bytes; search it in parts of {MAX_BENCHMARK_BYTES}")
-    shared = docs.sparkSession.sparkContext.broadcast(sorted(tuple(r) for r in items.collect()))
-    return (docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text")
-            .mapInArrow(_matching(shared, edit_share),
-                        "doc_id long, item_id long, start long, end long, edits long"))
+    rows = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text")
+    found = []
+    for part in _in_parts(items, part_bytes):
+        shared = docs.sparkSession.sparkContext.broadcast(sorted(tuple(r) for r in part.collect()))
+        found.append(rows.mapInArrow(_matching(shared, edit_share),
+                                     "doc_id long, item_id long, start long, end long, edits long"))
+    return functools.reduce(DataFrame.unionAll, found)
 
 
 def contaminated_documents(spark: SparkSession, sf_dir: str) -> DataFrame:

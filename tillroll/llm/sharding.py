@@ -1,12 +1,14 @@
 """Training shards with equal row counts that keep linked documents together.
 
 Balanced label propagation: every document starts in a shard given by its
-id. In each round the members of a link group (documents with equal text) ask
-to join the shard that holds most of the group, and shards accept movers up
-to their quota. Rounds work on counts per group and shard, so a round moves
-no texts. Groups too large for one shard are split into parts first. A last
-step moves single documents, and linked ones only if those don't suffice,
-until counts differ by one at most.
+id. In each round the members of a link group (documents with equal text) that
+is spread over shards ask to gather in one, the likelier the more of them are
+there and the more room it has. Shards accept whole groups up to their quota,
+large ones first; refused groups ask again, until none is left that fits.
+Rounds work on counts per group and shard, so a round moves no texts. Groups
+too large for one shard are split into parts first, and give way where a whole
+group would not fit otherwise. A last step moves single documents, and rows of
+split groups only if those don't suffice, until counts differ by one at most.
 """
 
 from __future__ import annotations
@@ -17,7 +19,8 @@ from pyspark.sql import functions as F
 from tillroll.llm.scratch import Scratch
 
 SHARDS = 8
-ROUNDS = 3
+MAX_ROUNDS = 24
+WAVES = 256
 ROWS_PER_BUCKET = 20_000
 
 
@@ -47,39 +50,58 @@ def _ranked(rows: DataFrame, total: int) -> DataFrame:
             .withColumn("slot", F.col("start") + F.col("place") - 1).drop("bucket", "place", "start"))
 
 
-def _propagated(groups: DataFrame, scratch: Scratch, quota: float, shards: int) -> DataFrame:
-    """Label propagation over ``(part, home, shard, n)``: rows of a group part by start shard.
+def _propagated(groups: DataFrame, scratch: Scratch, quota: int, shards: int) -> DataFrame:
+    """Label propagation over ``(part, cut, home, shard, n)``: rows of a group part by start shard.
 
-    The driver sees one count for each pair of shards.
+    Adds ``whole``: whether the part is in one shard. The driver sees sums for
+    each shard, and for ``WAVES`` waves of movers of each order of magnitude.
     """
-    for turn in range(ROUNDS):
-        held = groups.groupBy("part", "shard").agg(F.sum("n").alias("n"))
-        wish = held.groupBy("part").agg(
-            F.max(F.struct("n", F.xxhash64("part", "shard").alias("tie"), "shard")).alias("most"))
-        asked = groups.join(wish.select("part", F.col("most.shard").alias("to")), "part")
-        flows = {(r["shard"], r["to"]): r["n"] for r in
-                 asked.groupBy("shard", "to").agg(F.sum("n").alias("n")).collect()}
-        linked = {s: sum(n for (a, _), n in flows.items() if a == s) for s in range(shards)}
-        accepted = {}
-        for s in range(shards):
-            coming = sum(n for (a, b), n in flows.items() if b == s and a != s)
-            leaving = sum(n for (a, b), n in flows.items() if a == s and b != s)
-            room = quota - linked[s] + leaving
-            accepted[s] = min(1.0, max(0.0, room / coming)) if coming else 1.0
-        draw = F.pmod(F.xxhash64("part", F.lit(turn)), F.lit(1 << 20)) / float(1 << 20)
-        moves = draw < _case(accepted, "to", 0.0)
-        groups = scratch.keep(asked.withColumn("shard", F.when(moves, F.col("to")).otherwise(F.col("shard")))
-                              .drop("to"))
-        if all(a == b for a, b in flows):
-            break
-    return groups
+    give_way = False
+    for turn in range(MAX_ROUNDS):
+        at = [F.sum(F.when(F.col("shard") == s, F.col("n")).otherwise(0)) for s in range(shards)]
+        held = scratch.keep(groups.groupBy("part", "cut").agg(F.sum("n").alias("size"), F.array(*at).alias("at")))
+        whole = F.array_max("at") == F.col("size")
+        here = F.when(whole, F.array_position("at", F.col("size")) - 1)
+        sums = held.groupBy("cut", here.alias("shard")).agg(F.sum("size").alias("n")).collect()
+        room = [quota - sum(r["n"] for r in sums if r["shard"] == s and not (give_way and r["cut"]))
+                for s in range(shards)]
+
+        def pull(s: int) -> Column:
+            draw = (F.pmod(F.xxhash64("part", F.lit(turn), F.lit(s)), F.lit(1 << 20)) + 1) / float((1 << 20) + 1)
+            wait = -F.log(draw) / (max(1, room[s]) * (F.col("at")[s] + 0.1))
+            return F.when(F.col("size") <= room[s], F.struct(wait.alias("wait"), F.lit(s).alias("to")))
+
+        wave = (F.pmod(F.xxhash64("part", F.lit(turn)), F.lit(WAVES))
+                - F.floor(F.log2("size")) * WAVES).cast("long")
+        asking = (held.where(~whole & ~(F.lit(give_way) & F.col("cut")))
+                  .select("part", "size", F.array_min(F.array(*map(pull, range(shards))))["to"].alias("to"),
+                          wave.alias("wave")).where("to is not null"))
+        last: dict[int, int] = {}
+        closed = set()
+        waves = asking.groupBy("to", "wave").agg(F.sum("size").alias("n")).collect()
+        for to, number, n in sorted(map(tuple, waves)):
+            if n > room[to]:
+                closed.add(to)
+            if to not in closed:
+                room[to] -= n
+                last[to] = number
+        if not waves:
+            if give_way or not any(r["shard"] is None and not r["cut"] for r in sums):
+                break
+            give_way = True
+            continue
+        accepted = asking.where(F.col("wave") <= _case(last, "to", -(1 << 40))).select("part", "to")
+        groups = scratch.keep(groups.join(accepted, "part", "left")
+                              .withColumn("shard", F.coalesce("to", "shard")).drop("to"))
+    one = groups.groupBy("part").agg((F.min("shard") == F.max("shard")).alias("whole"))
+    return groups.join(one, "part")
 
 
 def shard_documents(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
     """Puts every document into one of ``shards`` shards of equal row counts.
 
     Documents with equal text are linked and share a shard where the counts
-    allow it. ``docs`` needs ``doc_id`` and ``text``; other columns are
+    allow it: a group is split only if no shard has room for all of it. ``docs`` needs ``doc_id`` and ``text``; other columns are
     ignored. Returns ``doc_id, size`` (UTF-8 bytes plus one), ``text_crc32,
     shard`` and ``slot``, gapless from 0 within the shard. Null texts count
     as empty ones; repeated rows each get a slot; an empty table gives no
@@ -103,12 +125,12 @@ def shard_documents(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
         "text_key", "size", "text_crc32", F.pmod(F.xxhash64("row_id"), F.col("parts"))))
     placed = scratch.keep(linked.select("doc_id", "size", "text_crc32", "row_id", home.alias("home"),
                                         part.alias("part"), "parts"))
-    counts = (placed.where("part is not null").groupBy("part", "home").agg(F.count("*").alias("n"))
-              .withColumn("shard", F.col("home")))
-    moved = _propagated(scratch.keep(counts), scratch, quota, shards)
-    settled = (placed.join(moved.select("part", "home", "shard"), ["part", "home"], "left")
+    counts = (placed.where("part is not null").groupBy("part", (F.col("parts") > 1).alias("cut"), "home")
+              .agg(F.count("*").alias("n")).withColumn("shard", F.col("home")))
+    moved = _propagated(scratch.keep(counts), scratch, total // shards, shards)
+    settled = (placed.join(moved.select("part", "home", "shard", "cut", "whole"), ["part", "home"], "left")
                .withColumn("shard", F.coalesce("shard", "home"))
-               .withColumn("class", F.when(F.col("part").isNull(), 2).when(F.col("parts") > 1, 1).otherwise(0))
+               .withColumn("class", F.when(F.col("part").isNull(), 2).when(F.expr("cut or not whole"), 1).otherwise(0))
                .select("doc_id", "size", "text_crc32", "row_id", "shard", "class"))
     ranked = scratch.keep(_ranked(settled, total))
     return _levelled(ranked, total, shards)

@@ -35,8 +35,9 @@ STEM = "*"
 STEM_WORDS = 3
 
 _WORD = re.compile(r"[^\W\d_]+")
-_OPEN = re.compile(r"[\"“„«‘»]|\b(?:said|says|called|quoted|wrote|dit|dijo|sagte)\b")
-_CLOSE = re.compile(r"[\"”“»’«]")
+# Pairs of quotation marks on one line; marks inside or beside a word are apostrophes or inches.
+_QUOTATION = re.compile(r"""(?<!\w)"[^"\n]+"(?!\w)|“[^“”\n]+”|„[^„“”\n]+[“”]|«[^«»\n]+»|»[^«»\n]+«|"""
+                        r"""(?<!\w)‘[^‘\n]+?’(?!\w)""")
 _WORDS_KEPT = 150_000
 
 
@@ -108,11 +109,14 @@ class LexiconTrie:
         hits = {w: weight for w in set(_WORD.findall(text)) if (weight := self.weight(w))}
         clean = 1 - base
         if hits:
+            quotations = _QUOTATION.finditer(text)
+            quotation = next(quotations, None)
             for found in _WORD.finditer(text):
                 if weight := hits.get(found[0]):
-                    before = text[max(0, found.start() - WINDOW):found.start()]
-                    after = text[found.end():found.end() + WINDOW]
-                    quoted = _OPEN.search(before) and _CLOSE.search(after)
+                    while quotation and quotation.end() <= found.start():
+                        quotation = next(quotations, None)
+                    quoted = (quotation and 0 < found.start() - quotation.start() <= WINDOW
+                              and 0 < quotation.end() - found.end() <= WINDOW)
                     clean *= 1 - weight * (QUOTED_WEIGHT if quoted else 1)
         return 1 - clean
 
@@ -157,11 +161,12 @@ def _shortest(weights: dict[str, float]) -> tuple[tuple[str, float, float], ...]
     return tuple((t, w, w) for t, w in kept.items())
 
 
-def learn_lexicon(sample: DataFrame) -> tuple[tuple[str, float, float], ...]:
+def learn_lexicon(sample: DataFrame, max_terms: int = MAX_TERMS) -> tuple[tuple[str, float, float], ...]:
     """Terms of a bounded labelled sample (``text, label``) with their weights.
 
     Each term has a weight for itself and one for words an edit away. At most
-    ``MAX_TERMS`` terms with the most toxic documents reach the driver.
+    ``max_terms`` terms, those with the most toxic documents, are kept: they
+    pass through the driver and every worker holds them as a trie.
     """
     scratch = Scratch(sample.sparkSession, "toxic-words")
     # Near copies share their smallest shingle; together they count once.
@@ -177,7 +182,7 @@ def learn_lexicon(sample: DataFrame) -> tuple[tuple[str, float, float], ...]:
                                   F.count("*").alias("words"))
              .where((F.col("toxic") >= MIN_TOXIC_DOCS) & (precision >= MIN_PRECISION))
              .where(~F.endswith("term", F.lit(STEM)) | (F.col("words") >= STEM_WORDS))
-             .orderBy(F.desc("toxic"), "term").limit(MAX_TERMS).select("term", precision.alias("weight")).collect())
+             .orderBy(F.desc("toxic"), "term").limit(max_terms).select("term", precision.alias("weight")).collect())
     exact = _shortest({r["term"]: r["weight"] for r in terms})
     near = {r["term"]: r["weight"] for r in
             words.mapInArrow(_near_terms(exact), "term string, toxic long, clean long").where("term is not null")
