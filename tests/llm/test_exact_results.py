@@ -236,16 +236,18 @@ def test_recurring_templates_go_and_copies_stay(spark):
              for i in range(30)]
     copies = [(100 + i, "\n".join(" ".join(prose(7000 + k, 12)) for k in range(3))) for i in range(30)]
     docs = spark.createDataFrame([*lines, *copies, (500, None), (501, "")], "doc_id long, text string")
-    found = {r["doc_id"]: r["text"] for r in line_templates.drop_recurring_lines(docs).collect()}
-    assert set(found) == set(range(30))
-    assert all("Posted by" not in t and f"another {i}x" in t for i, t in found.items())
+    found = {r["doc_id"]: (r["text"], r["n_dropped"]) for r in line_templates.drop_recurring_lines(docs).collect()}
+    assert set(found) == {*range(30), *dict(copies), 500, 501}
+    assert all("Posted by" not in found[i][0] and f"another {i}x" in found[i][0] and found[i][1] for i in range(30))
+    assert {i: t for i, t in found.items() if i >= 30} == {i: (t, 0) for i, t in [*copies, (500, None), (501, "")]}
 
 
 def test_similar_lines_of_few_documents_stay(spark):
     docs = spark.createDataFrame(
         [(i, "\n".join([*prose(600 + i, 30), *(f"Chapter {n} of book {n}{i} about {w}" for n, w in enumerate(prose(650 + i, 12)))]))
          for i in range(2)], "doc_id long, text string")
-    assert line_templates.drop_recurring_lines(docs).count() == 0
+    assert {(r["doc_id"], r["text"], r["n_dropped"]) for r in line_templates.drop_recurring_lines(docs).collect()} \
+        == {(r["doc_id"], r["text"], 0) for r in docs.collect()}
 
 
 def test_copies_of_one_text_count_once(spark):

@@ -165,19 +165,22 @@ def _without(text: str, gone: str) -> Column:
 
 
 def drop_recurring_lines(docs: DataFrame, min_docs: int = MIN_DOCS) -> DataFrame:
-    """Each document's text without its boilerplate lines: ``doc_id, text, n_dropped``.
+    """Every document's text without its boilerplate lines: ``doc_id, text, n_dropped``.
 
-    Only documents that lose lines are returned, a repeated row as often as it
-    occurs. ``docs`` needs ``doc_id`` and ``text``. Null and empty texts and
-    blank lines never change; rows without doc_id are left alone.
+    ``docs`` needs ``doc_id`` and ``text``. Each row is returned, a repeated one as often as
+    it occurs; ``n_dropped`` is 0 where nothing goes. Null and empty texts, blank lines and
+    rows without doc_id never change.
     """
-    docs = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text")
-    return (docs.withColumn("version", F.xxhash64("text")).join(recurring_lines(docs, min_docs), ["doc_id", "version"])
-            .select("doc_id", _without("text", "gone").alias("text"), F.size("gone").alias("n_dropped")))
+    docs = docs.select(F.col("doc_id").cast("long"), "text")
+    gone = F.col("gone")
+    return (docs.withColumn("version", F.xxhash64("text"))
+            .join(recurring_lines(docs, min_docs), ["doc_id", "version"], "left")
+            .select("doc_id", F.when(gone.isNull(), F.col("text")).otherwise(_without("text", "gone")).alias("text"),
+                    F.coalesce(F.size("gone"), F.lit(0)).alias("n_dropped")))
 
 
 def documents_without_boilerplate(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The texts of all ``documents`` that lose boilerplate lines."""
+    """The texts of all ``documents`` without their boilerplate lines."""
     return drop_recurring_lines(spark.read.parquet(f"{sf_dir}/documents.parquet"))
 
 
