@@ -83,6 +83,32 @@ def test_repeated_strings_split_frequent_anchors(docs, monkeypatch):
     assert {r["doc_id"]: r["kept"] for r in repeated_bytes.remove_repeated_strings(docs).collect()} == before
 
 
+def smallest_linked(sets: dict[int, set], percent: int) -> dict[int, int]:
+    """The smallest id that each set reaches over links, by comparing all pairs."""
+    low = {i: i for i in sets}
+    for i in sets:
+        for j in sets:
+            if i < j and low[i] != low[j] and 100 * len(sets[i] & sets[j]) >= percent * len(sets[i] | sets[j]):
+                one, other = sorted((low[i], low[j]))
+                low = {k: one if v == other else v for k, v in low.items()}
+    return low
+
+
+@pytest.mark.parametrize("part", [near_dedup.PART_SHINGLES, 20_000])
+def test_near_copies_in_a_large_group_are_linked(spark, monkeypatch, part):
+    # Made-up texts that share most words, in pairs that are just above the threshold.
+    monkeypatch.setattr(near_dedup, "PART_SHINGLES", part)
+    rng, base, own = random.Random(8), prose(77, 200), {}
+    for i in range(150):
+        common = {at: f"w{i}x{at}" for at in rng.sample(range(200), 4)}
+        for k in range(2):
+            edits = common | {at: f"v{i}x{k}" for at in rng.sample(range(200), 1)}
+            own[i + 150 * k] = " ".join(edits.get(at, w) for at, w in enumerate(base))
+    docs = spark.createDataFrame(list(own.items()), "doc_id long, text string")
+    found = {r["doc_id"]: r["component_id"] for r in near_dedup.near_duplicates(docs).collect()}
+    assert found == smallest_linked({i: shingles(t) for i, t in own.items()}, 85)
+
+
 def test_passages_in_the_middle_of_lines_are_found(docs):
     found = repeated_passages = passages.repeated_passages(docs).collect()
     inline = {r["doc_id"]: r for r in found if r["doc_id"] in (11, 12)}

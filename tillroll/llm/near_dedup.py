@@ -3,13 +3,13 @@
 Documents are sets of five-word shingles. Each of several independent trees
 branches them by minwise tokens: a tree node chooses one coordinate of the
 MinHash signatures, and documents that agree there go on to the same child.
-Nodes narrow until they are small enough to compare exhaustively; trees are
-repeated until similar pairs meet in one of them almost surely.
+Trees are repeated until similar pairs meet in one of them almost surely.
 
 Only connected components are wanted, so a node whose documents are already
 connected needs no comparison. That keeps large groups of copies cheap: each
-member is first compared with one leader of its node, and only documents
-still apart are compared further. No pair is dropped for the size of a group.
+member is first compared with one leader of its node. Documents still apart
+are compared with every other one of their node, however large it is; large
+nodes are dealt in parts over many tasks.
 """
 
 from __future__ import annotations
@@ -30,7 +30,8 @@ SIGNATURE = 64
 TREES = 8
 START_DEPTH = 2
 SMALL_NODE = 16
-DEPTHS = (4, 8, 16, 32)
+# Shingles in one part of a large node.
+PART_SHINGLES = 1 << 18
 
 _rng = np.random.default_rng(11)
 _FACTORS = _rng.integers(1, 1 << 63, SIGNATURE, dtype=np.uint64) * U64(2) + U64(1)
@@ -82,6 +83,36 @@ def confirmed(threshold: int):
     return run
 
 
+def connecting(threshold: int):
+    """Links between the components of one group of sets.
+
+    The sets that ``ask`` are compared with all others, unless they are connected with ``main`` by then.
+    """
+    def run(group: pa.Table) -> pa.Table:
+        ids = group.column("id").to_numpy()
+        component = group.column("component").to_numpy().copy()
+        main = group.column("main")[0].as_py()
+        sets = [np.frombuffer(s.as_buffer(), U64) for s in group.column("shingles")]
+        sizes = np.array([len(s) for s in sets])
+        ends = np.cumsum(sizes)
+        starts = ends - sizes
+        kinds, flat = np.unique(np.concatenate(sets), return_inverse=True)
+        own, links = np.zeros(len(kinds), bool), []
+        for i in np.flatnonzero(group.column("ask").to_numpy()):
+            if component[i] == main:
+                continue
+            own[flat[starts[i]:ends[i]]] = True
+            both = np.add.reduceat(own[flat], starts, dtype=np.int64)
+            own[flat[starts[i]:ends[i]]] = False
+            near = np.flatnonzero((100 * both >= threshold * (sizes[i] + sizes - both)) & (component != component[i]))
+            found, first = np.unique(component[near], return_index=True)
+            links += [(ids[i], ids[j]) for j in near[first]]
+            joined = np.append(found, component[i])
+            component[np.isin(component, joined)] = main if main in joined else component[i]
+        return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
+    return run
+
+
 def _descend(node: str, steps: int) -> str:
     """Where a document stands ``steps`` below ``node``: each node chooses the token to go by."""
     token = f"signature[cast(pmod(xxhash64(n, 17), {SIGNATURE}) as int)]"
@@ -128,32 +159,30 @@ class SetJoin:
             .where("low <> high").select("node", "size"))
         return self.scratch.keep(named.join(mixed, "node"))
 
-    def below(self, large: DataFrame) -> DataFrame:
-        """Pairs still apart in large nodes, found further down the trees.
+    def across(self, large: DataFrame) -> DataFrame:
+        """Links that connect the components of large nodes.
 
-        Each document is paired with the one its node's members follow
-        furthest, and with every other one once the node is small.
+        Members outside a node's commonest component are compared with all its members. Both
+        are dealt into parts, and each two parts meet in a group of their own.
         """
-        rows = large.join(self.leads.select("id", "signature"), "id")
-        above, depth = "node", START_DEPTH
-        for deeper in DEPTHS:
-            rows = rows.withColumn(f"at_{deeper}", F.expr(_descend(above, deeper - depth)))
-            above, depth = f"at_{deeper}", deeper
-        rows = self.scratch.keep(
-            rows.select("node", "id", "component",
-                        F.posexplode(F.array(*(f"at_{d}" for d in DEPTHS))).alias("level", "path")))
-        sizes = self.scratch.keep(rows.groupBy("path").agg(F.count("*").alias("size")).where("size > 1"))
-        rows = self.scratch.keep(rows.join(sizes, "path"))
-        followed = rows.groupBy("node", "id").agg(F.sum("size").alias("followed"))
-        tops = self.scratch.keep(
-            rows.join(followed, ["node", "id"]).groupBy("path")
-            .agg(F.max(F.struct("followed", "id", "component")).alias("top")))
-        stars = (rows.join(tops, "path").where("component <> top.component")
-                 .select(F.least("id", "top.id").alias("a"), F.greatest("id", "top.id").alias("b")))
-        small = rows.where(F.col("size") <= SMALL_NODE)
-        first = small.groupBy("node", "id").agg(F.min("level").alias("level"))
-        return stars.unionByName(self.met(small.join(first, ["node", "id", "level"])
-                                          .select(F.col("path").alias("node"), "id", "component")))
+        large = self.scratch.keep(large)
+        sets = self.scratch.keep(self.sets_of(large.select(F.col("id").alias("doc_id")).distinct()))
+        sized = large.join(sets.select("id", (F.length("shingles") / 8).alias("n")), "id")
+        kinds = sized.groupBy("node", "component").agg(F.count("*").alias("members"), F.sum("n").alias("n"))
+        parts = self.scratch.keep(
+            kinds.groupBy("node").agg(F.max(F.struct("members", "component", "n")).alias("main"), F.sum("n").alias("n"))
+            .select("node", F.col("main.component").alias("main"),
+                    F.ceil(F.col("n") / PART_SHINGLES).cast("int").alias("parts"),
+                    F.ceil((F.col("n") - F.col("main.n")) / PART_SHINGLES).cast("int").alias("asking")))
+        rows = large.join(parts, "node")
+
+        def dealt(count: str, others: str, ask: bool) -> DataFrame:
+            own, other = F.expr(f"pmod(xxhash64(id, 5), {count})"), F.explode(F.expr(f"sequence(0L, {others} - 1L)"))
+            named = ("asks", "asked") if ask else ("asked", "asks")
+            return (rows.where("component <> main") if ask else rows).select(
+                "node", "id", "component", "main", F.lit(ask).alias("ask"), own.alias(named[0]), other.alias(named[1]))
+        return (dealt("asking", "parts", True).unionByName(dealt("parts", "asking", False)).join(sets, "id")
+                .groupBy("node", "asks", "asked").applyInArrow(connecting(self.threshold), "a long, b long"))
 
     @staticmethod
     def met(nodes: DataFrame) -> DataFrame:
@@ -176,9 +205,8 @@ class SetJoin:
         found = self.confirm(nodes.where("id <> lead")
                              .select(F.least("id", "lead").alias("a"), F.greatest("id", "lead").alias("b")))
         apart = self.apart(nodes.select("node", "id"), components(self.scratch, found))
-        return found.unionByName(self.confirm(
-            self.met(apart.where(F.col("size") <= SMALL_NODE).drop("size"))
-            .unionByName(self.below(apart.where(F.col("size") > SMALL_NODE).drop("size")))))
+        return (found.unionByName(self.confirm(self.met(apart.where(F.col("size") <= SMALL_NODE).drop("size"))))
+                .unionByName(self.across(apart.where(F.col("size") > SMALL_NODE).drop("size"))))
 
 
 def near_duplicates(docs: DataFrame, threshold: int = 85) -> DataFrame:
