@@ -88,6 +88,16 @@ def test_refund_of_listed_lines_and_of_a_whole_order(spark):
         ("A", "cold", 1, 3, D("33.33")), ("A", None, 1, 3, D("33.33")), (None, None, 1, 1, D("100.00"))]
 
 
+def test_refund_reasons_read_the_lines_once(spark, scratch):
+    spark.createDataFrame([("i1", "o1", "A"), ("i2", "gone", "A")], "item_id string, order_id string, sku string") \
+        .write.parquet(f"{scratch}/lines")
+    given = spark.createDataFrame([("r1", "o1", "cold", None), ("r2", "gone", "cold", ["i2"])],
+                                  "id string, original_order_id string, reason string, item_ids array<string>")
+    found = refunds.sku_refund_reasons(given, spark.read.parquet(f"{scratch}/lines"), spark.createDataFrame([("o1",)], "id string"))
+    assert _rows(found) == [("A", "cold", 1, 1, D("100.00"))]
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("parquet") == 1
+
+
 def test_units_are_charged_with_the_cost_at_their_time(spark):
     orders = spark.sql("""SELECT * FROM VALUES
         ('o1', 's', timestamp_seconds(50), '$10.00'), ('o2', 's', timestamp_seconds(150), '$10.00'),

@@ -6,7 +6,7 @@ order of their own with a negative total; a few of those have no record.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.money import parse_money
@@ -40,28 +40,39 @@ def refund_orders(refunds: DataFrame, orders: DataFrame) -> DataFrame:
     return paired.unionByName(unrecorded, allowMissingColumns=True)
 
 
-def sku_refund_reasons(refunds: DataFrame, lines: DataFrame) -> DataFrame:
+def sku_refund_reasons(refunds: DataFrame, lines: DataFrame, orders: DataFrame | None = None) -> DataFrame:
     """Per SKU and refund reason: units refunded and their share of the units sold.
 
-    A refund without a list of lines covers its whole order, otherwise only
-    the listed lines of that order. Reasons compare without case and
-    padding, a blank one counts as none. A line refunded twice for one
-    reason counts once.
+    ``lines`` has one row per ``item_id`` with its ``order_id`` and ``sku``. With
+    ``orders`` (one row per ``id``), lines of other orders are not sold and
+    don't count. A refund without a list of lines covers its whole order,
+    otherwise only the listed lines of that order. Reasons compare without
+    case and padding, a blank one counts as none. A line refunded twice for
+    one reason counts once.
     """
     reason = folded("reason")
+    # In a struct, since collected sets leave nulls out.
     named = refunds.where(F.col("original_order_id").isNotNull()).select(
         F.col("original_order_id").alias("order_id"),
-        F.when(reason != "", reason).alias("reason"), "item_ids")
-    # Repeated refunds collapse before they meet the lines of their order.
-    whole = named.where(F.col("item_ids").isNull()).select("order_id", "reason").distinct()
-    listed = named.select("order_id", "reason", F.explode("item_ids").alias("item_id")).distinct()
-    sold = lines.select("item_id", "order_id", "sku")
-    columns = ["item_id", "sku", "reason"]
-    covered = sold.join(whole, "order_id").select(*columns).unionByName(
-        sold.join(listed, ["order_id", "item_id"]).select(*columns)).distinct()
-    refunded = covered.groupBy("sku", "reason").agg(F.count(F.lit(1)).alias("refunded_units"))
-    units = sold.groupBy(F.col("sku").alias("_sku")).agg(F.count(F.lit(1)).alias("units_sold"))
-    return refunded.join(units, F.col("sku").eqNullSafe(F.col("_sku"))).select(
+        F.struct(F.when(reason != "", reason).alias("reason")).alias("back"), "item_ids")
+    whole = named.where(F.col("item_ids").isNull()).groupBy("order_id").agg(F.collect_set("back").alias("whole"))
+    listed = named.select("order_id", "back", F.explode("item_ids").alias("item_id")).groupBy("item_id").agg(
+        F.collect_set(F.struct("order_id", "back")).alias("listed"))
+    # Each line takes its reasons along, so that the lines are joined and counted only once.
+    own = F.transform(F.filter("listed", lambda x: x["order_id"] == F.col("order_id")), lambda x: x["back"])
+    none = F.array().cast("array<struct<reason:string>>")
+    sold = (lines.select("item_id", "order_id", "sku").join(listed, "item_id", "left")
+            .select("order_id", "sku", F.coalesce(own, none).alias("listed")))
+    if orders is not None:
+        sold = sold.join(orders.select(F.col("id").alias("order_id")), "order_id")
+    sold = (sold.join(whole, "order_id", "left")
+            .select("sku", F.array_union("listed", F.coalesce("whole", none)).alias("backs")))
+    # Every line counts once as sold, without a reason's struct, and once for each reason.
+    counts = (sold.select("sku", F.explode(F.concat(F.array(F.lit(None).cast("struct<reason:string>")), "backs")).alias("back"))
+              .groupBy("sku", F.col("back").isNotNull().alias("refunded"), F.col("back.reason").alias("reason"))
+              .agg(F.count(F.lit(1)).alias("refunded_units")))
+    units = F.sum(F.when(~F.col("refunded"), F.col("refunded_units"))).over(Window.partitionBy("sku"))
+    return counts.withColumn("units_sold", units).where("refunded").select(
         "sku", "reason", "refunded_units", "units_sold",
         percent_of_counts("refunded_units", "units_sold").alias("refund_pct"))
 
