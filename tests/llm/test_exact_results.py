@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tillroll.llm import (byte_bpe, decontaminate, line_templates, near_dedup, passages, quality,
                           repeated_bytes, sharding, toxicity, vector_search)
+from tillroll.llm.scratch import Scratch
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, node string, size int"
 
@@ -109,6 +110,23 @@ def test_near_copies_in_a_large_group_are_linked(spark, monkeypatch, part):
     assert found == smallest_linked({i: shingles(t) for i, t in own.items()}, 85)
 
 
+def test_similar_sets_in_a_crowded_bucket_are_linked(spark):
+    # Made-up sets in pairs; all share a core, and all are in one bucket.
+    rng = np.random.default_rng(3)
+    core, sets = rng.integers(0, 1 << 63, 60, np.uint64), {}
+    for i in range(150):
+        common = rng.integers(0, 1 << 63, 31, np.uint64)
+        for k in range(2):
+            sets[i + 150 * k] = np.unique(np.concatenate([core, common, rng.integers(0, 1 << 63, 9, np.uint64)]))
+    rows = [(i, s.tobytes(), near_dedup.signature(s).tolist()) for i, s in sets.items()]
+    table = spark.createDataFrame(rows, "id long, shingles binary, signature array<int>")
+    join = near_dedup.SetJoin(
+        Scratch(spark, "bucket"), lambda ids: table.select("id", "shingles").join(ids.withColumnRenamed("doc_id", "id"), "id", "left_semi"),
+        table.select("id", "signature"), 80)
+    links = join.links(table.select(F.lit(1).cast("long").alias("node"), "id")).collect()
+    assert {tuple(sorted((r["a"], r["b"]))) for r in links} == {(i, i + 150) for i in range(150)}
+
+
 def test_passages_in_the_middle_of_lines_are_found(docs):
     found = repeated_passages = passages.repeated_passages(docs).collect()
     inline = {r["doc_id"]: r for r in found if r["doc_id"] in (11, 12)}

@@ -7,10 +7,10 @@ the same words wherever they stand.
 
 Paragraphs are sets of five-word shingles. Each has a few bands of two minwise
 shingles, as many as it takes for similar paragraphs to agree in one almost
-surely, and paragraphs with a band in common meet. Small buckets are compared in
-full; in a crowded one, paragraphs are compared with one leader and then split by
-further minwise shingles, a fixed number of times. Exact Jaccard similarity
-decides, and connected components form the passages' groups.
+surely, and paragraphs with a band in common meet. They are first compared with one
+leader of their bucket; those still apart are compared with all others there, also
+in a crowded one. Exact Jaccard similarity decides, and connected components form
+the passages' groups.
 """
 
 from __future__ import annotations
