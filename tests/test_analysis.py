@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from tillroll.plans import analysis
 from tillroll.plans.dataset import Dataset
-from tillroll.sources.landed import Landed
+from tillroll.sources.landed import ENDPOINTS, Landed
 
 
 def _dataset(spark, scratch, folder, orders_fn=lambda o: o):
@@ -60,7 +60,6 @@ def test_full_run_reports_every_written_table(spark, sf0001):
 
 def test_merging_into_the_current_tables_matches_the_landing_logs(spark, scratch, sf0001):
     from tillroll.plans.loading import load_dataset
-    from tillroll.sources.landed import ENDPOINTS
 
     shop = Landed(spark, sf0001)
     landed = {ep: shop.raw(ep) for ep in ENDPOINTS}
@@ -70,3 +69,11 @@ def test_merging_into_the_current_tables_matches_the_landing_logs(spark, scratch
     again = load_dataset(None, shop.pages(), Dataset(spark, scratch, "shop"), from_current=True)
     for ep in ENDPOINTS:
         assert sorted(tuple(r) for r in again[ep].collect()) == rows[ep], ep
+
+
+def test_a_run_joins_the_sales_lines_once(spark, scratch, sf0001, monkeypatch):
+    shop, ds, joins = Landed(spark, sf0001), Dataset(spark, scratch, "once"), []
+    join = analysis.sales.sales_lines
+    monkeypatch.setattr(analysis.sales, "sales_lines", lambda *tables: joins.append(1) or join(*tables))
+    result = analysis.run_pipeline({ep: shop.raw(ep) for ep in ENDPOINTS}, shop.pages(), ds)
+    assert len(joins) == 1 and not result.product.errors and not result.supply.errors

@@ -36,7 +36,14 @@ class Outcome:
     warnings: list[str] = field(default_factory=list)
 
 
-def product_analysis(dataset: Dataset) -> Outcome:
+def _written_lines(dataset: Dataset) -> DataFrame:
+    """The sales lines with what the reports need of them, joined and written once."""
+    lines = sales.sales_lines(dataset.table("items"), dataset.table("orders"))
+    return dataset.read_version(dataset.stage(
+        lines.select("sku", "customer_id", "store_id", "order_total"), "_sales_lines"))
+
+
+def product_analysis(dataset: Dataset, lines: DataFrame | None = None) -> Outcome:
     """Top 20 products, the best seller and the category report.
 
     Reopens the dataset's ``orders``, ``items`` and ``supplies``. If the
@@ -44,11 +51,11 @@ def product_analysis(dataset: Dataset) -> Outcome:
     total that is not money text), the ten most frequent SKUs are written
     instead and the failure is recorded in the outcome. With no sales
     lines, nothing is written beyond the empty product report and a
-    warning is recorded.
+    warning is recorded. ``lines`` are the sales lines, if they are at hand.
     """
     out = Outcome()
     items, orders = dataset.table("items"), dataset.table("orders")
-    lines = sales.sales_lines(items, orders)
+    lines = sales.sales_lines(items, orders) if lines is None else lines
     try:
         # Both the product and the category report start from the per-SKU
         # aggregate: write it once rather than computing it twice.
@@ -85,14 +92,16 @@ def product_analysis(dataset: Dataset) -> Outcome:
     return out
 
 
-def supply_chain_analysis(dataset: Dataset) -> Outcome:
+def supply_chain_analysis(dataset: Dataset, lines: DataFrame | None = None) -> Outcome:
     """The 15 supplies whose SKUs sell most, written as ``supply_chain``.
 
-    Never reads order totals, so a bad total cannot fail it.
+    Never reads order totals, so a bad total cannot fail it. ``lines`` are the
+    sales lines, if they are at hand.
     """
     out = Outcome()
     try:
-        lines = sales.sales_lines(dataset.table("items"), dataset.table("orders"))
+        if lines is None:
+            lines = sales.sales_lines(dataset.table("items"), dataset.table("orders"))
         demand = sales.supply_demand(dataset.table("supplies"), lines)
         out.tables["supply_chain"] = dataset.write(reports.supply_chain(demand),
                                                    "supply_chain")
@@ -128,8 +137,10 @@ def run_pipeline(landed: dict[str, DataFrame] | None, pages, dataset: Dataset,
     counts = {r["table_name"]: r["records"] for r in stats.collect()}
     for name, n in counts.items():
         log.info("%s: %d records (%.0f per second)", name, n, n / duration)
-    product = product_analysis(dataset)
-    supply = supply_chain_analysis(dataset)
+    lines = _written_lines(dataset)
+    product = product_analysis(dataset, lines)
+    supply = supply_chain_analysis(dataset, lines)
+    dataset.discard_scratch()
     written = {ep: counts[ep] for ep in ENDPOINTS}
     for outcome in (product, supply):
         for name, df in outcome.tables.items():
