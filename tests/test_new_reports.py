@@ -9,7 +9,7 @@ from tests.conftest import duck_for, norm_value
 from tillroll import jobs
 from tillroll.operators import documents, models, quality, stores
 from tillroll.operators.sales import sales_lines, sku_sales
-from tillroll.operators.sku_counts import changed_lines, counted_sales, line_counts, updated_counts
+from tillroll.operators.sku_counts import changed_lines, counted_sales, line_counts, touched_rows, updated_counts
 from tillroll.plans import history
 from tillroll.plans.dataset import Dataset
 from tillroll.sources.landed import Landed
@@ -67,3 +67,24 @@ def test_return_odds_beat_the_average(spark, data_root):
     told = odds.join(back, "customer_id", "left").withColumn("back", F.coalesce("back", F.lit(0.0)))
     error, share, n = told.agg(F.avg((F.col("return_probability") - F.col("back")) ** 2), F.avg("back"), F.count("*")).first()
     assert n >= 1000 and error < share * (1 - share)
+
+
+def test_a_change_goes_through_each_table_once(spark):
+    # Made-up orders and items: one order gets another customer, one item moves, one is new.
+    order = "id string, customer_id string, store_id string, ordered_at timestamp, order_total string"
+    orders = {o: (o, f"c{o}", "s", None, "$1.00") for o in "abcd"}
+    items = {i: (i, o, f"k{i}") for i, o in zip("123456", "aabbcd")}
+    new_orders, new_items = {"b": ("b", "other", "s", None, "$2.00")}, {"1": ("1", "c", "k1"), "7": ("7", "d", "k7")}
+
+    def tables(own_items, own_orders):
+        return {"items": spark.createDataFrame(list(own_items.values()), "id string, order_id string, sku string"),
+                "orders": spark.createDataFrame(list(own_orders.values()), order)}
+    known = tables({"1": items["1"]}, {"b": orders["b"]})
+    written = []
+    before, after = touched_rows(tables(items, orders), known, tables(new_items, new_orders),
+                                 lambda rows, name: written.append(name) or rows.localCheckpoint())
+    assert written == ["staying", "wanted"]
+    assert {r["id"] for r in before["items"].collect()} == {"1", "3", "4"}
+    assert {(r["id"], r["order_id"]) for r in after["items"].collect()} == {("1", "c"), ("3", "b"), ("4", "b"), ("7", "d")}
+    assert {(r["id"], r["customer_id"]) for r in before["orders"].collect()} == {("a", "ca"), ("b", "cb"), ("c", "cc"), ("d", "cd")}
+    assert {(r["id"], r["customer_id"]) for r in after["orders"].collect()} == {("a", "ca"), ("b", "other"), ("c", "cc"), ("d", "cd")}

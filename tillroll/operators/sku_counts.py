@@ -8,6 +8,8 @@ the old ones, and the sales report is read off the result.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
@@ -48,6 +50,25 @@ def changed_lines(items: DataFrame, orders: DataFrame, item_ids: DataFrame, orde
     return sales_lines(items.join(ids, "id", "left_semi"), orders)
 
 
+def touched_rows(tables: dict[str, DataFrame], known: dict[str, DataFrame], newer: dict[str, DataFrame],
+                 keep: Callable[[DataFrame, str], DataFrame]) -> tuple[dict[str, DataFrame], dict[str, DataFrame]]:
+    """The part of ``items`` and ``orders`` that a change can bear on, before and after it.
+
+    ``newer`` rows replace the ``known`` ones of ``tables``. Items that stay belong to it too if their
+    order is replaced. ``keep`` writes what is read more than once, so that each table is gone
+    through once.
+    """
+    columns = ["id", "order_id", "sku"]
+    replaced = newer["orders"].select(F.col("id").alias("order_id"))
+    staying = keep(tables["items"].select(*columns).join(replaced, "order_id", "left_semi")
+                   .join(newer["items"].select("id"), "id", "left_anti").select(*columns), "staying")
+    old, new = (staying.unionByName(rows["items"].select(*columns)) for rows in (known, newer))
+    wanted = old.unionByName(new).select(F.col("order_id").alias("id")).distinct()
+    orders = keep(tables["orders"].join(wanted, "id", "left_semi"), "wanted")
+    merged = orders.join(newer["orders"].select("id"), "id", "left_anti").unionByName(newer["orders"])
+    return {"items": old, "orders": orders}, {"items": new, "orders": merged}
+
+
 def updated_counts(counts: DataFrame, removed: DataFrame, added: DataFrame) -> DataFrame:
     """``counts`` after some lines went and others came."""
     return _sums(counts.unionByName(line_counts(removed, -1)).unionByName(line_counts(added))).where("lines <> 0")
