@@ -127,6 +127,26 @@ def test_similar_sets_in_a_crowded_bucket_are_linked(spark):
     assert {tuple(sorted((r["a"], r["b"]))) for r in links} == {(i, i + 150) for i in range(150)}
 
 
+def test_small_tables_are_written_by_few_tasks(spark):
+    # Made-up texts: pairs that differ in their last word.
+    rows = [(2 * i + k, " ".join([*prose(900 + i, 40), f"end{k}"])) for i in range(30) for k in range(2)]
+    root = spark.conf.get("spark.checkpoint.dir").removeprefix("file:")
+    settings = {"spark.sql.shuffle.partitions": "24", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before, earlier = {k: spark.conf.get(k) for k in settings}, set(os.listdir(root))
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        table = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+        found = near_dedup.near_duplicates(table).collect()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert {r["doc_id"] for r in found if r["kept"]} == {2 * i for i in range(30)}
+    folder, = (f for f in set(os.listdir(root)) - earlier if f.startswith("near-dedup-"))
+    files = [sum(f.startswith("part-") for f in names) for _, _, names in os.walk(f"{root}/{folder}")]
+    assert max(files) == 1
+
+
 def test_passages_in_the_middle_of_lines_are_found(docs):
     found = repeated_passages = passages.repeated_passages(docs).collect()
     inline = {r["doc_id"]: r for r in found if r["doc_id"] in (11, 12)}

@@ -24,11 +24,13 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.rolling import U64, RangeHash, flatten, slices
 from tillroll.llm.scratch import Scratch
-from tillroll.llm.shingles import sketches
+from tillroll.llm.shingles import SKETCH_BITS, sketches
 
 MIN_DOCS = 20
 CONSTANT_SHARE = 0.6
 COPY_PERCENT = 40
+# Tables made from fewer documents than this are written by one task.
+DOCS_A_TASK = 1 << 12
 FIELD = "<*>"
 
 _DIGIT = re.compile(r"[0-9]")
@@ -69,7 +71,8 @@ def copies(scratch: Scratch, docs: DataFrame) -> DataFrame:
     marks = scratch.keep(docs.mapInArrow(_sketched, "doc_id long, mark long, marks int"))
     shared = (marks.groupBy("mark").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
               .where("first < last").select("mark", "first"))
-    return (marks.join(scratch.keep(shared), "mark").where("first < doc_id")
+    tasks = marks.count() // (DOCS_A_TASK << SKETCH_BITS) + 1
+    return (marks.join(scratch.keep(shared, tasks), "mark").where("first < doc_id")
             .groupBy("doc_id").agg(F.countDistinct("mark").alias("seen"), F.max("marks").alias("marks"))
             .where(F.col("seen") * 100 >= F.col("marks") * COPY_PERCENT).select("doc_id"))
 
@@ -105,11 +108,12 @@ def line_templates(scratch: Scratch, docs: DataFrame, min_docs: int = MIN_DOCS)
     line's 64-bit hash. It stands for the line in all joins, so that the text isn't shuffled once for
     each of its tokens. Most tokens of a template are constant.
     """
+    tasks = docs.count() // DOCS_A_TASK + 1
     # Written first, so that Spark can split a frequent leaf in the join.
     common = scratch.keep(docs.where("n = 1").select("text").mapInArrow(_leaves, "leaf long")
-                          .groupBy("leaf").agg(F.count("*").alias("n")).where(F.col("n") >= min_docs).select("leaf"))
+                          .groupBy("leaf").agg(F.count("*").alias("n")).where(F.col("n") >= min_docs).select("leaf"), tasks)
     known = scratch.keep(docs.select("text", "n").mapInArrow(_lines, "leaf long, key long, line string, n int")
-                         .join(common, "leaf").groupBy("leaf", "key", "line").agg(F.sum("n").alias("n")))
+                         .join(common, "leaf").groupBy("leaf", "key", "line").agg(F.sum("n").alias("n")), tasks)
     tokens = known.select("leaf", "key", "n", F.posexplode(F.split("line", " ")).alias("place", "token"))
     constant = (tokens.where(F.col("token") != FIELD).groupBy("leaf", "place", "token")
                 .agg(F.sum("n").alias("n")).where(F.col("n") >= min_docs)
@@ -122,7 +126,7 @@ def line_templates(scratch: Scratch, docs: DataFrame, min_docs: int = MIN_DOCS)
         .withColumn("word", F.when(F.col("constant"), F.col("token")).otherwise(F.lit(FIELD)))
         .groupBy("leaf", "key").agg(template.alias("template"), share.alias("share"))
         .where(F.col("share") >= CONSTANT_SHARE)
-        .select("key", F.xxhash64("leaf", "template").alias("template")))
+        .select("key", F.xxhash64("leaf", "template").alias("template")), tasks)
 
 
 def _split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -32,6 +32,8 @@ START_DEPTH = 2
 SMALL_NODE = 16
 # Shingles in one part of a large node.
 PART_SHINGLES = 1 << 18
+# Tables of fewer sets than this are written by one task.
+SETS_A_TASK = 1 << 12
 
 _rng = np.random.default_rng(11)
 _FACTORS = _rng.integers(1, 1 << 63, SIGNATURE, dtype=np.uint64) * U64(2) + U64(1)
@@ -128,20 +130,25 @@ class SetJoin:
 
     def __init__(self, scratch: Scratch, sets_of: Callable[[DataFrame], DataFrame], leads: DataFrame, threshold: int):
         self.scratch, self.sets_of, self.leads, self.threshold = scratch, sets_of, leads, threshold
+        self.tasks = leads.count() // SETS_A_TASK + 1
         share = threshold / 100
         self.least_equal = int(SIGNATURE * share - 4 * (SIGNATURE * share * (1 - share)) ** 0.5)
 
+    def keep(self, df: DataFrame) -> DataFrame:
+        """Written by as many tasks as the number of sets asks for."""
+        return self.scratch.keep(df, self.tasks)
+
     def confirm(self, pairs: DataFrame) -> DataFrame:
         """The candidate pairs (a, b) that reach the threshold on their full sets."""
         one = self.leads.select(F.col("id").alias("a"), F.col("signature").alias("one"))
         two = self.leads.select(F.col("id").alias("b"), F.col("signature").alias("two"))
-        likely = self.scratch.keep(
+        likely = self.keep(
             pairs.distinct().join(one, "a").join(two, "b")
             .where(F.expr("aggregate(zip_with(one, two, (x, y) -> int(x = y)), 0, (s, x) -> s + x)")
                    >= self.least_equal).select("a", "b"))
         ids = likely.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-        sets = self.scratch.keep(self.sets_of(ids))
-        found = self.scratch.keep(
+        sets = self.keep(self.sets_of(ids))
+        found = self.keep(
             likely.join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("set_b")), "b")
             .join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("set_a")), "a")
             .mapInArrow(confirmed(self.threshold), "a long, b long"))
@@ -150,14 +157,14 @@ class SetJoin:
 
     def apart(self, nodes: DataFrame, groups: DataFrame) -> DataFrame:
         """Nodes that hold documents of several components, with each one's component."""
-        named = self.scratch.keep(
+        named = self.keep(
             nodes.join(groups.withColumnRenamed("node", "id"), "id", "left")
             .select("node", "id", F.coalesce("component", "id").alias("component")))
-        mixed = self.scratch.keep(
+        mixed = self.keep(
             named.groupBy("node").agg(F.count("*").alias("size"), F.min("component").alias("low"),
                                       F.max("component").alias("high"))
             .where("low <> high").select("node", "size"))
-        return self.scratch.keep(named.join(mixed, "node"))
+        return self.keep(named.join(mixed, "node"))
 
     def across(self, large: DataFrame) -> DataFrame:
         """Links that connect the components of large nodes.
@@ -165,11 +172,11 @@ class SetJoin:
         Members outside a node's commonest component are compared with all its members. Both
         are dealt into parts, and each two parts meet in a group of their own.
         """
-        large = self.scratch.keep(large)
-        sets = self.scratch.keep(self.sets_of(large.select(F.col("id").alias("doc_id")).distinct()))
+        large = self.keep(large)
+        sets = self.keep(self.sets_of(large.select(F.col("id").alias("doc_id")).distinct()))
         sized = large.join(sets.select("id", (F.length("shingles") / 8).alias("n")), "id")
         kinds = sized.groupBy("node", "component").agg(F.count("*").alias("members"), F.sum("n").alias("n"))
-        parts = self.scratch.keep(
+        parts = self.keep(
             kinds.groupBy("node").agg(F.max(F.struct("members", "component", "n")).alias("main"), F.sum("n").alias("n"))
             .select("node", F.col("main.component").alias("main"),
                     F.ceil(F.col("n") / PART_SHINGLES).cast("int").alias("parts"),
@@ -198,13 +205,13 @@ class SetJoin:
 
     def links(self, nodes: DataFrame) -> DataFrame:
         """Links that connect similar sets which share a ``node``."""
-        shared = self.scratch.keep(nodes.groupBy("node").agg(
+        shared = self.keep(nodes.groupBy("node").agg(
             F.count("*").alias("size"), F.min(F.struct(F.xxhash64("id").alias("h"), "id")).alias("lead"))
             .where("size > 1").select("node", F.col("lead.id").alias("lead")))
-        nodes = self.scratch.keep(nodes.join(shared, "node"))
+        nodes = self.keep(nodes.join(shared, "node"))
         found = self.confirm(nodes.where("id <> lead")
                              .select(F.least("id", "lead").alias("a"), F.greatest("id", "lead").alias("b")))
-        apart = self.apart(nodes.select("node", "id"), components(self.scratch, found))
+        apart = self.apart(nodes.select("node", "id"), components(self.scratch, found, self.tasks))
         return (found.unionByName(self.confirm(self.met(apart.where(F.col("size") <= SMALL_NODE).drop("size"))))
                 .unionByName(self.across(apart.where(F.col("size") > SMALL_NODE).drop("size"))))
 
@@ -226,13 +233,14 @@ def near_duplicates(docs: DataFrame, threshold: int = 85) -> DataFrame:
     signed = scratch.keep(docs.mapInArrow(
         _signed, "doc_id long, n_shingles long, key_a long, key_b long, signature array<int>"))
     leads = scratch.keep(signed.where("n_shingles > 0").groupBy("n_shingles", "key_a", "key_b")
-                         .agg(F.min("doc_id").alias("id"), F.first("signature").alias("signature")))
+                         .agg(F.min("doc_id").alias("id"), F.first("signature").alias("signature")),
+                         signed.count() // SETS_A_TASK + 1)
 
     def sets_of(ids: DataFrame) -> DataFrame:
         return (docs.join(ids, "doc_id", "left_semi").mapInArrow(_sets, "id long, shingles binary")
                 .dropDuplicates(["id"]))
     join = SetJoin(scratch, sets_of, leads, threshold)
-    groups = components(scratch, join.links(join.trees()))
+    groups = components(scratch, join.links(join.trees()), join.tasks)
     named = (leads.drop("signature").join(groups.withColumnRenamed("node", "id"), "id", "left")
              .select("n_shingles", "key_a", "key_b", F.coalesce("component", "id").alias("component")))
     grouped = (signed.drop("signature").join(named, ["n_shingles", "key_a", "key_b"], "left")

@@ -154,7 +154,7 @@ def repeated_passages(docs: DataFrame, threshold: int = THRESHOLD, min_words: in
     join = SetJoin(scratch, lambda ids: sets.select("id", "shingles").join(ids.withColumnRenamed("doc_id", "id"), "id", "left_semi"),
                    sets.select("id", "signature"), threshold)
     links = join.links(nodes.select("node", F.col("paragraph").alias("id")).join(sets.select("id"), "id", "left_semi"))
-    groups = components(scratch, links).withColumnRenamed("node", "paragraph")
+    groups = components(scratch, links, join.tasks).withColumnRenamed("node", "paragraph")
     named = (kinds.select("paragraph").join(groups, "paragraph", "left")
              .withColumn("passage", F.coalesce("component", "paragraph")).select("paragraph", "passage"))
     spans = scratch.keep(hits.groupBy("paragraph").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))

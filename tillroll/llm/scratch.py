@@ -22,8 +22,14 @@ class Scratch:
         self.path = f"{shared_root(spark)}/{name}-{uuid.uuid4().hex}"
         self._written: dict[int, str] = {}
 
-    def keep(self, df: DataFrame) -> DataFrame:
-        """Write ``df`` and return the written table."""
+    def keep(self, df: DataFrame, tasks: int | None = None) -> DataFrame:
+        """Write ``df`` and return the written table.
+
+        ``tasks``, for tables whose size is about known, is how many tasks write it at most. Without
+        it, a small table can get a file for every shuffle partition.
+        """
+        if tasks is not None:
+            df = df.coalesce(tasks)
         path = f"{self.path}/{len(self._written)}"
         self._written[len(self._written)] = path
         df.write.option("compression", "zstd").parquet(path)
