@@ -6,16 +6,20 @@ import hashlib
 import os
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tillroll.llm import (byte_bpe, decontaminate, line_templates, near_dedup, passages, quality,
                           repeated_bytes, sharding, toxicity, vector_search)
+from tillroll.llm.rolling import slices
 from tillroll.llm.scratch import Scratch
+from tillroll.llm.shingles import smallest_shingles
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, node string, size int"
 
@@ -388,3 +392,14 @@ def test_empty_tables_give_no_rows(no_docs, spark):
                   decontaminate.benchmark_matches(no_docs, benchmark), line_templates.drop_recurring_lines(no_docs),
                   byte_bpe.decode(byte_bpe.encode(no_docs, ranks), ranks)):
         assert found.count() == 0
+
+
+def test_a_large_batch_is_hashed_in_small_parts():
+    """Python workers live on between tasks and keep the memory that their largest part took."""
+    batch = pa.RecordBatch.from_pydict({"text": ["some made-up words " * 50] * 4000})
+    tracemalloc.start()
+    for part in slices(iter([batch])):
+        smallest_shingles(part.column("text"))
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert most < 20e6

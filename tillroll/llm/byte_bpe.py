@@ -29,7 +29,7 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 
 _PIECES_KEPT = 150_000
-_SLICE_BYTES = 1 << 20
+_SLICE_BYTES = 1 << 18
 
 
 def _byte_characters() -> list[str]:

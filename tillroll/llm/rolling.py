@@ -15,7 +15,7 @@ import pyarrow as pa
 
 BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(BASE, -1, 1 << 64)
-_SLICE_BYTES = 1 << 20
+_SLICE_BYTES = 1 << 18
 
 U64 = np.uint64
 
