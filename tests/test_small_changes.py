@@ -93,6 +93,20 @@ def test_a_continued_scan_fetches_only_what_is_new(spark, scratch):
     assert len(names) == 70 and names["c000"] == "renamed"
 
 
+def test_new_pages_are_merged_without_reading_earlier_records(spark, scratch, monkeypatch):
+    monkeypatch.setattr(incremental.IncrementalMerge, "_recomputed", lambda *_: pytest.fail("earlier records were read"))
+    api, ds = f"{scratch}/api", Dataset(spark, scratch, "feed")
+    records = [{"id": f"c{i:03d}", "name": f"made-up {i}"} for i in range(40)]
+    serve(api, "customers", 1, records)
+    incremental.continue_scan(spark, f"file://{api}", ds, "customers", 2, page_size=10)
+    # Of an earlier load, so the row that is there stays.
+    serve(api, "customers", 5, [{**records[0], "name": "older"}, {"id": "new", "name": "made-up"}])
+    found = incremental.continue_scan(spark, f"file://{api}", ds, "customers", 1, page_size=10)
+    assert [tuple(r)[1:5] for r in found.orderBy("start_page").collect()] == [(1, 4, 40, 40), (5, 5, 2, 41)]
+    names = {r["id"]: r["name"] for r in ds.table("customers").collect()}
+    assert len(names) == 41 and names["c000"] == "made-up 0" and names["new"] == "made-up"
+
+
 def test_a_shorter_list_leaves_no_rows_behind(spark, scratch):
     schema = "id string, lines array<struct<sku:string, parts:array<string>>>"
     ds = Dataset(spark, scratch, "nested")
